@@ -29,6 +29,13 @@ def _orphans(sales: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame
     )
 
 
+def unknown_parties(sales: DataFrame, dims: Dimensions) -> DataFrame:
+    """Sales whose customer or store does not exist (null references skipped)."""
+    return _orphans(sales, "customer_id", dims.customers.select("id")).unionByName(
+        _orphans(sales, "store_id", dims.stores.select("id"))
+    )
+
+
 def foreign_key_check(sales: DataFrame, dims: Dimensions) -> DataFrame:
     """Sales that refer to a customer, store or product that does not exist.
 
@@ -36,10 +43,8 @@ def foreign_key_check(sales: DataFrame, dims: Dimensions) -> DataFrame:
     references are not reported.  Each test is an anti-join, which Spark runs
     as a broadcast or shuffled hash anti-join without widening the sales.
     """
-    return (
-        _orphans(sales, "customer_id", dims.customers.select("id"))
-        .unionByName(_orphans(sales, "store_id", dims.stores.select("id")))
-        .unionByName(_orphans(sales, "product_name", dims.products.select("name").distinct()))
+    return unknown_parties(sales, dims).unionByName(
+        _orphans(sales, "product_name", dims.products.select("name").distinct())
     )
 
 
