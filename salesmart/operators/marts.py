@@ -204,12 +204,13 @@ def store_monthly_sales(sales: DataFrame, dims: Dimensions) -> DataFrame:
 
 
 def store_performance(sales: DataFrame, dims: Dimensions, approximate: bool = False,
-                      rsd: float = 0.01) -> DataFrame:
+                      rsd: float = 0.025) -> DataFrame:
     """Store-month sales, transactions, average value and distinct customers.
 
     With ``approximate`` the distinct count is a HyperLogLog++ estimate with
-    relative standard deviation ``rsd``: fixed memory per group, no shuffle of
-    customer ids, for very long histories.
+    relative standard deviation ``rsd``: fixed memory per group (2 KB of
+    registers at the default) and no shuffle of customer ids, for very long
+    histories.  The default keeps estimates well inside a 10% error.
     """
     df = _with_month(enrich.weighted_sales(sales, dims), "sales_month")
     distinct = (

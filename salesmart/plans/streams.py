@@ -23,7 +23,7 @@ from salesmart.streaming import landing as landing_stream
 from salesmart.streaming import marts as stream_marts
 from salesmart.streaming.replay import append_slices
 
-# Files per arrival when replaying a table, and files per micro-batch.
+# Files per arrival when replaying a table; each arrival is one micro-batch.
 REPLAY_SLICES = 4
 
 
@@ -54,7 +54,7 @@ def monthly_marts_stream(spark: SparkSession, folder: str, work: str | None = No
     )
 
     def leg():
-        stream = stream_marts.read_stream(spark, f"{out}/source", sales.schema)
+        stream = stream_marts.read_stream(spark, f"{out}/source", sales.schema, REPLAY_SLICES)
         stream_marts.publish_complete(
             stream_marts.salesperson_month_state(stream), f"{out}/checkpoint", f"{out}/state"
         )
@@ -71,11 +71,11 @@ def store_customers_stream(spark: SparkSession, folder: str, work: str | None =
     )
 
     def leg():
-        rows = stream_marts.read_stream(spark, f"{out}/source", sales.schema)
+        rows = stream_marts.read_stream(spark, f"{out}/source", sales.schema, REPLAY_SLICES)
         stream_marts.publish_complete(
             stream_marts.store_month_rows(rows), f"{out}/checkpoint-rows", f"{out}/rows"
         )
-        customers = stream_marts.read_stream(spark, f"{out}/source", sales.schema)
+        customers = stream_marts.read_stream(spark, f"{out}/source", sales.schema, REPLAY_SLICES)
         stream_marts.publish_complete(
             stream_marts.store_month_customers(customers),
             f"{out}/checkpoint-customers",
@@ -104,7 +104,7 @@ def landing_stream_ingest(spark: SparkSession, folder: str, work: str | None = N
     )
 
     def leg():
-        stream = stream_marts.read_stream(spark, f"{out}/source", arriving.schema)
+        stream = stream_marts.read_stream(spark, f"{out}/source", arriving.schema, REPLAY_SLICES)
         landing_stream.run_ingest(stream, f"{out}/checkpoint", f"{out}/sink")
 
     _two_arrivals(arriving, ["modified_at", "path"], f"{out}/source", leg)
