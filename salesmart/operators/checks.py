@@ -17,7 +17,9 @@ from salesmart.sources.tables import Dimensions
 
 def _orphans(sales: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:
     """Sales whose non-null ``column`` value matches no parent key."""
-    keys = sized_broadcast(parent_keys.select(F.col(parent_keys.columns[0]).alias(column)))
+    keys = sized_broadcast(
+        parent_keys.select(F.col(parent_keys.columns[0]).alias(column)), bound=parent_keys
+    )
     return (
         sales.where(F.col(column).isNotNull())
         .join(keys, column, "left_anti")

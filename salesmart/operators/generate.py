@@ -45,7 +45,7 @@ def _pick(rows: DataFrame, dim: DataFrame, key: str, value: str, seed: int) -> D
     size = dim.count()
     if size == 0:
         raise ValueError(f"cannot draw {value}: the dimension is empty")
-    indexed = sized_broadcast(_indexed(dim, key, value))
+    indexed = sized_broadcast(_indexed(dim, key, value), bound=dim)
     drawn = rows.withColumn("_idx", _draw(seed, value, size))
     return drawn.join(indexed, "_idx").drop("_idx")
 

@@ -100,13 +100,17 @@ def complete_headers(files: DataFrame, lines: DataFrame) -> DataFrame:
     return header_report(file_headers(csv_objects(files), lines)).where("is_valid")
 
 
-def line_stats(files: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def line_stats(
+    files: DataFrame, lines: DataFrame, bound: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Statistics of the given files' lines, in one scan of ``lines``.
 
     Returns per-file counts (line_count, data_rows) and per (file, field
     position) counts of present fields, null tokens and non-numeric values.
+    ``bound`` is a frame with at least as many rows as ``files`` (such as the
+    landing inventory), used to prove ``files`` small enough to broadcast.
     """
-    scoped = lines.join(sized_broadcast(files.select("path")), "path", "left_semi")
+    scoped = lines.join(sized_broadcast(files.select("path"), bound=bound), "path", "left_semi")
     per_file = scoped.groupBy("path").agg(
         F.count(F.lit(1)).alias("line_count"),
         F.count_if(F.col("line_number") > 1).alias("data_rows"),
@@ -156,7 +160,7 @@ def column_checks(headers: DataFrame, per_file: DataFrame, per_position: DataFra
 
 def _complete_checks(files: DataFrame, lines: DataFrame) -> DataFrame:
     complete = complete_headers(files, lines)
-    return column_checks(complete, *line_stats(complete, lines))
+    return column_checks(complete, *line_stats(complete, lines, bound=files))
 
 
 def null_counts(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -172,15 +176,16 @@ def numeric_checks(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def verdicts(files: DataFrame, lines: DataFrame) -> DataFrame:
+def verdicts(files: DataFrame, lines: DataFrame, bound: DataFrame | None = None) -> DataFrame:
     """Accept or reject each given file from its header, null and numeric checks.
 
     Columns: path, file_name, has_lines, readable, header, missing, extra,
     line_count, errors (in check order), is_valid, reason ('schema', 'nulls',
-    'type'; null when valid).  ``files`` is not filtered by name here.
+    'type'; null when valid).  ``files`` is not filtered by name here;
+    ``bound`` is as for ``line_stats``.
     """
     report = header_report(file_headers(files, lines))
-    per_file, per_position = line_stats(files, lines)
+    per_file, per_position = line_stats(files, lines, bound=bound)
     complete = report.where("is_valid")
     checks = column_checks(complete.select("path", "header"), per_file, per_position)
     nulls_msg = F.when(
@@ -241,7 +246,7 @@ def verdicts(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 def csv_verdicts(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Verdicts for the sales CSV files of the landing zone."""
-    return verdicts(csv_objects(files), lines)
+    return verdicts(csv_objects(files), lines, bound=files)
 
 
 def quarantine_manifest(verdict: DataFrame, prefix: str = "errors/") -> DataFrame:

@@ -267,7 +267,9 @@ def warehouse_load_job(
     out = target or run_dir(spark, "warehouse-load")
     files, lines = landing(spark, folder)
     text = conform.sale_text_rows(files, lines, empty_as_null=False, with_file_name=True)
-    loaded, unfit = conform.loadable_rows(text)
+    # Parse and type every line once; the reports and the load read the result.
+    conform.marked_rows(text).write.mode("overwrite").parquet(f"{out}/conformed")
+    loaded, unfit = conform.split_marked(spark.read.parquet(f"{out}/conformed"))
     unfit.write.mode("overwrite").parquet(f"{out}/unfit_lines")
 
     start = max_id(sale_facts(spark, folder)).first()["max_id"]

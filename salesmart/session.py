@@ -56,13 +56,19 @@ def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def sized_broadcast(
+    df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, bound: DataFrame | None = None
+) -> DataFrame:
     """Mark ``df`` for broadcast only if its row count is proven small.
 
-    Above the bound the frame is returned unchanged and the planner picks a
-    shuffle join (with adaptive skew handling) instead.
+    ``bound`` is an optional cheaper frame known to have at least as many
+    rows as ``df`` (for example the stored table ``df`` was projected,
+    filtered or aggregated from); its count is checked instead, so the check
+    does not execute ``df`` itself.  Above the bound the frame is returned
+    unchanged and the planner picks a shuffle join (with adaptive skew
+    handling) instead.
     """
-    return F.broadcast(df) if is_small(df, max_rows) else df
+    return F.broadcast(df) if is_small(bound if bound is not None else df, max_rows) else df
 
 
 def hadoop_fs(spark: SparkSession, path: str):

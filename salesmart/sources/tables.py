@@ -47,9 +47,20 @@ def dimensions(spark: SparkSession, folder: str) -> Dimensions:
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table read as fewer splits than the cluster has cores.
+
+    Parsing landing lines is CPU-bound; a small table stored as one
+    unsplittable Parquet row group would otherwise be parsed by one task.
+    Large tables already arrive in many splits and are returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def landing(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The landing zone: its object inventory and the text lines of each object."""
-    return read_table(spark, folder, LANDING_FILES), read_table(spark, folder, LANDING_LINES)
+    return read_table(spark, folder, LANDING_FILES), spread(read_table(spark, folder, LANDING_LINES))
 
 
 def file_ledger(spark: SparkSession, folder: str) -> DataFrame:
