@@ -22,6 +22,29 @@ def money(c: Column) -> Column:
     return c.cast(MART_MONEY)
 
 
+def cents(amount: Column) -> Column:
+    """A two-place amount as exact integer cents (bigint)."""
+    return (amount * F.lit(100)).cast("bigint")
+
+
+def from_cents(total: Column) -> Column:
+    """Integer cents back to money, decimal(18,2)."""
+    return money(total.cast("decimal(20,0)") / F.lit(100))
+
+
+def sum_money(amount: Column, weight: Column | None = None) -> Column:
+    """Exact sum of a two-place amount (times ``weight``), as decimal(18,2).
+
+    The sum runs over integer cents in a 64-bit long: Spark sums of
+    decimal(10,2) would widen to decimal(20,2), past the 18 digits it keeps
+    in a long, and fall back to arbitrary-precision arithmetic for every row.
+    Null amounts are skipped; null when every amount is null.  Overflow
+    (beyond about 9e16 currency units in one group) raises an error.
+    """
+    c = cents(amount)
+    return from_cents(F.sum(c if weight is None else c * weight))
+
+
 def half_up_ratio(total: Column, count: Column) -> Column:
     """``total / count`` rounded half up to 2 places; null when count is 0 or null."""
     return money(F.round(total / F.when(count != 0, count), 2))

@@ -26,16 +26,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import month_key
-from salesmart.functions.money import DEFAULT_COMMISSION_RATE, commission, half_up_ratio, money
+from salesmart.functions.money import (
+    DEFAULT_COMMISSION_RATE,
+    commission,
+    half_up_ratio,
+    money,
+    sum_money,
+)
 from salesmart.operators import enrich
 from salesmart.session import sized_broadcast
 from salesmart.sources.tables import Dimensions
 
 
-def _weighted(c: Column, weight: str | None) -> Column:
-    return c if weight is None else c * F.col(weight)
-
-
 def _spend(weight: str | None = None) -> list[Column]:
     """Partial measures: ``_sum`` of cost, ``_rows`` and ``_costed`` rows."""
     rows = F.count(F.lit(1)) if weight is None else F.sum(weight)
@@ -45,14 +47,23 @@ def _spend(weight: str | None = None) -> list[Column]:
         else F.sum(F.when(F.col("total_cost").isNotNull(), F.col(weight)))
     )
     return [
-        F.sum(_weighted(F.col("total_cost"), weight)).alias("_sum"),
+        sum_money(F.col("total_cost"), None if weight is None else F.col(weight)).alias("_sum"),
         rows.cast("bigint").alias("_rows"),
         F.coalesce(costed, F.lit(0)).cast("bigint").alias("_costed"),
     ]
 
 
 def _with_month(df: DataFrame, name: str) -> DataFrame:
-    return df.withColumn(name, month_key(F.col("sales_date")))
+    """Add the sale's month as its first day (a date).
+
+    Grouping on a date is cheaper than on text; ``_label_months`` turns it
+    into ``yyyy-MM`` once per group after the aggregation.
+    """
+    return df.withColumn(name, F.trunc(F.col("sales_date"), "month"))
+
+
+def _label_months(df: DataFrame, name: str) -> DataFrame:
+    return df.withColumn(name, month_key(F.col(name)))
 
 
 def _spend_mart(df: DataFrame, keys: list[str], names: tuple[str, str, str], weight=None):
@@ -77,7 +88,7 @@ def customer_purchases(sales: DataFrame) -> DataFrame:
 
 def sales_commission(sales: DataFrame, rate: Decimal | str = DEFAULT_COMMISSION_RATE) -> DataFrame:
     """Lifetime sales per salesperson with a flat commission."""
-    agg = sales.groupBy("sales_person_id").agg(F.sum("total_cost").alias("_sum"))
+    agg = sales.groupBy("sales_person_id").agg(sum_money(F.col("total_cost")).alias("_sum"))
     return agg.select(
         "sales_person_id",
         money(F.col("_sum")).alias("total_sales"),
@@ -88,21 +99,23 @@ def sales_commission(sales: DataFrame, rate: Decimal | str = DEFAULT_COMMISSION_
 def customer_monthly_purchases(sales: DataFrame) -> DataFrame:
     """Spend per customer and calendar month."""
     df = _with_month(sales, "purchase_month")
-    return _spend_mart(
+    out = _spend_mart(
         df,
         ["customer_id", "purchase_month"],
         ("total_purchases", "purchase_count", "avg_purchase_amount"),
     )
+    return _label_months(out, "purchase_month")
 
 
 def salesperson_monthly_sales(sales: DataFrame) -> DataFrame:
     """Sales per salesperson and calendar month."""
     df = _with_month(sales, "sales_month")
-    return _spend_mart(
+    out = _spend_mart(
         df,
         ["sales_person_id", "sales_month"],
         ("total_sales", "transaction_count", "avg_transaction_value"),
     )
+    return _label_months(out, "sales_month")
 
 
 def salesperson_monthly_commission(
@@ -110,13 +123,16 @@ def salesperson_monthly_commission(
 ) -> DataFrame:
     """Monthly sales and commission per salesperson, for monthly payouts."""
     df = _with_month(sales, "sales_month")
-    agg = df.groupBy("sales_person_id", "sales_month").agg(F.sum("total_cost").alias("_sum"))
-    return agg.select(
+    agg = df.groupBy("sales_person_id", "sales_month").agg(
+        sum_money(F.col("total_cost")).alias("_sum")
+    )
+    out = agg.select(
         "sales_person_id",
         "sales_month",
         money(F.col("_sum")).alias("total_sales"),
         commission(F.col("_sum"), rate).alias("commission"),
     )
+    return _label_months(out, "sales_month")
 
 
 def top_customers(sales: DataFrame, k: int = 10) -> DataFrame:
@@ -128,7 +144,10 @@ def top_customers(sales: DataFrame, k: int = 10) -> DataFrame:
     spend = (
         sales.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
-        .agg(F.sum("total_cost").alias("_sum"), F.count(F.lit(1)).alias("purchase_count"))
+        .agg(
+            sum_money(F.col("total_cost")).alias("_sum"),
+            F.count(F.lit(1)).alias("purchase_count"),
+        )
         .where(F.col("_sum").isNotNull())
     )
     top = spend.orderBy(F.col("_sum").desc(), F.col("customer_id").asc()).limit(k)
@@ -168,7 +187,7 @@ def customer_monthly_mart(sales: DataFrame, dims: Dimensions) -> DataFrame:
         ("total_purchases", "purchase_count", "avg_purchase_amount"),
         weight="matches",
     )
-    return _customer_named(agg, dims).select(
+    out = _customer_named(agg, dims).select(
         "customer_id",
         "purchase_month",
         "customer_name",
@@ -176,6 +195,7 @@ def customer_monthly_mart(sales: DataFrame, dims: Dimensions) -> DataFrame:
         "purchase_count",
         "avg_purchase_amount",
     )
+    return _label_months(out, "purchase_month")
 
 
 def customer_lifetime_mart(sales: DataFrame, dims: Dimensions) -> DataFrame:
@@ -195,12 +215,13 @@ def customer_lifetime_mart(sales: DataFrame, dims: Dimensions) -> DataFrame:
 def store_monthly_sales(sales: DataFrame, dims: Dimensions) -> DataFrame:
     """Sales per store and month over enriched sales."""
     df = _with_month(enrich.weighted_sales(sales, dims), "sales_month")
-    return _spend_mart(
+    out = _spend_mart(
         df,
         ["store_id", "sales_month"],
         ("total_sales", "transaction_count", "avg_transaction_value"),
         weight="matches",
     )
+    return _label_months(out, "sales_month")
 
 
 def store_performance(sales: DataFrame, dims: Dimensions, approximate: bool = False,
@@ -226,12 +247,14 @@ def store_performance(sales: DataFrame, dims: Dimensions, approximate: bool = Fa
         F.col("_rows").alias("transaction_count"),
     ]
     if approximate:
-        return agg.select(*cols, F.col("_customers").cast("bigint").alias("unique_customers_approx"))
-    return agg.select(
-        *cols,
-        half_up_ratio(F.col("_sum"), F.col("_costed")).alias("avg_transaction_value"),
-        F.col("_customers").cast("bigint").alias("unique_customers"),
-    )
+        out = agg.select(*cols, F.col("_customers").cast("bigint").alias("unique_customers_approx"))
+    else:
+        out = agg.select(
+            *cols,
+            half_up_ratio(F.col("_sum"), F.col("_costed")).alias("avg_transaction_value"),
+            F.col("_customers").cast("bigint").alias("unique_customers"),
+        )
+    return _label_months(out, "sales_month")
 
 
 def product_performance(sales: DataFrame, dims: Dimensions) -> DataFrame:
@@ -239,13 +262,13 @@ def product_performance(sales: DataFrame, dims: Dimensions) -> DataFrame:
     df = _with_month(enrich.weighted_sales(sales, dims), "sales_month")
     w = F.col("matches")
     agg = df.groupBy("product_name", "sales_month").agg(
-        F.sum(F.col("total_cost") * w).alias("_sum"),
+        sum_money(F.col("total_cost"), w).alias("_sum"),
         F.sum(F.col("quantity").cast("bigint") * w).alias("_qty"),
         F.sum(w).alias("_rows"),
-        F.sum(F.col("price") * w).alias("_price_sum"),
+        sum_money(F.col("price"), w).alias("_price_sum"),
         F.sum(F.when(F.col("price").isNotNull(), w)).alias("_priced"),
     )
-    return agg.select(
+    out = agg.select(
         "product_name",
         "sales_month",
         money(F.col("_sum")).alias("total_sales"),
@@ -253,6 +276,7 @@ def product_performance(sales: DataFrame, dims: Dimensions) -> DataFrame:
         F.col("_rows").cast("bigint").alias("transaction_count"),
         half_up_ratio(F.col("_price_sum"), F.col("_priced")).alias("avg_price"),
     )
+    return _label_months(out, "sales_month")
 
 
 def sales_detail_mart(sales: DataFrame, dims: Dimensions) -> DataFrame:
@@ -332,6 +356,9 @@ def reconcile_customer_marts(lifetime: DataFrame, monthly: DataFrame) -> DataFra
         F.coalesce(F.col("monthly_count"), F.lit(0)).cast("bigint").alias("monthly_count"),
         (
             F.col("lifetime_total").eqNullSafe(F.col("monthly_sum"))
-            & (F.coalesce(F.col("lifetime_count"), F.lit(0)) == F.coalesce(F.col("monthly_count"), F.lit(0)))
+            & (
+                F.coalesce(F.col("lifetime_count"), F.lit(0))
+                == F.coalesce(F.col("monthly_count"), F.lit(0))
+            )
         ).alias("balanced"),
     )

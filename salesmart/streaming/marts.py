@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.functions.dates import month_key
-from salesmart.functions.money import half_up_ratio, money
+from salesmart.functions.money import half_up_ratio, money, sum_money
 
 
 def _snapshot_writer(target: str):
@@ -44,7 +44,7 @@ def publish_complete(aggregated: DataFrame, checkpoint: str, target: str) -> Str
 def salesperson_month_state(sales: DataFrame) -> DataFrame:
     """Streaming partial measures per salesperson and month."""
     return sales.groupBy("sales_person_id", month_key(F.col("sales_date")).alias("sales_month")).agg(
-        F.sum("total_cost").alias("_sum"),
+        sum_money(F.col("total_cost")).alias("_sum"),
         F.count(F.lit(1)).alias("_rows"),
         F.count("total_cost").alias("_costed"),
     )
