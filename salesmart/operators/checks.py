@@ -11,18 +11,18 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.money import line_total
 from salesmart.schemas import SALE_COLUMNS
-from salesmart.session import sized_broadcast
+from salesmart.operators.joins import dimension_join
 from salesmart.sources.tables import Dimensions
 
 
 def _orphans(sales: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:
     """Sales whose non-null ``column`` value matches no parent key."""
-    keys = sized_broadcast(
-        parent_keys.select(F.col(parent_keys.columns[0]).alias(column)), bound=parent_keys
+    keys = parent_keys.select(F.col(parent_keys.columns[0]).alias(column))
+    missing = dimension_join(
+        sales.where(F.col(column).isNotNull()), keys, column, "left_anti", bound=parent_keys
     )
     return (
-        sales.where(F.col(column).isNotNull())
-        .join(keys, column, "left_anti")
+        missing
         .select(
             "id",
             F.lit(column).alias("fk_column"),

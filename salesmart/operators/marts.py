@@ -34,7 +34,7 @@ from salesmart.functions.money import (
     sum_money,
 )
 from salesmart.operators import enrich
-from salesmart.session import sized_broadcast
+from salesmart.operators.joins import dimension_join
 from salesmart.sources.tables import Dimensions
 
 
@@ -171,7 +171,7 @@ def mart_preview(mart: DataFrame, keys: list[str], n: int = 5) -> DataFrame:
 def _customer_named(agg: DataFrame, dims: Dimensions) -> DataFrame:
     """Join a customer-keyed aggregate to the customers, adding the name."""
     names = enrich.customer_dim(dims.customers).select("customer_id", "customer_name")
-    return agg.join(sized_broadcast(names), "customer_id", "inner")
+    return dimension_join(agg, names, "customer_id", bound=dims.customers)
 
 
 def customer_monthly_mart(sales: DataFrame, dims: Dimensions) -> DataFrame:

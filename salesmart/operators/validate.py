@@ -29,7 +29,7 @@ from salesmart.functions.csvtext import (
 )
 from salesmart.functions.keys import error_key, is_csv_name
 from salesmart.schemas import SALE_COLUMNS
-from salesmart.session import sized_broadcast
+from salesmart.operators.joins import dimension_join
 
 # Error texts reported for a rejected file, in the order they are checked.
 NO_COLUMNS_ERROR = "No columns to parse from file"
@@ -110,7 +110,7 @@ def line_stats(
     ``bound`` is a frame with at least as many rows as ``files`` (such as the
     landing inventory), used to prove ``files`` small enough to broadcast.
     """
-    scoped = lines.join(sized_broadcast(files.select("path"), bound=bound), "path", "left_semi")
+    scoped = dimension_join(lines, files.select("path"), "path", "left_semi", bound=bound)
     per_file = scoped.groupBy("path").agg(
         F.count(F.lit(1)).alias("line_count"),
         F.count_if(F.col("line_number") > 1).alias("data_rows"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -145,3 +146,16 @@ def test_scans_read_only_the_columns_they_need(spark, mid_dir):
     assert "total_cost" in read and "sales_date" in read
     assert "product_name" not in read and "created_date" not in read
 
+
+
+def test_split_join_equals_plain_join_when_not_broadcast(spark, mid_dir):
+    from salesmart.operators.joins import dimension_join, hot_keys
+
+    sales = sale_facts(spark, mid_dir).select("id", "customer_id", "total_cost")
+    customers = read_table(spark, mid_dir, "shoppers").select(
+        F.col("id").alias("customer_id"), "name")
+    assert 1 in hot_keys(sales, "customer_id")
+    for how in ("inner", "left_semi", "left_anti"):
+        split = dimension_join(sales, customers, "customer_id", how, max_rows=0)
+        plain = sales.join(customers, "customer_id", how)
+        assert Counter(map(tuple, split.collect())) == Counter(map(tuple, plain.collect()))
