@@ -114,3 +114,23 @@ def duplicate_sale_rows(sales: DataFrame) -> DataFrame:
         .where(F.col("copies") > 1)
         .withColumn("copies", F.col("copies").cast("bigint"))
     )
+
+
+def without_reloads(sales: DataFrame) -> DataFrame:
+    """The stored sales with re-loaded copies removed.
+
+    A re-load stores the same eight sale columns from the same source file
+    again under a new id and a later load time.  Of each such group the
+    earliest load is kept (smallest id on a tie).  Nulls compare equal.  The
+    choice is a ``min`` over a struct ordered by load time and id, so copies
+    are combined map-side and a hot group never gathers in one task.
+    """
+    keys = [*SALE_COLUMNS, "source_file"]
+    first = F.min(F.struct("created_date", "id")).alias("_first")
+    kept = sales.groupBy(*keys).agg(first)
+    return kept.select(
+        F.col("_first.id").alias("id"),
+        *SALE_COLUMNS,
+        F.col("_first.created_date").alias("created_date"),
+        "source_file",
+    )

@@ -299,6 +299,11 @@ def line_total_check(spark: SparkSession, folder: str) -> DataFrame:
     return checks.line_total_check(sale_facts(spark, folder))
 
 
+def sales_without_reloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored sales with re-loaded copies removed, keeping each earliest load."""
+    return checks.without_reloads(sale_facts(spark, folder))
+
+
 def duplicate_sale_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Sales stored more than once, with copy counts and id range."""
     return checks.duplicate_sale_rows(sale_facts(spark, folder))
@@ -354,3 +359,14 @@ GROUP BY customer_id, store_id, product_name, sales_date, sales_person_id, price
          total_cost
 HAVING count(*) > 1
 """
+
+SALES_WITHOUT_RELOADS_SQL = """
+SELECT id, customer_id, store_id, product_name, sales_date, sales_person_id, price, quantity,
+       total_cost, created_date, source_file
+FROM (SELECT *, row_number() OVER (
+          PARTITION BY customer_id, store_id, product_name, sales_date, sales_person_id, price,
+                       quantity, total_cost, source_file
+          ORDER BY created_date, id) AS copy_number
+      FROM sale_facts) t
+WHERE copy_number = 1
+"""

@@ -36,11 +36,10 @@ def _database(database: db.Database | None) -> db.Database:
 
 
 def sales_csv_export(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Export the stored sales as CSV (twice, replacing) and read them back typed."""
+    """Export the stored sales as CSV, replacing earlier output, and read them
+    back with the stored types."""
     out = target or run_dir(spark, "sales-csv")
-    sales = sale_facts(spark, folder).select(*SALE_FACTS_SCHEMA.fieldNames())
-    write_csv(sales, out)
-    write_csv(sales, out)
+    write_csv(sale_facts(spark, folder).select(*SALE_FACTS_SCHEMA.fieldNames()), out)
     return read_csv(spark, out, SALE_FACTS_SCHEMA)
 
 

@@ -159,3 +159,10 @@ def test_split_join_equals_plain_join_when_not_broadcast(spark, mid_dir):
         split = dimension_join(sales, customers, "customer_id", how, max_rows=0)
         plain = sales.join(customers, "customer_id", how)
         assert Counter(map(tuple, split.collect())) == Counter(map(tuple, plain.collect()))
+
+
+def test_csv_export_twice_leaves_one_copy(spark, small_dir, tmp_path):
+    target = str(tmp_path / "sales")
+    once = storage.sales_csv_export(spark, small_dir, target).count()
+    twice = storage.sales_csv_export(spark, small_dir, target).count()
+    assert once == twice == sale_facts(spark, small_dir).count()

@@ -32,6 +32,7 @@ CASES = [
     (q.dimension_key_check, q.DIMENSION_KEY_CHECK_SQL),
     (q.line_total_check, q.LINE_TOTAL_CHECK_SQL),
     (q.duplicate_sale_rows, q.DUPLICATE_SALE_ROWS_SQL),
+    (q.sales_without_reloads, q.SALES_WITHOUT_RELOADS_SQL),
 ]
 
 
@@ -40,7 +41,10 @@ def test_matches_reference_sql(spark, mid_dir, query, sql):
     assert_same(query(spark, mid_dir), mid_dir, sql)
 
 
-@pytest.mark.parametrize("query,sql", CASES[5:15], ids=[c[0].__name__ for c in CASES[5:15]])
+ODD = CASES[5:15] + CASES[-1:]
+
+
+@pytest.mark.parametrize("query,sql", ODD, ids=[c[0].__name__ for c in ODD])
 def test_matches_reference_sql_on_odd_rows(spark, query, sql):
     import os
 
