@@ -18,10 +18,22 @@ from pyspark.sql import functions as F
 _ROW_BITS = 33
 
 
-def sequential_ids(df: DataFrame, order: list[str], start: int, id_col: str = "id") -> DataFrame:
-    """``df`` with ``id_col`` = start + k for the k-th row (from 1) in ``order``."""
+def sequential_ids(
+    df: DataFrame,
+    order: list[str],
+    start: int,
+    id_col: str = "id",
+    partitions: int | None = None,
+) -> DataFrame:
+    """``df`` with ``id_col`` = start + k for the k-th row (from 1) in ``order``.
+
+    ``partitions`` sets how many ranges the rows are split into (the
+    session's shuffle partitions by default); size it so one range fits a
+    task comfortably.
+    """
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
     tagged = (
-        df.repartitionByRange(*order)
+        ranged
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
