@@ -31,7 +31,9 @@ def sequential_ids(
     session's shuffle partitions by default); size it so one range fits a
     task comfortably.
     """
-    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ranged = (
+        df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    )
     tagged = (
         ranged
         .sortWithinPartitions(*order)

@@ -291,6 +291,49 @@ def sales_detail_mart(sales: DataFrame, dims: Dimensions) -> DataFrame:
     )
 
 
+def store_customer_retention(sales: DataFrame) -> DataFrame:
+    """Per store and month: distinct customers, how many of them buy at the
+    same store again the next calendar month, and that share.
+
+    Sales without a store, customer or date are left out.  Visits are reduced
+    to distinct (store, month, customer) first, so a customer with many sales
+    is one row per store and month; each visit then looks up the same store
+    and customer one month later with an equi-join.
+    """
+    month = F.trunc(F.col("sales_date"), "month")
+    visits = (
+        sales.where(
+            F.col("store_id").isNotNull()
+            & F.col("customer_id").isNotNull()
+            & F.col("sales_date").isNotNull()
+        )
+        .select("store_id", month.alias("sales_month"), "customer_id")
+        .distinct()
+    )
+    later = visits.select(
+        "store_id",
+        "customer_id",
+        F.add_months(F.col("sales_month"), -1).alias("sales_month"),
+        F.lit(True).alias("_returns"),
+    )
+    counted = (
+        visits.join(later, ["store_id", "sales_month", "customer_id"], "left")
+        .groupBy("store_id", "sales_month")
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.count("_returns").alias("returning_customers"),
+        )
+    )
+    out = counted.select(
+        "store_id",
+        "sales_month",
+        F.col("customers").cast("bigint"),
+        F.col("returning_customers").cast("bigint"),
+        (F.col("returning_customers") / F.col("customers")).alias("returning_share"),
+    )
+    return _label_months(out, "sales_month")
+
+
 # --- run log and reconciliation --------------------------------------------
 
 

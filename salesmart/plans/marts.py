@@ -109,6 +109,11 @@ def mart_preview(spark: SparkSession, folder: str) -> DataFrame:
     return marts.mart_preview(mart, ["customer_id", "purchase_month"])
 
 
+def store_customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each store's monthly customers who buy there again next month."""
+    return marts.store_customer_retention(sale_facts(spark, folder))
+
+
 def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Input rows and the row counts of both monthly marts."""
     return marts.stage_row_counts(sale_facts(spark, folder))
@@ -370,3 +375,18 @@ FROM (SELECT *, row_number() OVER (
       FROM sale_facts) t
 WHERE copy_number = 1
 """
+
+STORE_CUSTOMER_RETENTION_SQL = """
+WITH visits AS (
+    SELECT DISTINCT store_id, CAST(date_trunc('month', sales_date) AS DATE) AS m, customer_id
+    FROM sale_facts
+    WHERE store_id IS NOT NULL AND customer_id IS NOT NULL AND sales_date IS NOT NULL)
+SELECT a.store_id, strftime(a.m, '%Y-%m') AS sales_month, count(*) AS customers,
+       count(b.customer_id) AS returning_customers,
+       count(b.customer_id) / count(*) AS returning_share
+FROM visits a
+LEFT JOIN visits b
+  ON b.store_id = a.store_id AND b.customer_id = a.customer_id
+ AND b.m = CAST(a.m + INTERVAL 1 MONTH AS DATE)
+GROUP BY a.store_id, a.m
+"""

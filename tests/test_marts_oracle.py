@@ -32,6 +32,7 @@ CASES = [
     (q.dimension_key_check, q.DIMENSION_KEY_CHECK_SQL),
     (q.line_total_check, q.LINE_TOTAL_CHECK_SQL),
     (q.duplicate_sale_rows, q.DUPLICATE_SALE_ROWS_SQL),
+    (q.store_customer_retention, q.STORE_CUSTOMER_RETENTION_SQL),
     (q.sales_without_reloads, q.SALES_WITHOUT_RELOADS_SQL),
 ]
 
@@ -41,7 +42,7 @@ def test_matches_reference_sql(spark, mid_dir, query, sql):
     assert_same(query(spark, mid_dir), mid_dir, sql)
 
 
-ODD = CASES[5:15] + CASES[-1:]
+ODD = CASES[5:15] + CASES[-2:]
 
 
 @pytest.mark.parametrize("query,sql", ODD, ids=[c[0].__name__ for c in ODD])
