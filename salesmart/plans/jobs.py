@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -102,14 +103,19 @@ def monthly_marts_job(
     folder: str,
     target: str | None = None,
     database: db.Database | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Append the customer-month and salesperson-month marts.
 
-    Writes nothing when the input has no rows.  Input and mart row counts are
-    observed during the writes (no extra pass) and appended to a run log.
-    Returns the customer-month table as it stands after the append.
+    Each run's rows go to their own ``run_id`` partition of the mart tables,
+    so the tables accumulate every run while a rerun of the same run id
+    (after a failure part-way) replaces its own rows instead of doubling
+    them.  Writes nothing when the input has no rows.  Input and mart row
+    counts are observed during the writes (no extra pass) and appended to a
+    run log.  Returns this run's customer-month rows as published.
     """
     out = target or run_dir(spark, "monthly-marts")
+    run = run_id or uuid.uuid4().hex
     try:
         sales = sale_facts(spark, folder)
         if sales.isEmpty():
@@ -124,8 +130,11 @@ def monthly_marts_job(
         person = marts.salesperson_monthly_sales(sales).observe(
             person_rows, F.count(F.lit(1)).alias("rows")
         )
-        customer.write.mode("append").parquet(f"{out}/customer_monthly_purchases")
-        person.write.mode("append").parquet(f"{out}/sales_team_incentives")
+        for mart, table in ((customer, "customer_monthly_purchases"),
+                            (person, "sales_team_incentives")):
+            mart.withColumn("run_id", F.lit(run)).write.mode("overwrite").option(
+                "partitionOverwriteMode", "dynamic"
+            ).partitionBy("run_id").parquet(f"{out}/{table}")
         counts = [
             ("input", seen.get["rows"]),
             ("customer_monthly", customer_rows.get["rows"]),
@@ -134,7 +143,7 @@ def monthly_marts_job(
         log.info("monthly marts: %s", counts)
         spark.createDataFrame(counts, "stage string, row_count bigint").withColumn(
             "logged_at", F.current_timestamp()
-        ).write.mode("append").parquet(f"{out}/run_log")
+        ).withColumn("run_id", F.lit(run)).write.mode("append").parquet(f"{out}/run_log")
         if database is not None:
             db.append_table(customer, database, "CUSTOMER_MONTHLY_PURCHASES")
             db.append_table(person, database, "SALES_TEAM_INCENTIVES")
@@ -142,7 +151,9 @@ def monthly_marts_job(
         raise
     except Exception as exc:
         raise JobFailed("monthly marts were not published") from exc
-    return spark.read.parquet(f"{out}/customer_monthly_purchases")
+    with_run = T.StructType([*CUSTOMER_MONTH_SCHEMA.fields, T.StructField("run_id", T.StringType())])
+    published = spark.read.schema(with_run).parquet(f"{out}/customer_monthly_purchases")
+    return published.where(F.col("run_id") == run).select(*CUSTOMER_MONTH_SCHEMA.fieldNames())
 
 
 def mart_verification_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

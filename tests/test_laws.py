@@ -166,3 +166,25 @@ def test_csv_export_twice_leaves_one_copy(spark, small_dir, tmp_path):
     once = storage.sales_csv_export(spark, small_dir, target).count()
     twice = storage.sales_csv_export(spark, small_dir, target).count()
     assert once == twice == sale_facts(spark, small_dir).count()
+
+
+def test_monthly_job_rerun_replaces_its_own_rows(spark, small_dir, tmp_path):
+    target = str(tmp_path / "monthly")
+    first = jobs.monthly_marts_job(spark, small_dir, target, run_id="r1").count()
+    jobs.monthly_marts_job(spark, small_dir, target, run_id="r1")
+    jobs.monthly_marts_job(spark, small_dir, target, run_id="r2")
+    table = spark.read.parquet(f"{target}/customer_monthly_purchases")
+    assert table.count() == 2 * first
+    assert table.where("run_id = 'r1'").count() == first
+
+
+def test_ledger_versions_skip_an_interrupted_write(spark, small_dir, tmp_path):
+    from salesmart.operators.ledger import LedgerStore
+
+    store = LedgerStore(spark, str(tmp_path / "ledger"))
+    ledger = read_table(spark, small_dir, "file_ledger")
+    assert store.write(ledger) == 1
+    (tmp_path / "ledger" / "version=00000002").mkdir()
+    assert store.versions() == [1]
+    assert store.write(ledger) == 3
+    assert store.latest().count() == ledger.count()
