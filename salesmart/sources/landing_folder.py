@@ -39,7 +39,7 @@ FILES_SCHEMA = T.StructType(
 )
 
 
-def _decode_uri_path(uri) -> F.Column:
+def decode_uri_path(uri) -> F.Column:
     """Undo percent-encoding of a file URI, keeping literal ``+`` signs."""
     return F.url_decode(F.regexp_replace(uri, r"\+", "%2B"))
 
@@ -77,18 +77,22 @@ def landing_files(spark: SparkSession, root: str) -> DataFrame:
     return listed.unionByName(_empty_files(spark, root))
 
 
-def landing_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every text line of every file under ``root``: path, line_number, text."""
-    raw = (
-        spark.read.option("recursiveFileLookup", "true")
-        .text(root)
-        .select(
-            F.col("value").alias("text"),
-            _decode_uri_path(F.col("_metadata.file_path")).alias("path"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_row"),
-        )
+def text_rows(text: DataFrame) -> DataFrame:
+    """Raw text-source rows with the columns line numbering needs."""
+    return text.select(
+        F.col("value").alias("text"),
+        decode_uri_path(F.col("_metadata.file_path")).alias("path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"),
     )
+
+
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Give rows from ``text_rows`` their line number within their file.
+
+    Every split of a file must be present in ``raw`` (true for a whole
+    folder, and for a file-stream micro-batch, which takes whole files).
+    """
     splits = raw.groupBy("path", "_block").agg(
         F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_rows")
     )
@@ -107,6 +111,12 @@ def landing_lines(spark: SparkSession, root: str) -> DataFrame:
     return numbered.select("path", line_number.cast("int").alias("line_number"), "text")
 
 
+def landing_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every text line of every file under ``root``: path, line_number, text."""
+    text = spark.read.option("recursiveFileLookup", "true").text(root)
+    return number_lines(text_rows(text))
+
+
 def landing_zone(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """The landing tables for a folder: (files, lines)."""
     return landing_files(spark, root), landing_lines(spark, root)

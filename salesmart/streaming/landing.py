@@ -19,7 +19,9 @@ from pyspark.sql.streaming import StreamingQuery
 from salesmart.functions.csvtext import is_null_token
 from salesmart.operators import conform, validate
 from salesmart.schemas import SALE_COLUMNS
+from salesmart.functions.keys import base_name
 from salesmart.session import path_exists
+from salesmart.sources.landing_folder import decode_uri_path, number_lines
 from salesmart.sinks.files import write_quarantine
 
 
@@ -57,6 +59,41 @@ def run_ingest(stream: DataFrame, checkpoint: str, target: str) -> StreamingQuer
     return query
 
 
+def ingest_folder_batch(batch: DataFrame, batch_id: int, target: str) -> None:
+    """One micro-batch of a text stream over a landing folder: number the
+    lines of the files it brought, then judge and load them."""
+    # Tagged straight on the batch's file scan, so tags follow read order.
+    raw = batch.withColumn("_row", F.monotonically_increasing_id())
+    lines = number_lines(raw.select("text", "path", "_block", "_row"))
+    files = raw.select(
+        "path", base_name(F.col("path")).alias("file_name"), F.col("_modified").alias("modified_at")
+    ).distinct()
+    ingest_batch(lines.join(files, "path"), batch_id, target)
+
+
+def watch_folder(spark, root: str, checkpoint: str, target: str,
+                 files_per_batch: int = 100) -> StreamingQuery:
+    """Ingest every file that has arrived under ``root`` (a folder of landing
+    CSVs; one level of files, or a glob), then stop.  Run it again, or on a
+    trigger, to take later arrivals; the checkpoint remembers which files
+    were taken.  Zero-byte files have no lines and are not seen."""
+    stream = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(root).select(
+        F.col("value").alias("text"),
+        decode_uri_path(F.col("_metadata.file_path")).alias("path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("_metadata.file_size").alias("_size"),
+        F.col("_metadata.file_modification_time").alias("_modified"),
+    )
+    query = (
+        stream.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda batch, batch_id: ingest_folder_batch(batch, batch_id, target))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return query
+
+
 def ingested_rows(spark, target: str, schema) -> DataFrame:
     """All rows loaded so far, across batches (empty before the first batch)."""
     if not path_exists(spark, f"{target}/rows"):

@@ -45,3 +45,26 @@ def test_folder_line_numbers_follow_the_file(spark, tmp_path):
     assert all(r["line_number"] == r["cid"] + 1 for r in rows)
     assert all(p.endswith("long file.csv") for p in
                [r["path"] for r in lines.select("path").distinct().collect()])
+
+
+def test_watching_a_folder_loads_each_valid_file_once(spark, tmp_path):
+    from salesmart.streaming.landing import ingested_rows, watch_folder
+    from salesmart.plans.streams import INGESTED_SCHEMA
+
+    root = tmp_path / "incoming"
+    root.mkdir()
+    first = {k: v for k, v in LANDING.items() if k in ("good.csv", "missing.csv")}
+    later = {k: v for k, v in LANDING.items() if k in ("extra.csv", "reordered.csv", "null_price.csv")}
+    for name, content in first.items():
+        (root / name).write_text("\n".join(content) + "\n")
+    sink, ck = str(tmp_path / "sink"), str(tmp_path / "ck")
+    watch_folder(spark, str(root), ck, sink)
+    for name, content in later.items():
+        (root / name).write_text("\n".join(content) + "\n")
+    watch_folder(spark, str(root), ck, sink)
+    watch_folder(spark, str(root), ck, sink)
+    rows = ingested_rows(spark, sink, INGESTED_SCHEMA).collect()
+    loaded = sorted(r["path"].rsplit("/", 1)[1] for r in rows)
+    assert loaded == ["extra.csv", "good.csv", "reordered.csv"]
+    assert all(r["line_number"] == 2 and r["customer_id"] == "1" and r["price"] == "10.00"
+               for r in rows)
