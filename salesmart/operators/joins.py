@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.session import BROADCAST_ROW_LIMIT, is_small
+from salesmart.session import BROADCAST_ROW_LIMIT, fits_broadcast
 
 # A key holding this share of the fact is joined by broadcast.
 HOT_SHARE = 0.01
@@ -66,7 +66,7 @@ def dimension_join(
     ``bound`` is a frame with at least as many rows as ``dim`` whose count
     proves ``dim`` small enough to broadcast.
     """
-    if is_small(bound if bound is not None else dim, max_rows):
+    if fits_broadcast(dim, max_rows, bound):
         return fact.join(F.broadcast(dim), key, how)
     hot = hot_keys(fact, key)
     if not hot:

@@ -13,9 +13,25 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Dimension tables at or below this many rows are broadcast to the joins.
+# Most rows a broadcast side may have, whatever its width, and the byte
+# budget that lowers the limit for wide rows (row width estimated from types).
 BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
+
+
+def row_width(schema: T.StructType) -> int:
+    """A rough width in bytes of one row of ``schema``, for broadcast budgets."""
+    width = 0
+    for f in schema.fields:
+        if isinstance(f.dataType, (T.StringType, T.BinaryType)):
+            width += 32
+        elif isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            width += 64
+        else:
+            width += 8
+    return max(width, 8)
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -59,16 +75,25 @@ def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
 def sized_broadcast(
     df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, bound: DataFrame | None = None
 ) -> DataFrame:
-    """Mark ``df`` for broadcast only if its row count is proven small.
-
-    ``bound`` is an optional cheaper frame known to have at least as many
-    rows as ``df`` (for example the stored table ``df`` was projected,
-    filtered or aggregated from); its count is checked instead, so the check
-    does not execute ``df`` itself.  Above the bound the frame is returned
-    unchanged and the planner picks a shuffle join (with adaptive skew
-    handling) instead.
+    """Mark ``df`` for broadcast only if its size is proven small.
+
+    The row limit is ``max_rows`` or what fits ``BROADCAST_BYTE_LIMIT`` at
+    ``df``'s estimated row width, whichever is lower.  ``bound`` is an
+    optional cheaper frame known to have at least as many rows as ``df`` (for
+    example the stored table ``df`` was projected, filtered or aggregated
+    from); its count is checked instead, so the check does not execute
+    ``df`` itself.  Above the limit the frame is returned unchanged and the
+    planner picks a shuffle join instead.
     """
-    return F.broadcast(df) if is_small(bound if bound is not None else df, max_rows) else df
+    return F.broadcast(df) if fits_broadcast(df, max_rows, bound) else df
+
+
+def fits_broadcast(
+    df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, bound: DataFrame | None = None
+) -> bool:
+    """Whether ``df`` is proven small enough to broadcast (see ``sized_broadcast``)."""
+    limit = min(max_rows, BROADCAST_BYTE_LIMIT // row_width(df.schema))
+    return is_small(bound if bound is not None else df, limit)
 
 
 def hadoop_fs(spark: SparkSession, path: str):
