@@ -30,7 +30,7 @@ def test_approximate_distinct_customers_within_budget(spark, mid_dir):
 
 
 def test_encryption_laws(spark, small_dir):
-    key = bytes(range(32))
+    key = bytes(range(32))  # a made-up key for the test
     keys = protect.key_frame(spark, key)
     once = storage.shopper_email_encrypt(spark, small_dir, key)
     again = storage.shopper_email_encrypt(spark, small_dir, key)
@@ -58,7 +58,7 @@ def test_encryption_laws(spark, small_dir):
 
 
 def test_key_stays_out_of_the_plan(spark, small_dir):
-    key = b"K" * 32
+    key = b"K" * 32  # a made-up key for the test
     df = storage.shopper_email_encrypt(spark, small_dir, key)
     plan = df._jdf.queryExecution().toString()
     assert "KKKKKKKK" not in plan and key.hex() not in plan.lower()
