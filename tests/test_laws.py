@@ -188,3 +188,21 @@ def test_ledger_versions_skip_an_interrupted_write(spark, small_dir, tmp_path):
     assert store.versions() == [1]
     assert store.write(ledger) == 3
     assert store.latest().count() == ledger.count()
+
+
+def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
+    from decimal import Decimal
+
+    from salesmart.schemas import SALE_FACTS_SCHEMA
+    from salesmart.sinks.files import read_csv, write_csv
+
+    # Made-up product names chosen to stress CSV quoting.
+    names = ["", None, " padded ", 'say "cheese"', "a,b", "Crème brûlée", '"', "\\"]
+    when = dt.datetime(2024, 5, 6, 7, 8, 9, 123456)
+    rows = [(i, 1, 101, n, dt.date(2024, 5, 6), 10101, Decimal("1.50"), 2, Decimal("3.00"),
+             when, "f.csv") for i, n in enumerate(names)]
+    df = spark.createDataFrame(rows, SALE_FACTS_SCHEMA)
+    target = str(tmp_path / "csv")
+    write_csv(df, target)
+    back = read_csv(spark, target, SALE_FACTS_SCHEMA)
+    assert Counter(map(tuple, back.collect())) == Counter(map(tuple, df.collect()))
