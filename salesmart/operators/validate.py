@@ -30,6 +30,7 @@ from salesmart.functions.csvtext import (
 from salesmart.functions.keys import error_key, is_csv_name
 from salesmart.schemas import SALE_COLUMNS
 from salesmart.operators.joins import dimension_join
+from salesmart.session import checkpointed
 
 # Error texts reported for a rejected file, in the order they are checked.
 NO_COLUMNS_ERROR = "No columns to parse from file"
@@ -100,35 +101,91 @@ def complete_headers(files: DataFrame, lines: DataFrame) -> DataFrame:
     return header_report(file_headers(csv_objects(files), lines)).where("is_valid")
 
 
-def line_stats(
+def file_stats(
     files: DataFrame, lines: DataFrame, bound: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Statistics of the given files' lines, in one scan of ``lines``.
+    """Everything the checks need from the given files' lines, in one scan.
+
+    Each line's fields are exploded by position (an empty line keeps one row
+    with no field) and aggregated per (file, position): lines, data lines,
+    present fields, null tokens, non-numeric values, and the header field at
+    that position.  That small table yields:
+
+    * per file: path, has_lines, readable, header (line 1's fields, or null
+      when the file has no lines), line_count, data_rows;
+    * per (file, position): present, null_tokens, non_numeric.
 
-    Returns per-file counts (line_count, data_rows) and per (file, field
-    position) counts of present fields, null tokens and non-numeric values.
     ``bound`` is a frame with at least as many rows as ``files`` (such as the
     landing inventory), used to prove ``files`` small enough to broadcast.
     """
     scoped = dimension_join(lines, files.select("path"), "path", "left_semi", bound=bound)
-    per_file = scoped.groupBy("path").agg(
-        F.count(F.lit(1)).alias("line_count"),
-        F.count_if(F.col("line_number") > 1).alias("data_rows"),
-    )
-    fields = scoped.where(F.col("line_number") > 1).select(
-        "path", F.posexplode(split_fields(F.col("text"))).alias("pos0", "value")
+    exploded = scoped.select(
+        "path",
+        "line_number",
+        F.posexplode_outer(split_fields(F.col("text"))).alias("pos0", "value"),
     )
     value = F.col("value")
-    per_position = fields.groupBy("path", (F.col("pos0") + 1).alias("pos")).agg(
-        F.count(F.lit(1)).alias("present"),
-        F.count_if(is_null_token(value)).alias("null_tokens"),
-        F.count_if(~is_null_token(value) & ~F.coalesce(is_number_text(value), F.lit(False))).alias(
-            "non_numeric"
+    is_data = F.col("line_number") > 1
+    is_header = F.col("line_number") == 1
+    present = F.col("pos0").isNotNull()
+    one_per_line = F.col("pos0").isNull() | (F.col("pos0") == 0)
+    stats = exploded.groupBy("path", (F.coalesce(F.col("pos0"), F.lit(0)) + 1).alias("pos")).agg(
+        F.count_if(one_per_line).alias("_lines"),
+        F.count_if(one_per_line & is_data).alias("_data"),
+        F.count_if(is_header).alias("_header_rows"),
+        F.count_if(present & is_data).alias("present"),
+        F.count_if(present & is_data & is_null_token(value)).alias("null_tokens"),
+        F.count_if(
+            present
+            & is_data
+            & ~is_null_token(value)
+            & ~F.coalesce(is_number_text(value), F.lit(False))
+        ).alias("non_numeric"),
+        F.max(F.when(is_header & present, value)).alias("_header_field"),
+    )
+    # One row per file and field position: stored once, read by every check.
+    stats = checkpointed(stats)
+    fields = F.array_sort(
+        F.collect_list(
+            F.when(F.col("_header_field").isNotNull(), F.struct("pos", "_header_field"))
+        )
+    )
+    per_file = stats.groupBy("path").agg(
+        F.sum("_lines").alias("line_count"),
+        F.sum("_data").alias("data_rows"),
+        (F.sum("_header_rows") > 0).alias("has_lines"),
+        fields.alias("_fields"),
+    )
+    per_file = per_file.select(
+        "path",
+        "has_lines",
+        (F.size("_fields") > 0).alias("readable"),
+        F.when(F.col("has_lines"), F.transform("_fields", lambda f: f["_header_field"])).alias(
+            "header"
         ),
+        "line_count",
+        "data_rows",
     )
+    per_position = stats.select("path", "pos", "present", "null_tokens", "non_numeric")
     return per_file, per_position
 
 
+def _reported(files: DataFrame, per_file: DataFrame) -> DataFrame:
+    """Header report for the given files from their per-file statistics."""
+    headers = files.select("path", "file_name").join(
+        per_file.select("path", "has_lines", "readable", "header"), "path", "left"
+    )
+    return header_report(
+        headers.select(
+            "path",
+            "file_name",
+            F.coalesce(F.col("has_lines"), F.lit(False)).alias("has_lines"),
+            F.coalesce(F.col("readable"), F.lit(False)).alias("readable"),
+            "header",
+        )
+    )
+
+
 def column_checks(headers: DataFrame, per_file: DataFrame, per_position: DataFrame) -> DataFrame:
     """Per file with a complete header and per sale column: null and bad counts.
 
@@ -159,8 +216,10 @@ def column_checks(headers: DataFrame, per_file: DataFrame, per_position: DataFra
 
 
 def _complete_checks(files: DataFrame, lines: DataFrame) -> DataFrame:
-    complete = complete_headers(files, lines)
-    return column_checks(complete, *line_stats(complete, lines, bound=files))
+    candidates = csv_objects(files)
+    per_file, per_position = file_stats(candidates, lines, bound=files)
+    complete = _reported(candidates, per_file).where("is_valid")
+    return column_checks(complete, per_file, per_position)
 
 
 def null_counts(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -182,10 +241,10 @@ def verdicts(files: DataFrame, lines: DataFrame, bound: DataFrame | None = None)
     Columns: path, file_name, has_lines, readable, header, missing, extra,
     line_count, errors (in check order), is_valid, reason ('schema', 'nulls',
     'type'; null when valid).  ``files`` is not filtered by name here;
-    ``bound`` is as for ``line_stats``.
+    ``bound`` is as for ``file_stats``.  The lines are scanned once.
     """
-    report = header_report(file_headers(files, lines))
-    per_file, per_position = line_stats(files, lines, bound=bound)
+    per_file, per_position = file_stats(files, lines, bound=bound)
+    report = _reported(files, per_file)
     complete = report.where("is_valid")
     checks = column_checks(complete.select("path", "header"), per_file, per_position)
     nulls_msg = F.when(
