@@ -215,6 +215,26 @@ def landing_to_marts_job(
     target: str | None = None,
     database: db.Database | None = None,
     run_time: dt.datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
+    """Validate, quarantine, record, load, enrich and publish landing files.
+
+    See ``_landing_to_marts``; any failure to read or publish raises
+    ``JobFailed``.
+    """
+    try:
+        return _landing_to_marts(spark, folder, target, database, run_time)
+    except JobFailed:
+        raise
+    except Exception as exc:
+        raise JobFailed("landing files were not loaded into the marts") from exc
+
+
+def _landing_to_marts(
+    spark: SparkSession,
+    folder: str,
+    target: str | None,
+    database: db.Database | None,
+    run_time: dt.datetime,
 ) -> DataFrame:
     """Validate landing CSVs, quarantine bad ones, record verdicts in the
     ledger, load accepted files by column name, enrich them and publish the
@@ -266,6 +286,25 @@ def warehouse_load_job(
     folder: str,
     target: str | None = None,
     run_time: dt.datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
+    """Conform landed sale lines and append them to the stored sales.
+
+    See ``_warehouse_load``; any failure to read or publish, or a null or
+    repeated new id, raises ``JobFailed``.
+    """
+    try:
+        return _warehouse_load(spark, folder, target, run_time)
+    except JobFailed:
+        raise
+    except Exception as exc:
+        raise JobFailed("landed sale lines were not loaded") from exc
+
+
+def _warehouse_load(
+    spark: SparkSession,
+    folder: str,
+    target: str | None,
+    run_time: dt.datetime,
 ) -> DataFrame:
     """Conform landed sale lines, give them new ids and append them to the
     stored sales table under ``target``.
