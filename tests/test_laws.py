@@ -206,3 +206,16 @@ def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
     write_csv(df, target)
     back = read_csv(spark, target, SALE_FACTS_SCHEMA)
     assert Counter(map(tuple, back.collect())) == Counter(map(tuple, df.collect()))
+
+
+def test_empty_sales_give_zero_counts_and_no_monthly_output(spark, tmp_path):
+    from salesmart.schemas import SALE_FACTS_SCHEMA
+
+    folder = tmp_path / "tables"
+    spark.createDataFrame([], SALE_FACTS_SCHEMA).write.parquet(str(folder / "sale_facts.parquet"))
+    counts = {r["stage"]: r["row_count"]
+              for r in marts.stage_row_counts(spark, str(folder)).collect()}
+    assert counts == {"input": 0, "customer_monthly": 0, "salesperson_monthly": 0}
+    target = tmp_path / "monthly"
+    assert jobs.monthly_marts_job(spark, str(folder), str(target)).count() == 0
+    assert not target.exists()
