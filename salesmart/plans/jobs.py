@@ -24,7 +24,7 @@ from salesmart.plans.marts import CUSTOMER_MONTHLY_PURCHASES_SQL, CUSTOMER_PURCH
 from salesmart.plans.sql import MONTH_SQL, half_up_sql
 from salesmart.plans.storage import CUSTOMER_MONTH_SCHEMA
 from salesmart.schemas import MART_MONEY, SALE_COLUMNS, SALE_TYPES
-from salesmart.session import run_dir
+from salesmart.session import path_exists, run_dir
 from salesmart.sinks import database as db
 from salesmart.sinks.files import (
     read_csv,
@@ -178,6 +178,23 @@ def mart_verification_job(spark: SparkSession, folder: str, target: str | None =
     return marts.mart_row_counts(tables)
 
 
+def refresh_touched_months(sales: DataFrame, target: str, cutoff: dt.datetime) -> DataFrame:
+    """Rewrite the month partitions of the customer-month mart at ``target``
+    that hold any sale loaded at or after ``cutoff`` (late rows included).
+
+    Each touched month is recomputed from all of its rows; other month
+    folders are not touched.  Returns the touched months.
+    """
+    stamp = F.lit(cutoff).cast("timestamp")
+    month = F.date_format("sales_date", "yyyy-MM")
+    # At most one row per calendar month (plus null), so the set is broadcast.
+    touched = sales.where(F.col("created_date") >= stamp).select(month.alias("_m")).distinct()
+    affected = sales.join(F.broadcast(touched), month.eqNullSafe(F.col("_m")), "left_semi")
+    write_partitioned(marts.customer_monthly_purchases(affected), target, "purchase_month",
+                      only_touched=True)
+    return touched.select(F.col("_m").alias("purchase_month"))
+
+
 def monthly_mart_incremental_refresh(
     spark: SparkSession,
     folder: str,
@@ -186,23 +203,18 @@ def monthly_mart_incremental_refresh(
 ) -> DataFrame:
     """Refresh only the months touched by sales loaded at or after ``cutoff``.
 
-    The mart as it stood before ``cutoff`` is written first (one folder per
-    month).  Then every month holding a newer row — late rows included — is
-    recomputed from all rows of that month and overwritten; other month
-    folders are not touched.  Returns the whole mart afterwards.
+    When ``target`` holds no mart yet, the mart as it stood before ``cutoff``
+    is written first (one folder per month).  Then the touched months are
+    rewritten by ``refresh_touched_months``.  Returns the whole mart
+    afterwards.
     """
     out = target or run_dir(spark, "customer-monthly-refresh")
     sales = sale_facts(spark, folder)
-    stamp = F.lit(cutoff).cast("timestamp")
-    before = marts.customer_monthly_purchases(sales.where(F.col("created_date") < stamp))
-    write_partitioned(before, out, "purchase_month")
-
-    month = F.date_format("sales_date", "yyyy-MM")
-    # At most one row per calendar month (plus null), so the set is broadcast.
-    touched = sales.where(F.col("created_date") >= stamp).select(month.alias("_m")).distinct()
-    affected = sales.join(F.broadcast(touched), month.eqNullSafe(F.col("_m")), "left_semi")
-    write_partitioned(marts.customer_monthly_purchases(affected), out, "purchase_month",
-                      only_touched=True)
+    if not path_exists(spark, f"{out}/_SUCCESS"):
+        stamp = F.lit(cutoff).cast("timestamp")
+        before = marts.customer_monthly_purchases(sales.where(F.col("created_date") < stamp))
+        write_partitioned(before, out, "purchase_month")
+    refresh_touched_months(sales, out, cutoff)
     return read_partitioned(spark, out, CUSTOMER_MONTH_SCHEMA)
 
 

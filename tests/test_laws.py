@@ -219,3 +219,16 @@ def test_empty_sales_give_zero_counts_and_no_monthly_output(spark, tmp_path):
     target = tmp_path / "monthly"
     assert jobs.monthly_marts_job(spark, str(folder), str(target)).count() == 0
     assert not target.exists()
+
+
+def test_refresh_rewrites_only_touched_months(spark, small_dir, tmp_path):
+    target = str(tmp_path / "mart")
+    cutoff = dt.datetime(2025, 4, 1, tzinfo=dt.timezone.utc)
+    full = jobs.monthly_mart_incremental_refresh(spark, small_dir, target, cutoff)
+    expected = marts.customer_monthly_purchases(spark, small_dir)
+    assert Counter(map(tuple, full.collect())) == Counter(map(tuple, expected.collect()))
+    sales = sale_facts(spark, small_dir)
+    touched = {r[0] for r in jobs.refresh_touched_months(sales, target, cutoff).collect()}
+    late = sales.where(F.col("created_date") >= F.lit(cutoff)).where(
+        F.col("sales_date") < F.lit(dt.date(2025, 1, 1))).count()
+    assert touched and (late == 0 or any(m < "2025-01" for m in touched if m))
