@@ -232,3 +232,18 @@ def test_refresh_rewrites_only_touched_months(spark, small_dir, tmp_path):
     late = sales.where(F.col("created_date") >= F.lit(cutoff)).where(
         F.col("sales_date") < F.lit(dt.date(2025, 1, 1))).count()
     assert touched and (late == 0 or any(m < "2025-01" for m in touched if m))
+
+
+def test_enriched_marts_aggregate_before_their_shuffle(spark, mid_dir):
+    import re
+
+    for query in (marts.customer_monthly_mart, marts.store_monthly_sales,
+                  marts.product_performance):
+        df = query(spark, mid_dir)
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan
+        lines = plan.splitlines()
+        exchanges = [i for i, x in enumerate(lines) if re.search(r"Exchange hashpartitioning", x)]
+        assert exchanges
+        below = "\n".join(lines[exchanges[0]:])
+        assert "HashAggregate" in below and "partial_" in below
