@@ -316,3 +316,25 @@ def quarantine_manifest(verdict: DataFrame, prefix: str = "errors/") -> DataFram
         error_key(F.col("file_name"), F.col("reason"), prefix).alias("error_key"),
         "line_count",
     )
+
+
+def repeated_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Data lines that repeat another line of the same sales CSV.
+
+    One row per sales CSV with data lines: data_lines, distinct_lines and
+    repeated_lines (copies beyond the first of each line).  Lines compare
+    as text with a trailing carriage return dropped.  Counting per (file,
+    line) is combined map-side, so a large file never gathers in one task.
+    """
+    csv = csv_objects(files)
+    data = dimension_join(
+        lines.where(F.col("line_number") > 1), csv.select("path"), "path", "left_semi", bound=files
+    )
+    per_line = data.groupBy("path", strip_carriage_return(F.col("text")).alias("_t")).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    return per_line.groupBy("path").agg(
+        F.sum("_n").cast("bigint").alias("data_lines"),
+        F.count(F.lit(1)).cast("bigint").alias("distinct_lines"),
+        F.sum(F.col("_n") - 1).cast("bigint").alias("repeated_lines"),
+    )

@@ -64,6 +64,12 @@ def file_verdict(spark: SparkSession, folder: str) -> DataFrame:
     return validate.csv_verdicts(files, lines).select("path", "is_valid", "errors")
 
 
+def landing_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sales CSV: data lines, distinct lines and lines repeated in the file."""
+    files, lines = landing(spark, folder)
+    return validate.repeated_lines(files, lines)
+
+
 def quarantine_manifest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Rejected sales CSVs with reason and error key; their raw lines are
     written under ``target`` (a new run folder by default), one folder per
@@ -292,3 +298,14 @@ SELECT d.path, d.line_number,
 FROM parsed d JOIN complete c ON c.path = d.path
 WHERE d.line_number > 1
 """
+
+LANDING_REPEATED_LINES_SQL = """
+WITH data AS (
+    SELECT l.path, regexp_replace(l.text, '\\r$', '') AS t
+    FROM landing_lines l JOIN landing_files f ON f.path = l.path
+    WHERE l.line_number > 1 AND ends_with(f.file_name, '.csv')),
+per_line AS (SELECT path, t, count(*) AS n FROM data GROUP BY path, t)
+SELECT path, CAST(sum(n) AS BIGINT) AS data_lines, count(*) AS distinct_lines,
+       CAST(sum(n - 1) AS BIGINT) AS repeated_lines
+FROM per_line GROUP BY path
+"""

@@ -18,6 +18,7 @@ CASES = [
     (q.landing_numeric_check, q.LANDING_NUMERIC_CHECK_SQL),
     (q.file_verdict, q.FILE_VERDICT_SQL),
     (q.quarantine_manifest, q.QUARANTINE_MANIFEST_SQL),
+    (q.landing_repeated_lines, q.LANDING_REPEATED_LINES_SQL),
     (q.csv_scan_multi, q.CSV_SCAN_MULTI_SQL),
     (q.csv_scan_typed, q.CSV_SCAN_TYPED_SQL),
     (q.conform_sales_types, q.CONFORM_SALES_TYPES_SQL),
