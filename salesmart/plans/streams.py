@@ -60,7 +60,9 @@ def monthly_marts_stream(spark: SparkSession, folder: str, work: str | None = No
         )
 
     _two_arrivals(sales, ["created_date"], f"{out}/source", leg)
-    return stream_marts.salesperson_month_result(spark.read.parquet(f"{out}/state"))
+    return stream_marts.salesperson_month_result(
+        stream_marts.latest_snapshot(spark, f"{out}/state")
+    )
 
 
 def store_customers_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
@@ -84,7 +86,8 @@ def store_customers_stream(spark: SparkSession, folder: str, work: str | None =
 
     _two_arrivals(sales, ["created_date"], f"{out}/source", leg)
     return stream_marts.store_customers_result(
-        spark.read.parquet(f"{out}/rows"), spark.read.parquet(f"{out}/customers")
+        stream_marts.latest_snapshot(spark, f"{out}/rows"),
+        stream_marts.latest_snapshot(spark, f"{out}/customers"),
     )
 
 

@@ -8,6 +8,11 @@ published snapshot with the complete result (``complete`` output mode into
 an overwrite), so a batch that is re-run after a failure writes the same
 snapshot again and nothing is counted twice.  The published tables are
 small — one row per key and month — even when the stream is not.
+
+Snapshots are versioned: batch ``n`` writes ``<target>/batch=<n>`` and
+readers take the newest complete one (``latest_snapshot``), so a batch that
+fails part-way never leaves readers without a whole result.  Old snapshots
+are kept; prune them by age as the team's retention rules say.
 """
 
 from __future__ import annotations
@@ -18,15 +23,32 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.functions.dates import month_key
 from salesmart.functions.money import half_up_ratio, money, sum_money
+from salesmart.session import list_subfolders, path_exists
+
+
+def _snapshot_path(target: str, batch_id: int) -> str:
+    return f"{target}/batch={batch_id:012d}"
 
 
 def _snapshot_writer(target: str):
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(_snapshot_path(target, batch_id))
 
     return write
 
 
+def latest_snapshot(spark: SparkSession, target: str) -> DataFrame:
+    """The newest complete snapshot published under ``target``."""
+    done = [
+        name
+        for name in list_subfolders(spark, target)
+        if name.startswith("batch=") and path_exists(spark, f"{target}/{name}/_SUCCESS")
+    ]
+    if not done:
+        raise FileNotFoundError(f"no complete snapshot under {target}")
+    return spark.read.parquet(f"{target}/{max(done)}")
+
+
 def publish_complete(aggregated: DataFrame, checkpoint: str, target: str) -> StreamingQuery:
     """Run a streaming aggregate over everything available, publishing the
     complete result to ``target`` after every micro-batch."""
