@@ -61,12 +61,14 @@ def generate_sales(
 ) -> DataFrame:
     """Exactly n sale rows, row_id 0..n-1, over the given dimensions."""
     rows = spark.range(n).withColumnRenamed("id", "row_id")
-    rows = _pick(rows, customers.select(F.col("id").alias("_k"), F.col("id").alias("customer_id")),
-                 "_k", "customer_id", seed)
-    rows = _pick(rows, stores.select(F.col("id").alias("_k"), F.col("id").alias("store_id")),
-                 "_k", "store_id", seed)
-    rows = _pick(rows, products.select(F.col("id").alias("_k"), F.col("name").alias("product_name")),
-                 "_k", "product_name", seed)
+    picks = (
+        (customers, "id", "customer_id"),
+        (stores, "id", "store_id"),
+        (products, "name", "product_name"),
+    )
+    for dim, source, value in picks:
+        keyed = dim.select(F.col("id").alias("_k"), F.col(source).alias(value))
+        rows = _pick(rows, keyed, "_k", value, seed)
     lo, hi = PRICE_CENTS
     price = ((_draw(seed, "price", hi - lo + 1) + lo) / 100).cast("decimal(18,2)")
     quantity = (_draw(seed, "quantity", QUANTITY[1] - QUANTITY[0] + 1) + QUANTITY[0]).cast("int")

@@ -205,7 +205,8 @@ def column_checks(headers: DataFrame, per_file: DataFrame, per_position: DataFra
     )
     joined = cols.join(per_file, "path", "left").join(per_position, ["path", "pos"], "left")
     rows = F.coalesce(F.col("data_rows"), F.lit(0))
-    nulls = F.coalesce(F.col("null_tokens"), F.lit(0)) + rows - F.coalesce(F.col("present"), F.lit(0))
+    present = F.coalesce(F.col("present"), F.lit(0))
+    nulls = F.coalesce(F.col("null_tokens"), F.lit(0)) + rows - present
     return joined.select(
         "path",
         "column_order",

@@ -151,7 +151,8 @@ def monthly_marts_job(
         raise
     except Exception as exc:
         raise JobFailed("monthly marts were not published") from exc
-    with_run = T.StructType([*CUSTOMER_MONTH_SCHEMA.fields, T.StructField("run_id", T.StringType())])
+    run_field = T.StructField("run_id", T.StringType())
+    with_run = T.StructType([*CUSTOMER_MONTH_SCHEMA.fields, run_field])
     published = spark.read.schema(with_run).parquet(f"{out}/customer_monthly_purchases")
     return published.where(F.col("run_id") == run).select(*CUSTOMER_MONTH_SCHEMA.fieldNames())
 
@@ -266,14 +267,12 @@ def _landing_to_marts(
     store = ledger.LedgerStore(spark, f"{out}/ledger")
     store.write(ledger.register(file_ledger(spark, folder), files, lines, run_time, verdict))
 
-    accepted = verdict.where("is_valid").select("path")
+    accepted = verdict.where("is_valid").select("path", "file_name", "header")
     if accepted.isEmpty():
         log.info("no landing file accepted; no mart written")
         return _empty(spark, CUSTOMER_MONTH_MART_SCHEMA)
 
-    rows = conform.typed_rows(
-        conform.sale_text_rows(files.join(accepted, "path", "left_semi"), lines)
-    )
+    rows = conform.typed_rows(conform.sale_text_rows(files, lines, headers=accepted))
     rows.write.mode("overwrite").parquet(f"{out}/accepted_rows")
     rows = spark.read.parquet(f"{out}/accepted_rows")
 
@@ -397,7 +396,8 @@ SELECT mart_name, row_count, min(row_count) OVER () > 0 AS passed FROM counts
 
 LANDING_TO_MARTS_JOB_SQL = f"""
 WITH {LANDING_CTES},
-accepted_cells AS (SELECT * FROM cells WHERE path IN (SELECT path FROM verdicts WHERE len(errors) = 0)),
+accepted_cells AS (
+    SELECT * FROM cells WHERE path IN (SELECT path FROM verdicts WHERE len(errors) = 0)),
 text_rows AS ({_SCAN_ROWS.replace("FROM cells", "FROM accepted_cells")}),
 typed AS (
     SELECT {", ".join(_typed_sql(c, c) + " AS " + c for c in SALE_COLUMNS)} FROM text_rows),

@@ -181,7 +181,8 @@ verdicts AS (
            CASE WHEN NOT h.has_lines THEN ['No columns to parse from file']
                 WHEN len(h.missing) > 0 THEN
                     ['Missing mandatory columns: ['
-                     || array_to_string(list_transform(h.missing, lambda x: '''' || x || ''''), ', ')
+                     || array_to_string(
+                            list_transform(h.missing, lambda x: '''' || x || ''''), ', ')
                      || ']']
                 ELSE list_filter(list_concat(m.null_messages, [
                          CASE WHEN m.price_bad > 0 THEN 'Invalid price values detected' END,
@@ -278,11 +279,13 @@ SELECT path, line_number, {", ".join(_typed_sql(c, c) + " AS " + c for c in SALE
 FROM text_rows
 """
 
-_FITS = " ".join(
-    f"WHEN '{c}' THEN "
-    + ("length(value) <= 255" if c == "product_name" else f"({_typed_sql(c, 'value', 8)}) IS NOT NULL")
-    for c in SALE_COLUMNS
-)
+def _fits_sql(col: str) -> str:
+    if col == "product_name":
+        return "length(value) <= 255"
+    return f"({_typed_sql(col, 'value', 8)}) IS NOT NULL"
+
+
+_FITS = " ".join(f"WHEN '{c}' THEN {_fits_sql(c)}" for c in SALE_COLUMNS)
 
 CONFORM_SALES_TYPES_SQL = f"""
 WITH {LANDING_CTES}

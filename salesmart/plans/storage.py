@@ -113,7 +113,8 @@ def shopper_email_encrypt(spark: SparkSession, folder: str, key: bytes | None =
     """Shoppers with their email encrypted under ``key`` (a new random key by default)."""
     keys = protect.key_frame(spark, key or os.urandom(protect.KEY_BYTES))
     shoppers = read_table(spark, folder, "shoppers")
-    return shoppers.select("id", "name", protect.encrypt(F.col("email"), keys).alias("email_encrypted"))
+    sealed = protect.encrypt(F.col("email"), keys).alias("email_encrypted")
+    return shoppers.select("id", "name", sealed)
 
 
 def shopper_email_decrypt(

@@ -60,7 +60,8 @@ def spread(df: DataFrame) -> DataFrame:
 
 def landing(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The landing zone: its object inventory and the text lines of each object."""
-    return read_table(spark, folder, LANDING_FILES), spread(read_table(spark, folder, LANDING_LINES))
+    files = read_table(spark, folder, LANDING_FILES)
+    return files, spread(read_table(spark, folder, LANDING_LINES))
 
 
 def file_ledger(spark: SparkSession, folder: str) -> DataFrame:

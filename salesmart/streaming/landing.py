@@ -30,19 +30,18 @@ def ingest_batch(batch: DataFrame, batch_id: int, target: str) -> None:
     lines = batch.select("path", "line_number", "text")
     files = batch.select("path", "file_name").distinct()
     verdict = validate.csv_verdicts(files, lines)
-    verdict.select("path", "is_valid", "reason", "errors", "line_count").write.mode("overwrite").parquet(
-        f"{target}/verdicts/batch={batch_id}"
-    )
+    kept = ("path", "file_name", "header", "is_valid", "reason", "errors", "line_count")
+    verdict.select(*kept).write.mode("overwrite").parquet(f"{target}/verdicts/batch={batch_id}")
     verdict = batch.sparkSession.read.parquet(f"{target}/verdicts/batch={batch_id}")
-    accepted = files.join(verdict.where("is_valid").select("path"), "path", "left_semi")
-    rows = conform.sale_text_rows(accepted, lines, empty_as_null=False)
+    accepted = verdict.where("is_valid").select("path", "file_name", "header")
+    rows = conform.sale_text_rows(files, lines, empty_as_null=False, headers=accepted)
     rows = rows.select(
         "path",
         "line_number",
         *[F.when(~is_null_token(F.col(c)), F.col(c)).alias(c) for c in SALE_COLUMNS],
     )
     rows.write.mode("overwrite").parquet(f"{target}/rows/batch={batch_id}")
-    rejected = verdict.where(~F.col("is_valid")).join(files, "path")
+    rejected = verdict.where(~F.col("is_valid"))
     manifest = validate.quarantine_manifest(rejected)
     write_quarantine(lines, manifest, f"{target}/quarantine/batch={batch_id}")
 

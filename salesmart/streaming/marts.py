@@ -65,7 +65,8 @@ def publish_complete(aggregated: DataFrame, checkpoint: str, target: str) -> Str
 
 def salesperson_month_state(sales: DataFrame) -> DataFrame:
     """Streaming partial measures per salesperson and month."""
-    return sales.groupBy("sales_person_id", month_key(F.col("sales_date")).alias("sales_month")).agg(
+    month = month_key(F.col("sales_date")).alias("sales_month")
+    return sales.groupBy("sales_person_id", month).agg(
         sum_money(F.col("total_cost")).alias("_sum"),
         F.count(F.lit(1)).alias("_rows"),
         F.count("total_cost").alias("_costed"),
@@ -119,7 +120,9 @@ def store_customers_result(rows: DataFrame, customers: DataFrame) -> DataFrame:
         rows["store_id"],
         rows["sales_month"],
         rows["transaction_count"].cast("bigint").alias("transaction_count"),
-        F.coalesce(customers["unique_customers"], F.lit(0)).cast("bigint").alias("unique_customers"),
+        F.coalesce(customers["unique_customers"], F.lit(0))
+        .cast("bigint")
+        .alias("unique_customers"),
     )
 
 
