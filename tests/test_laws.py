@@ -197,7 +197,7 @@ def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
     from salesmart.sinks.files import read_csv, write_csv
 
     # Made-up product names chosen to stress CSV quoting.
-    names = ["", None, " padded ", 'say "cheese"', "a,b", "Crème brûlée", '"', "\\"]
+    names = ["", None, " padded ", 'say "cheese"', "a,b", "Crème brûlée", '"', "\\", "two\nlines"]
     when = dt.datetime(2024, 5, 6, 7, 8, 9, 123456)
     rows = [(i, 1, 101, n, dt.date(2024, 5, 6), 10101, Decimal("1.50"), 2, Decimal("3.00"),
              when, "f.csv") for i, n in enumerate(names)]
