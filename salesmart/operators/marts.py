@@ -66,15 +66,19 @@ def _label_months(df: DataFrame, name: str) -> DataFrame:
     return df.withColumn(name, month_key(F.col(name)))
 
 
-def _spend_mart(df: DataFrame, keys: list[str], names: tuple[str, str, str], weight=None):
+def _spend_columns(keys: list[str], names: tuple[str, str, str]) -> list:
     total, count, average = names
-    agg = df.groupBy(*keys).agg(*_spend(weight))
-    return agg.select(
+    return [
         *keys,
         money(F.col("_sum")).alias(total),
         F.col("_rows").alias(count),
         half_up_ratio(F.col("_sum"), F.col("_costed")).alias(average),
-    )
+    ]
+
+
+def _spend_mart(df: DataFrame, keys: list[str], names: tuple[str, str, str], weight=None):
+    agg = df.groupBy(*keys).agg(*_spend(weight))
+    return agg.select(*_spend_columns(keys, names))
 
 
 # --- marts over all stored sales -------------------------------------------
@@ -334,6 +338,71 @@ def store_customer_retention(sales: DataFrame) -> DataFrame:
     return _label_months(out, "sales_month")
 
 
+# --- two marts from one pass ----------------------------------------------
+#
+# A job that publishes a customer mart and a salesperson mart from the same
+# sales can aggregate both in one pass with grouping sets: each sale is
+# expanded once per set in memory and combined map-side, instead of the sales
+# being scanned twice.  ``grouping_id`` tells the sets apart (null keys stay
+# their own groups); callers materialise the small result once and split it.
+
+_CUSTOMER_SET = 2
+_PERSON_SET = 4
+
+
+def spend_by_customer_and_person(sales: DataFrame, monthly: bool) -> DataFrame:
+    """Spend measures per customer and per salesperson (per month when
+    ``monthly``) in one aggregation; split with the ``*_from_sets`` helpers."""
+    df = _with_month(sales, "_month") if monthly else sales.withColumn("_month", F.lit(None))
+    return df.groupingSets(
+        [["customer_id", "_month"], ["sales_person_id", "_month"]],
+        "customer_id",
+        "sales_person_id",
+        "_month",
+    ).agg(*_spend(), F.grouping_id().alias("_set"))
+
+
+def customer_monthly_from_sets(sets: DataFrame) -> DataFrame:
+    rows = sets.where(F.col("_set") == _CUSTOMER_SET).withColumnRenamed("_month", "purchase_month")
+    out = rows.select(
+        *_spend_columns(
+            ["customer_id", "purchase_month"],
+            ("total_purchases", "purchase_count", "avg_purchase_amount"),
+        )
+    )
+    return _label_months(out, "purchase_month")
+
+
+def salesperson_monthly_from_sets(sets: DataFrame) -> DataFrame:
+    rows = sets.where(F.col("_set") == _PERSON_SET).withColumnRenamed("_month", "sales_month")
+    out = rows.select(
+        *_spend_columns(
+            ["sales_person_id", "sales_month"],
+            ("total_sales", "transaction_count", "avg_transaction_value"),
+        )
+    )
+    return _label_months(out, "sales_month")
+
+
+def customer_lifetime_from_sets(sets: DataFrame) -> DataFrame:
+    rows = sets.where(F.col("_set") == _CUSTOMER_SET)
+    out = rows.select(
+        *_spend_columns(["customer_id"], ("total_purchases", "purchase_count", "avg_purchase"))
+    )
+    return out.select("customer_id", "total_purchases", "avg_purchase", "purchase_count")
+
+
+def commission_from_sets(
+    sets: DataFrame, rate: Decimal | str = DEFAULT_COMMISSION_RATE
+) -> DataFrame:
+    rows = sets.where(F.col("_set") == _PERSON_SET)
+    return rows.select(
+        "sales_person_id",
+        money(F.col("_sum")).alias("total_sales"),
+        commission(F.col("_sum"), rate).alias("commission"),
+    )
+
+
 # --- run log and reconciliation --------------------------------------------
 
 

@@ -24,7 +24,7 @@ from salesmart.plans.marts import CUSTOMER_MONTHLY_PURCHASES_SQL, CUSTOMER_PURCH
 from salesmart.plans.sql import MONTH_SQL, half_up_sql
 from salesmart.plans.storage import CUSTOMER_MONTH_SCHEMA
 from salesmart.schemas import MART_MONEY, SALE_COLUMNS, SALE_TYPES
-from salesmart.session import path_exists, run_dir
+from salesmart.session import checkpointed, path_exists, run_dir
 from salesmart.sinks import database as db
 from salesmart.sinks.files import (
     read_csv,
@@ -86,8 +86,9 @@ def lifetime_marts_job(
     out = target or run_dir(spark, "lifetime-marts")
     try:
         sales = sale_facts(spark, folder)
-        customers = marts.customer_purchases(sales)
-        commission = marts.sales_commission(sales)
+        sets = checkpointed(marts.spend_by_customer_and_person(sales, monthly=False))
+        customers = marts.customer_lifetime_from_sets(sets)
+        commission = marts.commission_from_sets(sets)
         customers.write.mode("overwrite").parquet(f"{out}/customer_lifetime")
         commission.write.mode("overwrite").parquet(f"{out}/salesperson_commission")
         if database is not None:
@@ -124,10 +125,11 @@ def monthly_marts_job(
         seen = Observation("input")
         customer_rows, person_rows = Observation("customer_monthly"), Observation("salesperson")
         observed = sales.observe(seen, F.count(F.lit(1)).alias("rows"))
-        customer = marts.customer_monthly_purchases(observed).observe(
+        sets = checkpointed(marts.spend_by_customer_and_person(observed, monthly=True))
+        customer = marts.customer_monthly_from_sets(sets).observe(
             customer_rows, F.count(F.lit(1)).alias("rows")
         )
-        person = marts.salesperson_monthly_sales(sales).observe(
+        person = marts.salesperson_monthly_from_sets(sets).observe(
             person_rows, F.count(F.lit(1)).alias("rows")
         )
         for mart, table in ((customer, "customer_monthly_purchases"),
@@ -163,12 +165,14 @@ def mart_verification_job(spark: SparkSession, folder: str, target: str | None =
     The first five rows of each mart, in key order, are logged.
     """
     out = target or run_dir(spark, "verified-marts")
-    sales = sale_facts(spark, folder)
+    sets = checkpointed(
+        marts.spend_by_customer_and_person(sale_facts(spark, folder), monthly=True)
+    )
     published = {
         "customer_monthly_purchases": (
-            marts.customer_monthly_purchases(sales), ["customer_id", "purchase_month"]),
+            marts.customer_monthly_from_sets(sets), ["customer_id", "purchase_month"]),
         "sales_team_incentives": (
-            marts.salesperson_monthly_sales(sales), ["sales_person_id", "sales_month"]),
+            marts.salesperson_monthly_from_sets(sets), ["sales_person_id", "sales_month"]),
     }
     tables = {}
     for name, (mart, keys) in published.items():
