@@ -111,8 +111,9 @@ def monthly_marts_job(
     Each run's rows go to their own ``run_id`` partition of the mart tables,
     so the tables accumulate every run while a rerun of the same run id
     (after a failure part-way) replaces its own rows instead of doubling
-    them.  Writes nothing when the input has no rows.  Input and mart row
-    counts are observed during the writes (no extra pass) and appended to a
+    them.  Both marts come from one grouping-sets pass over the sales.
+    Writes nothing when the input has no rows.  Input and mart row counts are
+    observed while the data is processed (no extra pass) and appended to a
     run log.  Returns this run's customer-month rows as published.
     """
     out = target or run_dir(spark, "monthly-marts")
@@ -132,11 +133,11 @@ def monthly_marts_job(
         person = marts.salesperson_monthly_from_sets(sets).observe(
             person_rows, F.count(F.lit(1)).alias("rows")
         )
-        for mart, table in ((customer, "customer_monthly_purchases"),
-                            (person, "sales_team_incentives")):
-            mart.withColumn("run_id", F.lit(run)).write.mode("overwrite").option(
-                "partitionOverwriteMode", "dynamic"
-            ).partitionBy("run_id").parquet(f"{out}/{table}")
+        tables = {"customer_monthly_purchases": customer, "sales_team_incentives": person}
+        for table, mart in tables.items():
+            writer = mart.withColumn("run_id", F.lit(run)).write.mode("overwrite")
+            writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy("run_id")
+            writer.parquet(f"{out}/{table}")
         counts = [
             ("input", seen.get["rows"]),
             ("customer_monthly", customer_rows.get["rows"]),
