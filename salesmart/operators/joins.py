@@ -60,13 +60,17 @@ def dimension_join(
     how: str = "inner",
     max_rows: int = BROADCAST_ROW_LIMIT,
     bound: DataFrame | None = None,
+    small: bool | None = None,
 ) -> DataFrame:
     """Join ``fact`` to ``dim`` on ``key`` (inner, left_semi or left_anti).
 
     ``bound`` is a frame with at least as many rows as ``dim`` whose count
-    proves ``dim`` small enough to broadcast.
+    proves ``dim`` small enough to broadcast; ``small`` passes a proof
+    already made (see ``session.prove_small``).
     """
-    if fits_broadcast(dim, max_rows, bound):
+    if small is None:
+        small = fits_broadcast(dim, max_rows, bound)
+    if small:
         return fact.join(F.broadcast(dim), key, how)
     hot = hot_keys(fact, key)
     if not hot:

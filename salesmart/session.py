@@ -99,12 +99,33 @@ def sized_broadcast(
     return F.broadcast(df) if fits_broadcast(df, max_rows, bound) else df
 
 
+def broadcast_limit(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> int:
+    """Most rows ``df`` may have to be broadcast, given its row width."""
+    return min(max_rows, BROADCAST_BYTE_LIMIT // row_width(df.schema))
+
+
 def fits_broadcast(
     df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, bound: DataFrame | None = None
 ) -> bool:
     """Whether ``df`` is proven small enough to broadcast (see ``sized_broadcast``)."""
-    limit = min(max_rows, BROADCAST_BYTE_LIMIT // row_width(df.schema))
-    return is_small(bound if bound is not None else df, limit)
+    return is_small(bound if bound is not None else df, broadcast_limit(df, max_rows))
+
+
+def prove_small(checks: list[tuple[DataFrame, int]]) -> list[bool]:
+    """For each (frame, limit), whether the frame has at most ``limit`` rows.
+
+    All frames are counted in one Spark job (a union of bounded counts), so
+    a query joining several dimensions proves their sizes at once.
+    """
+    parts = [
+        frame.limit(limit + 1).select(F.lit(i).alias("_check"))
+        for i, (frame, limit) in enumerate(checks)
+    ]
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    counts = {r["_check"]: r["count"] for r in union.groupBy("_check").count().collect()}
+    return [counts.get(i, 0) <= limit for i, (_, limit) in enumerate(checks)]
 
 
 def hadoop_fs(spark: SparkSession, path: str):
