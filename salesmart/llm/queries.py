@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm import (
-    chunk_codec, decontamination, embedding_dedup, language_id, quality, secret_scan, simhash_dedup, token_files,
-    toxicity,
+    chunk_codec, decontamination, embedding_dedup, language_id, quality, secret_scan, simhash_dedup, suffix_dedup,
+    token_files, toxicity,
 )
 from salesmart.llm.encoding import vocabulary_path
 from salesmart.llm.storage import read_table
@@ -83,6 +83,16 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages that earlier documents hold."""
+    found = suffix_dedup.without_repeats(read_table(spark, folder, "documents"))
+    size = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select(
+        "doc_id", "n_bytes", size.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Probability of good quality of every document; one fold of five is never learnt from."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
