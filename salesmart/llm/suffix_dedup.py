@@ -176,17 +176,29 @@ def surroundings(docs: DataFrame, shared: DataFrame) -> DataFrame:
     )
 
 
-def first_holders(around: np.ndarray, usable: np.ndarray, ids: np.ndarray) -> np.ndarray:
+def common_reach(group: np.ndarray, side: np.ndarray) -> np.ndarray:
+    """How many leading bytes each row of ``side`` shares with another row of its group, at most."""
+    words = np.pad(side, ((0, 0), (0, -side.shape[1] % 8))).view(">u8")
+    order = np.lexsort((*words.T[::-1], group))
+    same = (side[order[1:]] == side[order[:-1]]) & (group[order[1:]] == group[order[:-1]])[:, None]
+    shared = np.where(same.all(axis=1), side.shape[1], same.argmin(axis=1))
+    reach = np.zeros(len(side), np.int64)
+    reach[order[1:]] = shared
+    reach[order[:-1]] = np.maximum(reach[order[:-1]], shared)
+    return reach
+
+
+def first_holders(around: np.ndarray, inside: np.ndarray, usable: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """For each usable start in each row of ``around``: the smallest id of a row that holds
-    the same LENGTH bytes, found by sorting all suffixes."""
-    rows, width = around.shape
-    ranked = suffix_array(around.ravel())
-    row, start = np.divmod(ranked, width)
-    inside = start < REACH
-    row, start = row[inside], start[inside]
-    inside = usable[row, start]
-    row, start = row[inside], start[inside]
-    first = np.full((rows, REACH), np.iinfo(np.int64).max)
+    the same LENGTH bytes, found by sorting the suffixes of what is ``inside``."""
+    row, start = np.nonzero(inside)
+    ranked = suffix_array(around[row, start])
+    row, start = row[ranked], start[ranked]
+    wanted = start < REACH
+    row, start = row[wanted], start[wanted]
+    wanted = usable[row, start]
+    row, start = row[wanted], start[wanted]
+    first = np.full((len(around), REACH), np.iinfo(np.int64).max)
     if len(row):
         strings = np.lib.stride_tricks.sliding_window_view(around, LENGTH, axis=1)
         fresh = np.ones(len(row), bool)
@@ -197,7 +209,7 @@ def first_holders(around: np.ndarray, usable: np.ndarray, ids: np.ndarray) -> np
     return first
 
 
-def first_holders_by_hash(around: np.ndarray, usable: np.ndarray, ids: np.ndarray) -> np.ndarray:
+def first_holders_by_hash(around: np.ndarray, _: np.ndarray, usable: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Like ``first_holders`` for an anchor with more surroundings than one suffix sort takes.
 
     Equal strings hold the anchor at the same place, so each start is grouped by
@@ -205,7 +217,7 @@ def first_holders_by_hash(around: np.ndarray, usable: np.ndarray, ids: np.ndarra
     """
     rows, width = around.shape
     first = np.full((rows, REACH), np.iinfo(np.int64).max)
-    sums = prefix_hashes(np.where(around < 256, around, 0).astype(np.uint8).ravel())
+    sums = prefix_hashes(around.ravel())
     for start in range(REACH):
         own = np.flatnonzero(usable[:, start])
         begin = own * width + start
@@ -224,23 +236,23 @@ def repeated_stretches(near: DataFrame) -> DataFrame:
         if not table.num_rows:
             return
         ids, place, anchor, before = (table.column(i).to_numpy() for i in range(4))
-        # Row layout: the anchor starts at REACH - 1; 256 stands for bytes outside the text.
-        around = np.full((len(ids), AROUND), 256, np.int16)
         column = table.column(4).combine_chunks()
         offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1]
         data = np.frombuffer(column.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
-        size = np.diff(offsets)
-        left = REACH - 1 - before
-        row = np.repeat(np.arange(len(ids)), size)
-        around[row, np.arange(len(data)) - np.repeat(offsets[:-1] - offsets[0] - left, size)] = data
+        offsets = offsets - offsets[0]
         # Versions: equal surroundings of one anchor; the smallest id stands for them.
-        sums = prefix_hashes(data)
-        name = span_hashes(sums, offsets[:-1] - offsets[0], offsets[1:] - offsets[0])
+        name = np.concatenate(
+            [
+                span_hashes(prefix_hashes(data[part[0] : part[-1]]), part[:-1] - part[0], part[1:] - part[0])
+                for at in range(0, len(ids), 1 << 14)
+                for part in [offsets[at : at + (1 << 14) + 1]]
+            ]
+        )
         name ^= anchor.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + before.astype(np.uint64)
         _, shown, version = np.unique(name, return_index=True, return_inverse=True)
         least = np.full(len(shown), np.iinfo(np.int64).max)
         np.minimum.at(least, version, ids)
-        start, left, size = np.arange(REACH), left[shown, None], size[shown, None]
+        start, left, size = np.arange(REACH), REACH - 1 - before[shown, None], np.diff(offsets)[shown, None]
         usable = (start >= left) & (start + LENGTH <= left + size)
         first = np.where(usable, least[:, None], np.iinfo(np.int64).max)
         _, group, many = np.unique(anchor[shown], return_inverse=True, return_counts=True)
@@ -252,9 +264,25 @@ def repeated_stretches(near: DataFrame) -> DataFrame:
         while at < len(edge) - 1:
             to = max(at + 1, int(np.searchsorted(edge, edge[at] + SORTED_ROWS, "right")) - 1)
             own = mixed[edge[at] : edge[to]]
-            search = first_holders if len(own) <= SORTED_ROWS else first_holders_by_hash
-            first[own] = search(around[shown[own]], usable[own], least[own])
             at = to
+            # Row layout: the anchor starts at REACH - 1; bytes outside the text stay zero.
+            around = np.zeros((len(own), AROUND), np.uint8)
+            row = np.repeat(np.arange(len(own)), size[own, 0])
+            nth = np.arange(len(row)) - np.repeat(np.cumsum(size[own, 0]) - size[own, 0], size[own, 0])
+            around[row, nth + left[own, 0][row]] = data[offsets[shown[own]][row] + nth]
+            # Only what reaches as far as in some other row can hold a shared string.
+            back = np.minimum(common_reach(group[own], np.ascontiguousarray(around[:, REACH - 2 :: -1])), before[shown[own]])
+            ahead = common_reach(group[own], np.ascontiguousarray(around[:, REACH - 1 + ANCHOR :]))
+            ahead = np.minimum(ahead, (left + size)[own, 0] - (REACH - 1 + ANCHOR))
+            near = np.flatnonzero(back + ahead >= LENGTH - ANCHOR)
+            if not len(near):
+                continue
+            own, around, low, high = own[near], around[near], REACH - 1 - back[near], REACH - 1 + ANCHOR + ahead[near]
+            spot = np.arange(AROUND)
+            inside = (spot >= low[:, None]) & (spot < high[:, None])
+            held = usable[own] & (start >= low[:, None]) & (start + LENGTH <= high[:, None])
+            search = first_holders if len(own) <= SORTED_ROWS else first_holders_by_hash
+            first[own] = np.minimum(first[own], search(around, inside, held, least[own]))
         repeated = first[version] < ids[:, None]
         row, begin = np.nonzero(repeated)
         if not len(row):
