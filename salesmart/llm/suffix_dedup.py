@@ -4,13 +4,14 @@ A byte goes if it lies in a string of 50 bytes that also starts in a document
 with a smaller doc_id.  Suffix arrays find such strings, but only where there
 can be any:
 
-1.  Every 50 bytes hold an anchor: the 24 bytes with the smallest hash among
+1.  Every 50 bytes hold an anchor: the 16 bytes with the smallest hash among
     those within them.  Equal strings have equal anchors, so only anchors that
     different texts share need a closer look.  They are dealt out as packed
-    hashes, a few bytes for some fourteen of text.
+    hashes, a few bytes for some eighteen of text.
 2.  The surroundings of shared anchors meet in one task per anchor.  Where all
-    are alike, the whole stretch repeats.  Where they differ, their suffixes are
-    sorted, and equal strings stand side by side.
+    are alike, the whole stretch repeats, and two that differ are compared byte
+    by byte.  Where more differ, their suffixes are sorted, and equal strings
+    stand side by side.
 
 Exact copies of a text count once, as the smallest doc_id that holds it.
 """
@@ -21,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,12 +31,12 @@ from salesmart.llm.suffix_sort import suffix_array
 from salesmart.llm.text import blocks, prefix_hashes, span_hashes
 
 LENGTH = 50
-ANCHOR = 24
+ANCHOR = 16
 # Anchors that begin in a string of LENGTH bytes and end in it.
 REACH = LENGTH - ANCHOR + 1
 AROUND = 2 * LENGTH - ANCHOR
 # Bytes of text whose anchors one task compares.
-CELL_BYTES = 16 << 20
+CELL_BYTES = 32 << 20
 # Surroundings that one suffix sort takes.
 SORTED_ROWS = 4096
 
@@ -51,10 +53,14 @@ def sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
     return values
 
 
-def anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the anchors of the texts ``data[bounds[i]:bounds[i + 1]]``."""
+def anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions and hashes of the anchors of the texts ``data[bounds[i]:bounds[i + 1]]``.
+
+    The third array has the least hash of the REACH strings that hold each
+    position as a start, from the earliest string on.
+    """
     if len(data) < LENGTH:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros((0, REACH), np.uint64)
     start = np.arange(len(data) - ANCHOR + 1)
     hashes = span_hashes(prefix_hashes(data), start, start + ANCHOR)
     least = sliding(hashes, REACH, np.minimum)
@@ -66,8 +72,9 @@ def anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
             inside[end - LENGTH + 1] -= 1
     least[np.cumsum(inside)[: len(least)] == 0] = 0
     edge = np.zeros(REACH - 1, np.uint64)
-    chosen = np.flatnonzero((sliding(np.r_[edge, least, edge], REACH, np.maximum) == hashes) & (hashes > 0))
-    return chosen, hashes[chosen]
+    padded = np.r_[edge, least, edge]
+    chosen = np.flatnonzero((sliding(padded, REACH, np.maximum) == hashes) & (hashes > 0))
+    return chosen, hashes[chosen], np.lib.stride_tricks.sliding_window_view(padded, REACH)
 
 
 def packed_anchors(docs: DataFrame, cells: int) -> DataFrame:
@@ -87,7 +94,7 @@ def packed_anchors(docs: DataFrame, cells: int) -> DataFrame:
                 cut = np.unique(np.clip(np.r_[0, cut, len(block.bounds) - 1], 0, len(block.bounds) - 1))
                 for a, b in zip(cut, cut[1:], strict=False):
                     low, high = block.bounds[a], block.bounds[b]
-                    found, value = anchors(block.data[low:high], block.bounds[a : b + 1] - low)
+                    found, value, _ = anchors(block.data[low:high], block.bounds[a : b + 1] - low)
                     at.append(found + low)
                     hashes.append(value)
                 at, hashes = np.concatenate([*at, np.zeros(0, np.int64)]), np.concatenate([*hashes, np.zeros(0, np.uint64)])
@@ -150,27 +157,52 @@ def shared_anchors(packed: DataFrame, cells: int) -> DataFrame:
     return packed.repartition(cells, "cell").mapInArrow(shared, "doc_id long, place int, anchor long")
 
 
-def surroundings(docs: DataFrame, shared: DataFrame) -> DataFrame:
-    """(doc_id, place, anchor, before, around): the bytes near each shared anchor."""
+def packed_texts(docs: DataFrame) -> DataFrame:
+    """(doc_id, text) with compressed texts, for joins that have to move them."""
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        squeeze = zstandard.ZstdCompressor().compress
+        for batch in batches:
+            texts = [squeeze(t.as_buffer()) for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary())], ["doc_id", "text"])
+
+    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(
+        packed, "doc_id long, text binary"
+    )
+
+
+def surroundings(texts: DataFrame, shared: DataFrame) -> DataFrame:
+    """(doc_id, place, anchor, before, around): the strings that have each shared anchor.
+
+    ``around`` covers them all, and the anchor starts ``before`` bytes into it.
+    """
     places = shared.groupBy("doc_id").agg(F.collect_list(F.struct("place", "anchor")).alias("shared"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        expand = zstandard.ZstdDecompressor().decompress
         for batch in batches:
-            for i in range(batch.num_rows):
-                text, found = batch.column(1)[i].as_buffer().to_pybytes(), batch.column(2)[i].values
+            column = pa.array([expand(t.as_buffer()) for t in batch.column(1)], pa.large_binary())
+            for block in blocks(column, 1 << 19, lower=False):
+                lists = batch.column(2).slice(block.first, len(block.bounds) - 1)
+                found, sizes = lists.flatten(), lists.value_lengths().to_numpy()
                 place, anchor = found.field(0), found.field(1)
-                at = place.to_numpy()
-                begin = np.maximum(at - (REACH - 1), 0)
-                around = [text[b : p + LENGTH] for b, p in zip(begin.tolist(), at.tolist(), strict=True)]
+                at = place.to_numpy() + np.repeat(block.bounds[:-1], sizes)
+                _, _, least = anchors(block.data, block.bounds)
+                # The strings whose least hash is the anchor's own follow one another.
+                own = least[at] == least[at].max(axis=1, keepdims=True)
+                begin = at - (REACH - 1) + own.argmax(axis=1)
+                end = at - own[:, ::-1].argmax(axis=1) + LENGTH
+                data = block.data.tobytes()
+                around = [data[a:b] for a, b in zip(begin.tolist(), end.tolist(), strict=True)]
+                ids = batch.column(0).slice(block.first, len(sizes)).to_numpy()
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(np.full(len(at), batch.column(0)[i].as_py())), place, anchor,
+                        pa.array(np.repeat(ids, sizes)), place, anchor,
                         pa.array((at - begin).astype(np.int32)), pa.array(around, pa.binary()),
                     ],
                     ["doc_id", "place", "anchor", "before", "around"],
                 )
 
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     return texts.join(places.hint("shuffle_hash"), "doc_id").mapInArrow(
         cut, "doc_id long, place int, anchor long, before int, around binary"
     )
@@ -281,8 +313,16 @@ def repeated_stretches(near: DataFrame) -> DataFrame:
             spot = np.arange(AROUND)
             inside = (spot >= low[:, None]) & (spot < high[:, None])
             held = usable[own] & (start >= low[:, None]) & (start + LENGTH <= high[:, None])
-            search = first_holders if len(own) <= SORTED_ROWS else first_holders_by_hash
-            first[own] = np.minimum(first[own], search(around, inside, held, least[own]))
+            # Two surroundings that differ share just the stretch around their anchor.
+            _, among, left_over = np.unique(group[own], return_inverse=True, return_counts=True)
+            two = (many[group[own]] == 2) & (left_over[among] == 2)
+            pair = own[two].reshape(-1, 2)
+            both = held[two].reshape(-1, 2, REACH).all(axis=1)
+            first[pair] = np.where(both[:, None], least[pair].min(axis=1)[:, None, None], first[pair])
+            own, more = own[~two], ~two
+            if len(own):
+                search = first_holders if len(own) <= SORTED_ROWS else first_holders_by_hash
+                first[own] = np.minimum(first[own], search(around[more], inside[more], held[more], least[own]))
         repeated = first[version] < ids[:, None]
         row, begin = np.nonzero(repeated)
         if not len(row):
@@ -321,8 +361,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     named, _ = scratch.store(named)
     total = named.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
     cells = 1 + total // CELL_BYTES
-    shared, _ = scratch.store(shared_anchors(packed_anchors(known, cells), cells))
-    stretches = repeated_stretches(surroundings(known, shared))
+    shared = shared_anchors(packed_anchors(known, cells), cells)
+    stretches = repeated_stretches(surroundings(packed_texts(known), shared))
     # Later copies of a whole text go entirely.
     firsts, _ = scratch.store(
         named.where(F.col("size") >= LENGTH).groupBy("name").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
@@ -337,10 +377,11 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     )
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        expand = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             sizes, runs, kept = [], [], []
             for text, found in zip(batch.column(1), batch.column(2), strict=True):
-                data, merged = text.as_buffer().to_pybytes(), []
+                data, merged = expand(text.as_buffer()), []
                 if found.is_valid:
                     begin, end = (found.values.field(k).to_numpy() for k in (0, 1))
                     reach = np.maximum.accumulate(end)
@@ -356,7 +397,6 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                 ["doc_id", "n_bytes", "spans", "kept"],
             )
 
-    texts = rows.select("doc_id", F.col("text").cast("binary").alias("text"))
-    return texts.join(spans.hint("shuffle_hash"), "doc_id", "left").mapInArrow(
+    return packed_texts(rows).join(spans.hint("shuffle_hash"), "doc_id", "left").mapInArrow(
         removed, f"doc_id long, n_bytes long, spans {SPANS}, kept binary"
     )
