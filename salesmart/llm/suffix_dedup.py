@@ -123,22 +123,33 @@ def packed_anchors(docs: DataFrame, cells: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(packed, schema)
 
 
+def by_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
+    """The rows of each cell, from batches sorted by ``cell``."""
+    rows: list[dict] = []
+    for batch in batches:
+        for row in batch.to_pylist():
+            if rows and rows[0]["cell"] != row["cell"]:
+                yield rows
+                rows = []
+            rows.append(row)
+    if rows:
+        yield rows
+
+
 def shared_anchors(packed: DataFrame, cells: int) -> DataFrame:
     """(doc_id, place, anchor) for anchors that different texts hold, once per text."""
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: list[tuple] = []
-        for batch in batches:
-            cell = batch.column(0).to_numpy()
-            for i in range(batch.num_rows):
-                kinds = ("<i8", "<u8", "<u4", "<u4", "<u4")
-                ids, texts, counts, places, hashes = (
-                    np.frombuffer(batch.column(k)[i].as_buffer(), kind) for k, kind in enumerate(kinds, 1)
-                )
-                anchor = (np.int64(cell[i]) << 32) | hashes.astype(np.int64)
-                parts.append((np.repeat(ids, counts), np.repeat(texts, counts), places, anchor))
-        if not parts:
-            return
+        for rows in by_cell(batches):
+            yield from in_cell(rows)
+
+    def in_cell(rows: list[dict]) -> Iterator[pa.RecordBatch]:
+        parts = []
+        for row in rows:
+            kinds = {"ids": "<i8", "texts": "<u8", "counts": "<u4", "places": "<u4", "hashes": "<u4"}
+            ids, texts, counts, places, hashes = (np.frombuffer(row[k], kind) for k, kind in kinds.items())
+            anchor = (np.int64(row["cell"]) << 32) | hashes.astype(np.int64)
+            parts.append((np.repeat(ids, counts), np.repeat(texts, counts), places, anchor))
         ids, texts, places, anchor = (np.concatenate(x) for x in zip(*parts, strict=True))
         order = np.lexsort((ids, texts, anchor))
         ids, texts, places, anchor = ids[order], texts[order], places[order], anchor[order]
@@ -154,7 +165,8 @@ def shared_anchors(packed: DataFrame, cells: int) -> DataFrame:
                 ["doc_id", "place", "anchor"],
             )
 
-    return packed.repartition(cells, "cell").mapInArrow(shared, "doc_id long, place int, anchor long")
+    dealt = packed.repartition(cells, "cell").sortWithinPartitions("cell")
+    return dealt.mapInArrow(shared, "doc_id long, place int, anchor long")
 
 
 def packed_texts(docs: DataFrame) -> DataFrame:
@@ -171,15 +183,16 @@ def packed_texts(docs: DataFrame) -> DataFrame:
     )
 
 
-def surroundings(texts: DataFrame, shared: DataFrame) -> DataFrame:
-    """(doc_id, place, anchor, before, around): the strings that have each shared anchor.
+def surroundings(texts: DataFrame, shared: DataFrame, cells: int) -> DataFrame:
+    """(cell, count, packed): the strings that have each shared anchor, by cell of the anchor.
 
-    ``around`` covers them all, and the anchor starts ``before`` bytes into it.
+    For each anchor there are its document, place and name, the bytes that cover
+    all its strings, and how far into them the anchor starts.
     """
     places = shared.groupBy("doc_id").agg(F.collect_list(F.struct("place", "anchor")).alias("shared"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        expand = zstandard.ZstdDecompressor().decompress
+        expand, squeeze = zstandard.ZstdDecompressor().decompress, zstandard.ZstdCompressor().compress
         for batch in batches:
             column = pa.array([expand(t.as_buffer()) for t in batch.column(1)], pa.large_binary())
             for block in blocks(column, 1 << 19, lower=False):
@@ -192,19 +205,27 @@ def surroundings(texts: DataFrame, shared: DataFrame) -> DataFrame:
                 own = least[at] == least[at].max(axis=1, keepdims=True)
                 begin = at - (REACH - 1) + own.argmax(axis=1)
                 end = at - own[:, ::-1].argmax(axis=1) + LENGTH
-                data = block.data.tobytes()
-                around = [data[a:b] for a, b in zip(begin.tolist(), end.tolist(), strict=True)]
-                ids = batch.column(0).slice(block.first, len(sizes)).to_numpy()
+                ids = np.repeat(batch.column(0).slice(block.first, len(sizes)).to_numpy(), sizes)
+                data, anchor, places = block.data.tobytes(), anchor.to_numpy(), place.to_numpy()
+                cell = anchor % cells
+                order = np.argsort(cell, kind="stable")
+                edges = np.searchsorted(cell[order], np.arange(cells + 1))
+                used, packed = np.flatnonzero(np.diff(edges)), []
+                for c in used:
+                    one = order[edges[c] : edges[c + 1]]
+                    values = (
+                        ids[one].astype("<i8"), anchor[one].astype("<i8"), places[one].astype("<i4"),
+                        (at - begin)[one].astype(np.uint8), (end - begin)[one].astype(np.uint8),
+                    )
+                    around = [data[a:b] for a, b in zip(begin[one].tolist(), end[one].tolist(), strict=True)]
+                    packed.append(squeeze(b"".join([*(v.tobytes() for v in values), *around])))
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.repeat(ids, sizes)), place, anchor,
-                        pa.array((at - begin).astype(np.int32)), pa.array(around, pa.binary()),
-                    ],
-                    ["doc_id", "place", "anchor", "before", "around"],
+                    [pa.array(used.astype(np.int32)), pa.array(np.diff(edges)[used].astype(np.int32)), pa.array(packed, pa.binary())],
+                    ["cell", "count", "packed"],
                 )
 
     return texts.join(places.hint("shuffle_hash"), "doc_id").mapInArrow(
-        cut, "doc_id long, place int, anchor long, before int, around binary"
+        cut, "cell int, count int, packed binary"
     )
 
 
@@ -260,19 +281,28 @@ def first_holders_by_hash(around: np.ndarray, _: np.ndarray, usable: np.ndarray,
     return first
 
 
-def repeated_stretches(near: DataFrame) -> DataFrame:
+def unpack(rows: list[dict]) -> tuple[np.ndarray, ...]:
+    """(ids, anchors, places, before, sizes, bytes) of all packed surroundings of a cell."""
+    expand, parts = zstandard.ZstdDecompressor().decompress, []
+    for row in rows:
+        data, at, columns = expand(row["packed"]), 0, []
+        for kind in ("<i8", "<i8", "<i4", "u1", "u1"):
+            columns.append(np.frombuffer(data, kind, row["count"], at))
+            at += columns[-1].nbytes
+        parts.append((*columns, np.frombuffer(data, np.uint8, offset=at)))
+    return tuple(np.concatenate(x) for x in zip(*parts, strict=True))
+
+
+def repeated_stretches(near: DataFrame, cells: int) -> DataFrame:
     """(doc_id, start, end) of stretches near shared anchors that a smaller doc_id holds."""
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches), near_schema)
-        if not table.num_rows:
-            return
-        ids, place, anchor, before = (table.column(i).to_numpy() for i in range(4))
-        column = table.column(4).combine_chunks()
-        offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1]
-        data = np.frombuffer(column.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
-        offsets = offsets - offsets[0]
-        # Versions: equal surroundings of one anchor; the smallest id stands for them.
+        for rows in by_cell(batches):
+            yield from in_cell(rows)
+
+    def in_cell(rows: list[dict]) -> Iterator[pa.RecordBatch]:
+        ids, anchor, place, before, sizes, data = unpack(rows)
+        before, offsets = before.astype(np.int64), np.r_[0, np.cumsum(sizes, dtype=np.int64)]
         name = np.concatenate(
             [
                 span_hashes(prefix_hashes(data[part[0] : part[-1]]), part[:-1] - part[0], part[1:] - part[0])
@@ -338,10 +368,8 @@ def repeated_stretches(near: DataFrame) -> DataFrame:
             ["doc_id", "start", "end"],
         )
 
-    near_schema = pa.schema(
-        [("doc_id", pa.int64()), ("place", pa.int32()), ("anchor", pa.int64()), ("before", pa.int32()), ("around", pa.binary())]
-    )
-    return near.repartition("anchor").mapInArrow(compared, "doc_id long, start int, end int")
+    dealt = near.repartition(cells, "cell").sortWithinPartitions("cell")
+    return dealt.mapInArrow(compared, "doc_id long, start int, end int")
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -362,7 +390,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     total = named.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
     cells = 1 + total // CELL_BYTES
     shared = shared_anchors(packed_anchors(known, cells), cells)
-    stretches = repeated_stretches(surroundings(packed_texts(known), shared))
+    stretches = repeated_stretches(surroundings(packed_texts(known), shared, 4 * cells), 4 * cells)
     # Later copies of a whole text go entirely.
     firsts, _ = scratch.store(
         named.where(F.col("size") >= LENGTH).groupBy("name").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
