@@ -2,7 +2,6 @@
 
 from salesmart.functions.csvtext import (
     NULL_TOKENS,
-    field_named,
     is_null_token,
     is_number_text,
     split_fields,
@@ -15,7 +14,6 @@ __all__ = [
     "NULL_TOKENS",
     "commission",
     "error_key",
-    "field_named",
     "folder_of",
     "half_up_ratio",
     "is_csv_name",

@@ -36,9 +36,9 @@ NULL_TOKENS = (
     "null",
 )
 
-# One CSV field: a quoted field, or anything up to the next comma.  Each match
-# starts at the beginning of the line or right after a separating comma.
-_FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field after its separating comma: a quoted field, or anything up to the
+# next comma.  Possessive, so that long fields need no room for backtracking.
+_FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 # A number as pandas' numeric coercion accepts it: optional sign, digits with
 # an optional fraction (or a bare fraction), an optional exponent; or inf.
@@ -61,9 +61,11 @@ def unquote(field: Column) -> Column:
 def split_fields(text: Column) -> Column:
     """A line's fields as ``array<string>``, unquoted and untrimmed.
 
-    An empty line gives an empty array.
+    An empty line gives one empty field.  A comma put in front of the line makes
+    every field, an empty first one included, start after a comma.
     """
-    raw = F.regexp_extract_all(strip_carriage_return(text), F.lit(_FIELD_PATTERN), 1)
+    line = F.concat(F.lit(","), strip_carriage_return(text))
+    raw = F.regexp_extract_all(line, F.lit(_FIELD_PATTERN), 1)
     return F.transform(raw, unquote)
 
 
@@ -76,9 +78,3 @@ def is_number_text(field: Column) -> Column:
     """True when the trimmed text is a number (null for an absent field)."""
     t = F.trim(field)
     return t.rlike(_NUMBER_PATTERN) | t.rlike(_INFINITY_PATTERN)
-
-
-def field_named(fields: Column, header: Column, name: str) -> Column:
-    """The field under column ``name`` of the header; null when absent."""
-    pos = F.array_position(header, F.lit(name))
-    return F.when(pos > 0, F.try_element_at(fields, pos.cast("int")))

@@ -6,6 +6,9 @@ as a report, counted, or asserted empty before a load is published.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -120,17 +123,21 @@ def without_reloads(sales: DataFrame) -> DataFrame:
     """The stored sales with re-loaded copies removed.
 
     A re-load stores the same eight sale columns from the same source file
-    again under a new id and a later load time.  Of each such group the
-    earliest load is kept (smallest id on a tie).  Nulls compare equal.  The
-    choice is a ``min`` over a struct ordered by load time and id, so copies
-    are combined map-side and a hot group never gathers in one task.
+    again under new ids and a later load time.  Every row of the earliest load is
+    kept, so sales that repeat within one load stay.  Nulls compare equal.  Only
+    groups with more than one load time are joined back to the sales.
     """
     keys = [*SALE_COLUMNS, "source_file"]
-    first = F.min(F.struct("created_date", "id")).alias("_first")
-    kept = sales.groupBy(*keys).agg(first)
-    return kept.select(
-        F.col("_first.id").alias("id"),
-        *SALE_COLUMNS,
-        F.col("_first.created_date").alias("created_date"),
-        "source_file",
+    loads = sales.groupBy(*keys).agg(
+        F.min("created_date").alias("_first"), F.max("created_date").alias("_last")
+    )
+    reloaded = loads.where("_first < _last").select(
+        *[F.col(c).alias(f"_{c}") for c in keys], "_first"
+    )
+    same = reduce(and_, [sales[c].eqNullSafe(reloaded[f"_{c}"]) for c in keys])
+    later = F.col("_first").isNotNull() & (F.col("created_date") > F.col("_first"))
+    return (
+        sales.join(reloaded, same, "left")
+        .where(~later)
+        .select("id", *SALE_COLUMNS, "created_date", "source_file")
     )

@@ -108,8 +108,9 @@ def file_stats(
 
     Each line's fields are exploded by position (an empty line keeps one row
     with no field) and aggregated per (file, position): lines, data lines,
-    present fields, null tokens, non-numeric values, and the header field at
-    that position.  That small table yields:
+    present fields, null tokens and non-numeric values.  Only counts take part,
+    which keeps the aggregate hashed; headers are read from first lines alone.
+    That small table yields:
 
     * per file: path, has_lines, readable, header (line 1's fields, or null
       when the file has no lines), line_count, data_rows;
@@ -141,28 +142,27 @@ def file_stats(
             & ~is_null_token(value)
             & ~F.coalesce(is_number_text(value), F.lit(False))
         ).alias("non_numeric"),
-        F.max(F.when(is_header & present, value)).alias("_header_field"),
     )
     # One row per file and field position: stored once, read by every check.
     stats = checkpointed(stats)
-    fields = F.array_sort(
-        F.collect_list(
-            F.when(F.col("_header_field").isNotNull(), F.struct("pos", "_header_field"))
-        )
+    headers = (
+        scoped.where("line_number = 1")
+        .groupBy("path")
+        .agg(F.max(split_fields(F.col("text"))).alias("_fields"))
     )
     per_file = stats.groupBy("path").agg(
         F.sum("_lines").alias("line_count"),
         F.sum("_data").alias("data_rows"),
         (F.sum("_header_rows") > 0).alias("has_lines"),
-        fields.alias("_fields"),
+    )
+    per_file = per_file.join(headers, "path", "left").withColumn(
+        "_fields", F.coalesce("_fields", F.array().cast("array<string>"))
     )
     per_file = per_file.select(
         "path",
         "has_lines",
         (F.size("_fields") > 0).alias("readable"),
-        F.when(F.col("has_lines"), F.transform("_fields", lambda f: f["_header_field"])).alias(
-            "header"
-        ),
+        F.when(F.col("has_lines"), F.col("_fields")).alias("header"),
         "line_count",
         "data_rows",
     )

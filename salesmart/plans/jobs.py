@@ -24,7 +24,7 @@ from salesmart.plans.marts import CUSTOMER_MONTHLY_PURCHASES_SQL, CUSTOMER_PURCH
 from salesmart.plans.sql import MONTH_SQL, half_up_sql
 from salesmart.plans.storage import CUSTOMER_MONTH_SCHEMA
 from salesmart.schemas import MART_MONEY, SALE_COLUMNS, SALE_TYPES
-from salesmart.session import checkpointed, path_exists, run_dir
+from salesmart.session import checkpointed, list_subfolders, path_exists, run_dir
 from salesmart.sinks import database as db
 from salesmart.sinks.files import (
     read_csv,
@@ -270,7 +270,9 @@ def _landing_to_marts(
 
     write_quarantine(lines, validate.quarantine_manifest(verdict), f"{out}/quarantine")
     store = ledger.LedgerStore(spark, f"{out}/ledger")
-    store.write(ledger.register(file_ledger(spark, folder), files, lines, run_time, verdict))
+    store.write(
+        ledger.record_verdicts(file_ledger(spark, folder), files, lines, verdict, run_time)
+    )
 
     accepted = verdict.where("is_valid").select("path", "file_name", "header")
     if accepted.isEmpty():
@@ -302,6 +304,7 @@ def warehouse_load_job(
     folder: str,
     target: str | None = None,
     run_time: dt.datetime = DEFAULT_RUN_TIME,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Conform landed sale lines and append them to the stored sales.
 
@@ -309,7 +312,7 @@ def warehouse_load_job(
     repeated new id, raises ``JobFailed``.
     """
     try:
-        return _warehouse_load(spark, folder, target, run_time)
+        return _warehouse_load(spark, folder, target, run_time, run_id)
     except JobFailed:
         raise
     except Exception as exc:
@@ -321,6 +324,7 @@ def _warehouse_load(
     folder: str,
     target: str | None,
     run_time: dt.datetime,
+    run_id: str | None,
 ) -> DataFrame:
     """Conform landed sale lines, give them new ids and append them to the
     stored sales table under ``target``.
@@ -328,9 +332,14 @@ def _warehouse_load(
     Lines with a field that does not fit its stored type are reported with
     the failing columns; loaded rows whose customer or store is unknown are
     reported but still loaded.  The job fails if any new id is null or
-    repeated.  Returns the loaded rows as appended.
+    repeated.  Returns the rows that this run loaded.
+
+    Each run keeps its rows in a folder of its own, so repeating a ``run_id``
+    replaces what it loaded before, and new ids start above those of the stored
+    sales and of every other run.  ``warehouse_sales`` reads all of them.
     """
     out = target or run_dir(spark, "warehouse-load")
+    own = f"run={run_id or uuid.uuid4().hex}"
     files, lines = landing(spark, folder)
     text = conform.sale_text_rows(files, lines, empty_as_null=False, with_file_name=True)
     # Parse and type every line once; the reports and the load read the result.
@@ -338,7 +347,7 @@ def _warehouse_load(
     loaded, unfit = conform.split_marked(spark.read.parquet(f"{out}/conformed"))
     unfit.write.mode("overwrite").parquet(f"{out}/unfit_lines")
 
-    start = max_id(sale_facts(spark, folder)).first()["max_id"]
+    start = max_id(warehouse_sales(spark, folder, out, without=own)).first()["max_id"]
     numbered = ids.sequential_ids(loaded, ["path", "line_number"], start)
     rows = numbered.select(
         "id",
@@ -353,8 +362,24 @@ def _warehouse_load(
     checks.unknown_parties(rows, dimensions(spark, folder)).write.mode("overwrite").parquet(
         f"{out}/unknown_references"
     )
-    rows.write.mode("append").parquet(f"{out}/sale_facts")
-    return spark.read.parquet(f"{out}/sale_facts")
+    rows.write.mode("overwrite").parquet(f"{out}/sale_facts/{own}")
+    return spark.read.parquet(f"{out}/sale_facts/{own}")
+
+
+def warehouse_sales(
+    spark: SparkSession, folder: str, target: str, without: str | None = None
+) -> DataFrame:
+    """The stored sales together with all rows that load runs appended under ``target``.
+
+    ``without`` leaves out one run's folder.  The marts take this table in place
+    of the stored sales.
+    """
+    stored = sale_facts(spark, folder)
+    runs = [r for r in list_subfolders(spark, f"{target}/sale_facts") if r != without]
+    if not runs:
+        return stored
+    loaded = spark.read.parquet(*[f"{target}/sale_facts/{r}" for r in runs])
+    return stored.unionByName(loaded.select(*stored.columns))
 
 
 # --- synthetic sales --------------------------------------------------------------

@@ -140,8 +140,8 @@ LANDING_CTES = f"""
 parsed AS (
     SELECT path, line_number, text,
            list_transform(
-               regexp_extract_all(regexp_replace(text, '\\r$', ''),
-                                  '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+               regexp_extract_all(',' || regexp_replace(text, '\\r$', ''),
+                                  ',("(?:[^"]|"")*"|[^,]*)', 1),
                lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
                          THEN replace(substring(f, 2, length(f) - 2), '""', '"')
                          ELSE f END) AS fields

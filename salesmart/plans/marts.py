@@ -368,12 +368,11 @@ HAVING count(*) > 1
 SALES_WITHOUT_RELOADS_SQL = """
 SELECT id, customer_id, store_id, product_name, sales_date, sales_person_id, price, quantity,
        total_cost, created_date, source_file
-FROM (SELECT *, row_number() OVER (
+FROM (SELECT *, min(created_date) OVER (
           PARTITION BY customer_id, store_id, product_name, sales_date, sales_person_id, price,
-                       quantity, total_cost, source_file
-          ORDER BY created_date, id) AS copy_number
+                       quantity, total_cost, source_file) AS first_load
       FROM sale_facts) t
-WHERE copy_number = 1
+WHERE created_date = first_load
 """
 
 STORE_CUSTOMER_RETENTION_SQL = """

@@ -54,8 +54,10 @@ def monthly_mart_partitioned_write(
     out = target or run_dir(spark, "customer-monthly")
     mart = marts.customer_monthly_purchases(sale_facts(spark, folder))
     write_partitioned(mart, out, "purchase_month")
-    first_year = mart.where(F.col("purchase_month").startswith("2023-"))
-    write_partitioned(first_year, out, "purchase_month", only_touched=True)
+    year = mart.agg(F.min(F.substring("purchase_month", 1, 4))).first()[0]
+    if year is not None:
+        first_year = mart.where(F.substring("purchase_month", 1, 4) == year)
+        write_partitioned(first_year, out, "purchase_month", only_touched=True)
     return read_partitioned(spark, out, CUSTOMER_MONTH_SCHEMA)
 
 

@@ -23,10 +23,6 @@ from salesmart.streaming import landing as landing_stream
 from salesmart.streaming import marts as stream_marts
 from salesmart.streaming.replay import append_slices
 
-# Files per arrival when replaying a table; each arrival is one micro-batch.
-REPLAY_SLICES = 4
-
-
 def _midpoint(df: DataFrame, column: str):
     row = df.agg(
         ((F.unix_micros(F.min(column)) + F.unix_micros(F.max(column))) / 2)
@@ -38,11 +34,14 @@ def _midpoint(df: DataFrame, column: str):
 
 def _two_arrivals(df: DataFrame, order: list[str], source: str, run_leg) -> None:
     """Replay ``df`` in two arrivals split at the midpoint of ``order[0]``,
-    running ``run_leg`` (start, process everything available, stop) after each."""
+    running ``run_leg`` (start, process everything available, stop) after each.
+
+    A stream takes all files of an arrival in one micro-batch.
+    """
     split = _midpoint(df, order[0])
-    append_slices(df.where(F.col(order[0]) < split), source, order, REPLAY_SLICES)
+    append_slices(df.where(F.col(order[0]) < split), source, order)
     run_leg()
-    append_slices(df.where(F.col(order[0]) >= split), source, order, REPLAY_SLICES)
+    append_slices(df.where(F.col(order[0]) >= split), source, order)
     run_leg()
 
 
@@ -54,12 +53,12 @@ def monthly_marts_stream(spark: SparkSession, folder: str, work: str | None = No
     )
 
     def leg():
-        stream = stream_marts.read_stream(spark, f"{out}/source", sales.schema, REPLAY_SLICES)
+        stream = stream_marts.read_stream(spark, f"{out}/source", sales.schema)
         stream_marts.publish_complete(
             stream_marts.salesperson_month_state(stream), f"{out}/checkpoint", f"{out}/state"
         )
 
-    _two_arrivals(sales, ["created_date"], f"{out}/source", leg)
+    _two_arrivals(sales, ["created_date", "id"], f"{out}/source", leg)
     return stream_marts.salesperson_month_result(
         stream_marts.latest_snapshot(spark, f"{out}/state")
     )
@@ -73,18 +72,18 @@ def store_customers_stream(spark: SparkSession, folder: str, work: str | None =
     )
 
     def leg():
-        rows = stream_marts.read_stream(spark, f"{out}/source", sales.schema, REPLAY_SLICES)
+        rows = stream_marts.read_stream(spark, f"{out}/source", sales.schema)
         stream_marts.publish_complete(
             stream_marts.store_month_rows(rows), f"{out}/checkpoint-rows", f"{out}/rows"
         )
-        customers = stream_marts.read_stream(spark, f"{out}/source", sales.schema, REPLAY_SLICES)
+        customers = stream_marts.read_stream(spark, f"{out}/source", sales.schema)
         stream_marts.publish_complete(
             stream_marts.store_month_customers(customers),
             f"{out}/checkpoint-customers",
             f"{out}/customers",
         )
 
-    _two_arrivals(sales, ["created_date"], f"{out}/source", leg)
+    _two_arrivals(sales, ["created_date", "id"], f"{out}/source", leg)
     return stream_marts.store_customers_result(
         stream_marts.latest_snapshot(spark, f"{out}/rows"),
         stream_marts.latest_snapshot(spark, f"{out}/customers"),
@@ -107,10 +106,10 @@ def landing_stream_ingest(spark: SparkSession, folder: str, work: str | None = N
     )
 
     def leg():
-        stream = stream_marts.read_stream(spark, f"{out}/source", arriving.schema, REPLAY_SLICES)
+        stream = stream_marts.read_stream(spark, f"{out}/source", arriving.schema)
         landing_stream.run_ingest(stream, f"{out}/checkpoint", f"{out}/sink")
 
-    _two_arrivals(arriving, ["modified_at", "path"], f"{out}/source", leg)
+    _two_arrivals(arriving, ["modified_at", "path", "line_number"], f"{out}/source", leg)
     return landing_stream.ingested_rows(spark, f"{out}/sink", INGESTED_SCHEMA)
 
 

@@ -126,10 +126,6 @@ def store_customers_result(rows: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def read_stream(spark: SparkSession, folder: str, schema, max_files: int = 1) -> DataFrame:
-    """A file stream over Parquet files in ``folder``, oldest first."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(folder)
-    )
+def read_stream(spark: SparkSession, folder: str, schema) -> DataFrame:
+    """A file stream over Parquet files in ``folder``; all that is there forms one batch."""
+    return spark.readStream.schema(schema).parquet(folder)

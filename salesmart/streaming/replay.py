@@ -1,8 +1,7 @@
 """Replaying a stored table into a folder a file stream reads, in load order.
 
 Used to backfill a streaming job from history: the rows are range-partitioned
-on the order column into ``slices`` Parquet files (equal keys stay in one
-file, so a landing file's lines are never split across files), and the new
+on the order columns into Parquet files, as many as their size asks for, and the new
 files' modification times are set in slice order, after every file already
 there — the order Spark's file stream source takes them in.  Only file
 metadata is touched on the driver.
@@ -28,11 +27,11 @@ def _parts(spark, folder: str) -> dict[str, int]:
     }
 
 
-def append_slices(df: DataFrame, folder: str, order: list[str], slices: int) -> None:
-    """Append ``df`` to ``folder`` as ``slices`` files ordered by ``order``."""
+def append_slices(df: DataFrame, folder: str, order: list[str]) -> None:
+    """Append ``df`` to ``folder`` as files ordered by ``order``."""
     spark = df.sparkSession
     before = _parts(spark, folder)
-    df.repartitionByRange(slices, *order).write.mode("append").parquet(folder)
+    df.repartitionByRange(*order).write.mode("append").parquet(folder)
     fresh = sorted(set(_parts(spark, folder)) - set(before))
     start = max([int(time.time() * 1000), *[t + 1000 for t in before.values()]])
     fs, root = hadoop_fs(spark, folder)
