@@ -27,7 +27,7 @@ SAMPLE_ROWS = 8_000
 # A word counts as telling when its documents are toxic this much beyond chance.
 LEAST_DOCUMENTS = 3
 LEAST_DEVIATIONS = 5.0
-MOST_WORDS = 2_000
+MOST_WORDS = 500
 # Words also count by these leading bytes, so that inflected forms share a weight.
 STEM_BYTES = (4, 5, 6)
 
@@ -63,9 +63,15 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def fit_cumulative_link(
-    x: np.ndarray, grade: np.ndarray, grades: int, steps: int = 600, rate: float = 0.1, ridge: float = 1e-4
+    x: np.ndarray, grade: np.ndarray, grades: int, steps: int = 400, rate: float = 0.1, ridge: float = 1e-4
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Weights (never negative steps between thresholds) that maximise the likelihood of ``grade``."""
+    """Shared weights and ascending thresholds that maximise the likelihood of ``grade``."""
+    # Rows without any word differ by grade alone and are counted, not repeated.
+    bare = ~x.any(axis=1)
+    kinds, counts = np.unique(grade[bare], return_counts=True)
+    share_of = np.r_[np.ones(int((~bare).sum())), counts] / len(x)
+    x = np.r_[x[~bare], np.zeros((len(kinds), x.shape[1]), x.dtype)]
+    grade = np.r_[grade[~bare], kinds]
     weights, base, gaps = np.zeros(x.shape[1]), 0.0, np.zeros(grades - 1)
     moments = [np.zeros(x.shape[1] + grades) for _ in range(2)]
     for step in range(1, steps + 1):
@@ -74,10 +80,10 @@ def fit_cumulative_link(
         row = np.arange(len(x))
         share = np.maximum(reach[row, grade] - reach[row, grade + 1], 1e-12)
         slope = reach * (1 - reach)
-        by_score = -(slope[row, grade] - slope[row, grade + 1]) / share / len(x)
+        by_score = -(slope[row, grade] - slope[row, grade + 1]) / share * share_of
         by_threshold = np.zeros((len(x), grades + 2))
-        by_threshold[row, grade] += slope[row, grade] / share / len(x)
-        by_threshold[row, grade + 1] -= slope[row, grade + 1] / share / len(x)
+        by_threshold[row, grade] += slope[row, grade] / share * share_of
+        by_threshold[row, grade + 1] -= slope[row, grade + 1] / share * share_of
         by_threshold = by_threshold.sum(axis=0)[1:-1]
         later = np.cumsum(by_threshold[::-1])[::-1]
         gradient = np.r_[x.T @ by_score + ridge * weights, later[0], later[1:] * np.exp(gaps)]
