@@ -18,6 +18,8 @@ SHOPS = "shops"
 PRODUCTS = "products"
 LANDING_FILES = "landing_files"
 LANDING_LINES = "landing_lines"
+RESENT_FILES = "resent_files"
+RESENT_LINES = "resent_lines"
 FILE_LEDGER = "file_ledger"
 
 
@@ -64,6 +66,15 @@ def landing(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return files, spread(read_table(spark, folder, LANDING_LINES))
 
 
+def whole_landing(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The landing zone together with the exports that tills sent again."""
+    files, lines = landing(spark, folder)
+    return (
+        files.unionByName(read_table(spark, folder, RESENT_FILES)),
+        lines.unionByName(spread(read_table(spark, folder, RESENT_LINES))),
+    )
+
+
 def file_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, FILE_LEDGER)
 

@@ -16,6 +16,8 @@ TABLES = (
     "products",
     "landing_files",
     "landing_lines",
+    "resent_files",
+    "resent_lines",
     "file_ledger",
 )
 
