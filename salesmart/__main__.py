@@ -16,10 +16,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from salesmart.plans import jobs, landing, ledger, marts, storage, streams
+from salesmart.plans import audits, jobs, landing, ledger, marts, storage, streams, warehouse
 from salesmart.plans.jobs import JobFailed
 
-MODULES = (marts, landing, ledger, storage, jobs, streams)
+MODULES = (marts, landing, ledger, audits, storage, jobs, warehouse, streams)
 
 
 def catalog() -> dict:

@@ -237,7 +237,12 @@ def store_performance(sales: DataFrame, dims: Dimensions, approximate: bool = Fa
     registers at the default) and no shuffle of customer ids, for very long
     histories.  The default keeps estimates well inside a 10% error.
     """
-    df = _with_month(enrich.weighted_sales(sales, dims), "sales_month")
+    return store_measures(enrich.weighted_sales(sales, dims), approximate, rsd)
+
+
+def store_measures(weighted: DataFrame, approximate: bool = False, rsd: float = 0.025) -> DataFrame:
+    """``store_performance`` of sales that carry their weight in ``matches``."""
+    df = _with_month(weighted, "sales_month")
     distinct = (
         F.approx_count_distinct("customer_id", rsd).alias("_customers")
         if approximate
@@ -263,7 +268,12 @@ def store_performance(sales: DataFrame, dims: Dimensions, approximate: bool = Fa
 
 def product_performance(sales: DataFrame, dims: Dimensions) -> DataFrame:
     """Product-month revenue, units, transactions and average sale price."""
-    df = _with_month(enrich.weighted_sales(sales, dims), "sales_month")
+    return product_measures(enrich.weighted_sales(sales, dims))
+
+
+def product_measures(weighted: DataFrame) -> DataFrame:
+    """``product_performance`` of sales that carry their weight in ``matches``."""
+    df = _with_month(weighted, "sales_month")
     w = F.col("matches")
     agg = df.groupBy("product_name", "sales_month").agg(
         sum_money(F.col("total_cost"), w).alias("_sum"),

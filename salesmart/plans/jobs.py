@@ -85,18 +85,27 @@ def lifetime_marts_job(
     """
     out = target or run_dir(spark, "lifetime-marts")
     try:
-        sales = sale_facts(spark, folder)
-        sets = checkpointed(marts.spend_by_customer_and_person(sales, monthly=False))
-        customers = marts.customer_lifetime_from_sets(sets)
-        commission = marts.commission_from_sets(sets)
-        customers.write.mode("overwrite").parquet(f"{out}/customer_lifetime")
-        commission.write.mode("overwrite").parquet(f"{out}/salesperson_commission")
-        if database is not None:
-            db.overwrite_table(customers, database, "CUSTOMER_LIFETIME")
-            db.overwrite_table(commission, database, "SALES_TEAM_INCENTIVES")
+        return publish_lifetime_marts(sale_facts(spark, folder), out, database)
     except Exception as exc:
         raise JobFailed("lifetime marts were not published") from exc
-    return spark.read.parquet(f"{out}/customer_lifetime")
+
+
+def publish_lifetime_marts(
+    sales: DataFrame, out: str, database: db.Database | None = None
+) -> DataFrame:
+    """Replace both lifetime marts under ``out`` from one pass over ``sales``.
+
+    Returns the customer mart as published.
+    """
+    sets = checkpointed(marts.spend_by_customer_and_person(sales, monthly=False))
+    customers = marts.customer_lifetime_from_sets(sets)
+    commission = marts.commission_from_sets(sets)
+    customers.write.mode("overwrite").parquet(f"{out}/customer_lifetime")
+    commission.write.mode("overwrite").parquet(f"{out}/salesperson_commission")
+    if database is not None:
+        db.overwrite_table(customers, database, "CUSTOMER_LIFETIME")
+        db.overwrite_table(commission, database, "SALES_TEAM_INCENTIVES")
+    return sales.sparkSession.read.parquet(f"{out}/customer_lifetime")
 
 
 def monthly_marts_job(
