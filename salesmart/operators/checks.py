@@ -18,39 +18,45 @@ from salesmart.operators.joins import dimension_join
 from salesmart.sources.tables import Dimensions
 
 
-def _orphans(sales: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:
-    """Sales whose non-null ``column`` value matches no parent key."""
-    keys = parent_keys.select(F.col(parent_keys.columns[0]).alias(column))
-    missing = dimension_join(
-        sales.where(F.col(column).isNotNull()), keys, column, "left_anti", bound=parent_keys
-    )
-    return (
-        missing
-        .select(
-            "id",
-            F.lit(column).alias("fk_column"),
-            F.col(column).cast("string").alias("fk_value"),
+def _broken_references(sales: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    """Sales whose non-null value in a column matches no key of that column's parent.
+
+    ``parents`` gives each column a frame holding its keys.  All references are looked
+    up while the sales are read once, then the broken ones become rows.
+    """
+    marked = sales.select("id", *parents)
+    broken = []
+    for column, parent in parents.items():
+        keys = parent.select(F.col(parent.columns[0]).alias(column)).distinct()
+        keys = keys.withColumn(f"_{column}", F.lit(True))
+        marked = dimension_join(marked, keys, column, "left", bound=parent)
+        missing = F.col(column).isNotNull() & F.col(f"_{column}").isNull()
+        entry = F.struct(
+            F.lit(column).alias("fk_column"), F.col(column).cast("string").alias("fk_value")
         )
-    )
+        broken.append(F.when(missing, entry))
+    found = marked.select("id", F.explode(F.array_compact(F.array(*broken))).alias("_r"))
+    return found.select("id", "_r.fk_column", "_r.fk_value")
 
 
 def unknown_parties(sales: DataFrame, dims: Dimensions) -> DataFrame:
     """Sales whose customer or store does not exist (null references skipped)."""
-    return _orphans(sales, "customer_id", dims.customers.select("id")).unionByName(
-        _orphans(sales, "store_id", dims.stores.select("id"))
-    )
+    parents = {"customer_id": dims.customers.select("id"), "store_id": dims.stores.select("id")}
+    return _broken_references(sales, parents)
 
 
 def foreign_key_check(sales: DataFrame, dims: Dimensions) -> DataFrame:
     """Sales that refer to a customer, store or product that does not exist.
 
     One row per sale and broken reference (``fk_column``, ``fk_value``); null
-    references are not reported.  Each test is an anti-join, which Spark runs
-    as a broadcast or shuffled hash anti-join without widening the sales.
+    references are not reported.
     """
-    return unknown_parties(sales, dims).unionByName(
-        _orphans(sales, "product_name", dims.products.select("name").distinct())
-    )
+    parents = {
+        "store_id": dims.stores.select("id"),
+        "product_name": dims.products.select("name"),
+        "customer_id": dims.customers.select("id"),
+    }
+    return _broken_references(sales, parents)
 
 
 def repeated_keys(df: DataFrame, table: str, column: str) -> DataFrame:

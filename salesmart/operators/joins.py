@@ -1,19 +1,10 @@
-"""Joining a large fact to a dimension without a hot-key straggler.
+"""Joining a large fact to a dimension.
 
-A small dimension (proven by a bounded row count) is broadcast and the fact
-is never shuffled.  A dimension too large to broadcast needs a shuffle join,
-and there one key can hold a large share of the fact (the guest-checkout
-customer holds about a tenth of all sales): every row of that key would land
-in one task.  ``dimension_join`` therefore splits the fact by key heat:
-
-* hot keys are found from a sample of the fact — a key is hot when it holds
-  at least ``hot_share`` of the sampled rows, so there are at most
-  ``1 / hot_share`` of them, a proven bound;
-* fact rows with a hot key join the dimension rows of those keys, broadcast;
-* all other rows take an ordinary shuffle join.
-
-The two parts cover disjoint keys, so their union equals the plain join.
-Sampling only decides the routing; it never drops or duplicates rows.
+A small dimension (proven by a bounded row count) is broadcast and the fact is
+never shuffled.  A larger one takes an ordinary shuffle join.  One key can hold a large
+share of the fact there (the guest-checkout customer holds about a tenth of all
+sales); adaptive execution splits such a partition by its measured size, so the
+fact is read once and never scanned ahead for hot keys.
 """
 
 from __future__ import annotations
@@ -23,35 +14,6 @@ from pyspark.sql import functions as F
 
 from salesmart.session import BROADCAST_ROW_LIMIT, fits_broadcast
 
-# A key holding this share of the fact is joined by broadcast.
-HOT_SHARE = 0.01
-# Fraction of the fact sampled to find hot keys, and the sampling seed.
-SAMPLE_FRACTION = 0.01
-SAMPLE_SEED = 17
-
-
-def hot_keys(fact: DataFrame, key: str, hot_share: float = HOT_SHARE) -> list:
-    """Keys holding at least ``hot_share`` of a sample of ``fact``.
-
-    At most ``1 / hot_share`` keys are returned to the driver.
-    """
-    sample = fact.select(key).where(F.col(key).isNotNull()).sample(
-        fraction=SAMPLE_FRACTION, seed=SAMPLE_SEED
-    )
-    total = sample.count()
-    if total == 0:
-        return []
-    limit = int(1 / hot_share) + 1
-    rows = (
-        sample.groupBy(key)
-        .count()
-        .where(F.col("count") >= hot_share * total)
-        .orderBy(F.col("count").desc())
-        .limit(limit)
-        .collect()
-    )
-    return [r[key] for r in rows]
-
 
 def dimension_join(
     fact: DataFrame,
@@ -62,7 +24,7 @@ def dimension_join(
     bound: DataFrame | None = None,
     small: bool | None = None,
 ) -> DataFrame:
-    """Join ``fact`` to ``dim`` on ``key`` (inner, left_semi or left_anti).
+    """Join ``fact`` to ``dim`` on ``key`` (inner, left, left_semi or left_anti).
 
     ``bound`` is a frame with at least as many rows as ``dim`` whose count
     proves ``dim`` small enough to broadcast; ``small`` passes a proof
@@ -70,12 +32,4 @@ def dimension_join(
     """
     if small is None:
         small = fits_broadcast(dim, max_rows, bound)
-    if small:
-        return fact.join(F.broadcast(dim), key, how)
-    hot = hot_keys(fact, key)
-    if not hot:
-        return fact.join(dim, key, how)
-    is_hot = F.col(key).isin(hot)
-    hot_part = fact.where(is_hot).join(F.broadcast(dim.where(is_hot)), key, how)
-    cold_part = fact.where(~is_hot | F.col(key).isNull()).join(dim.where(~is_hot), key, how)
-    return hot_part.unionByName(cold_part)
+    return fact.join(F.broadcast(dim) if small else dim, key, how)

@@ -193,6 +193,24 @@ def mart_verification_job(spark: SparkSession, folder: str, target: str | None =
     return marts.mart_row_counts(tables)
 
 
+def sales_in_months(sales: DataFrame, months: list[dt.date | None]) -> DataFrame:
+    """Sales dated in the given months (first days; None stands for undated sales).
+
+    Months become date ranges, neighbours merged, so that the scan can skip data.
+    """
+    wanted = F.col("sales_date").isNull() if None in months else F.lit(False)
+    ranges: list[list[dt.date]] = []
+    for first in sorted(m for m in months if m is not None):
+        following = (first + dt.timedelta(days=32)).replace(day=1)
+        if ranges and ranges[-1][1] == first:
+            ranges[-1][1] = following
+        else:
+            ranges.append([first, following])
+    for start, end in ranges:
+        wanted |= (F.col("sales_date") >= F.lit(start)) & (F.col("sales_date") < F.lit(end))
+    return sales.where(wanted)
+
+
 def refresh_touched_months(sales: DataFrame, target: str, cutoff: dt.datetime) -> DataFrame:
     """Rewrite the month partitions of the customer-month mart at ``target``
     that hold any sale loaded at or after ``cutoff`` (late rows included).
@@ -201,13 +219,15 @@ def refresh_touched_months(sales: DataFrame, target: str, cutoff: dt.datetime) -
     folders are not touched.  Returns the touched months.
     """
     stamp = F.lit(cutoff).cast("timestamp")
-    month = F.date_format("sales_date", "yyyy-MM")
-    # At most one row per calendar month (plus null), so the set is broadcast.
-    touched = sales.where(F.col("created_date") >= stamp).select(month.alias("_m")).distinct()
-    affected = sales.join(F.broadcast(touched), month.eqNullSafe(F.col("_m")), "left_semi")
-    write_partitioned(marts.customer_monthly_purchases(affected), target, "purchase_month",
-                      only_touched=True)
-    return touched.select(F.col("_m").alias("purchase_month"))
+    first_day = F.trunc("sales_date", "month").alias("_m")
+    touched = sales.where(F.col("created_date") >= stamp).select(first_day).distinct()
+    # One value per calendar month, so the list stays short at any number of sales.
+    months = [r["_m"] for r in touched.collect()]
+    if months:
+        mart = marts.customer_monthly_purchases(sales_in_months(sales, months))
+        write_partitioned(mart, target, "purchase_month", only_touched=True)
+    labels = [(m.strftime("%Y-%m") if m else None,) for m in months]
+    return sales.sparkSession.createDataFrame(labels, "purchase_month string")
 
 
 def monthly_mart_incremental_refresh(
@@ -272,6 +292,7 @@ def _landing_to_marts(
     mart is written and an empty mart is returned.
     """
     out = target or run_dir(spark, "landing-marts")
+    target_db = database or db.embedded_database(out.rsplit("/", 1)[-1].replace("-", "_"))
     files, lines = landing(spark, folder)
 
     validate.csv_verdicts(files, lines).write.mode("overwrite").parquet(f"{out}/verdicts")
@@ -299,7 +320,6 @@ def _landing_to_marts(
     marts.sales_detail_mart(rows, dims).write.mode("overwrite").parquet(f"{out}/sales_detail")
     mart = read_partitioned(spark, f"{out}/customer_monthly_mart", CUSTOMER_MONTH_MART_SCHEMA)
 
-    target_db = database or db.embedded_database(out.rsplit("/", 1)[-1].replace("-", "_"))
     db.append_table(mart, target_db, "CUSTOMER_MONTHLY_MART")
     db.append_table(spark.read.parquet(f"{out}/sales_detail"), target_db, "SALES_DETAIL")
     return mart

@@ -148,19 +148,36 @@ def test_scans_read_only_the_columns_they_need(spark, mid_dir):
 
 
 
-def test_split_join_equals_plain_join_when_not_broadcast(spark, mid_dir):
-    from salesmart.operators.joins import dimension_join, hot_keys
+def plan_text(df) -> str:
+    return df._jdf.queryExecution().explainString(
+        df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("simple"))
+
+
+def test_join_to_a_large_dimension_reads_the_fact_once(spark, mid_dir):
+    from salesmart.operators.joins import dimension_join
 
     sales = sale_facts(spark, mid_dir).select("id", "customer_id", "total_cost")
     customers = read_table(spark, mid_dir, "shoppers").select(
         F.col("id").alias("customer_id"), "name")
-    assert 1 in hot_keys(sales, "customer_id")
     for how in ("inner", "left_semi", "left_anti"):
         split = dimension_join(sales, customers, "customer_id", how, max_rows=0)
+        assert plan_text(split).count("sale_facts.parquet") == 1
         plain = sales.join(customers, "customer_id", how)
         assert Counter(map(tuple, split.collect())) == Counter(map(tuple, plain.collect()))
 
 
+def test_references_are_checked_in_one_scan_of_the_sales(spark, mid_dir):
+    report = marts.foreign_key_check(spark, mid_dir)
+    assert plan_text(report).count("sale_facts.parquet") == 1
+
+
+def test_refresh_reads_only_the_dates_of_touched_months(spark, small_dir):
+    touched = jobs.sales_in_months(
+        sale_facts(spark, small_dir), [dt.date(2025, 3, 1), dt.date(2025, 4, 1)])
+    assert "GreaterThanOrEqual(sales_date,2025-03-01)" in plan_text(touched)
+    assert "LessThan(sales_date,2025-05-01)" in plan_text(touched)
+
+
 def test_csv_export_twice_leaves_one_copy(spark, small_dir, tmp_path):
     target = str(tmp_path / "sales")
     once = storage.sales_csv_export(spark, small_dir, target).count()
