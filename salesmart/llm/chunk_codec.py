@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.encoding import WordEncoder, encoder
-from salesmart.llm.text import Block, CODE, blocks
+from salesmart.llm.text import BASE, CODE, Block, blocks
 
-# Bytes that decide on a cut, and the mean length of a chunk.
+# Bytes that decide on a cut (a power of two), and the mean length of a chunk.
 WINDOW = 16
 CHUNK_BYTES = 512
 # Bytes of chunks that a Python worker remembers at most; beyond that it starts afresh.
@@ -31,12 +31,13 @@ WHITE = b" \t\n\r\x0b\x0c"
 
 def cuts(block: Block) -> np.ndarray:
     """Where chunks end: positions at which the rolling hash of the last bytes is zero."""
-    data = CODE[block.data]
-    if len(data) < WINDOW:
+    if len(block.data) < WINDOW:
         return np.zeros(0, np.int64)
-    rolling = np.zeros(len(data) - WINDOW + 1, np.uint64)
-    for i in range(WINDOW):
-        rolling = rolling * np.uint64(0x9E3779B97F4A7C15) + data[i : i + len(rolling)]
+    # Hashes of neighbouring spans combine, so each step doubles the window.
+    rolling, size = CODE[block.data], 1
+    while size < WINDOW:
+        rolling = rolling[:-size] * np.uint64(pow(BASE, size, 1 << 64)) + rolling[size:]
+        size *= 2
     return np.flatnonzero((rolling >> np.uint64(32)) % np.uint64(CHUNK_BYTES) == 0) + WINDOW
 
 
@@ -56,7 +57,6 @@ class ChunkEncoder:
         else:
             first = b"" if data[:1].isspace() else parts.pop(0)
             last = b"" if data[-1:].isspace() or not parts else parts.pop()
-            self.words.learn(parts)
             found = (first, self.words.encode(parts).tobytes(), last)
         self.size += len(data) + len(found[1] or b"") + 200
         if self.size > REMEMBERED_BYTES:
@@ -80,11 +80,7 @@ class ChunkEncoder:
         return np.frombuffer(b"".join([*found, self.word(open_word)]), "<u4")
 
     def word(self, word: bytes) -> bytes:
-        if not word:
-            return b""
-        if word not in self.words.known:
-            self.words.learn([word])
-        return self.words.known[word]
+        return self.words.encode([word]).tobytes() if word else b""
 
 
 _chunks: dict[str, ChunkEncoder] = {}
@@ -102,22 +98,18 @@ def encode_and_decode(docs: DataFrame, tokenizer: str) -> DataFrame:
         if tokenizer not in _chunks:
             _chunks[tokenizer] = ChunkEncoder(encoder(tokenizer))
         chunks = _chunks[tokenizer]
-        decode = chunks.words.tokenizer.decode_batch
         for batch in batches:
             for block in blocks(batch.column(1), lower=False):
                 data, cut, ids = block.data.tobytes(), cuts(block), []
-                whole = set(data.split()) if len(block.bounds) > 1 else set()
-                chunks.words.learn(whole)
+                chunks.words.learn(data.split())
                 for a, b in zip(block.bounds, block.bounds[1:], strict=False):
                     inner = cut[np.searchsorted(cut, a, "right") : np.searchsorted(cut, b)] - a
                     ids.append(chunks.encode(data[a:b], inner.tolist()))
                 bounds = np.r_[0, np.cumsum([len(x) for x in ids])].astype(np.int32)
                 values = pa.array(np.concatenate(ids).astype(np.int32))
                 rows = batch.column(0).slice(block.first, len(ids))
-                texts = pa.array(decode([x.tolist() for x in ids], skip_special_tokens=False), pa.string())
-                yield pa.RecordBatch.from_arrays(
-                    [rows, pa.ListArray.from_arrays(bounds, values), texts], ["doc_id", "ids", "decoded"]
-                )
+                lists = pa.ListArray.from_arrays(bounds, values)
+                yield pa.RecordBatch.from_arrays([rows, lists, chunks.words.decode(lists)], ["doc_id", "ids", "decoded"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return rows.mapInArrow(coded, "doc_id long, ids array<int>, decoded string")

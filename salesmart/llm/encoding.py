@@ -3,20 +3,27 @@
 Such a tokenizer encodes a text as it encodes its words one by one, so words
 seen before are looked up and only new ones reach the tokenizers library.
 Only ASCII white space separates words here; any other stays within a word for
-the library to treat.
+the library to treat.  Words that differ only in ASCII case or in closing
+punctuation share the work on their letters.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 VOCABULARY = "word_bpe_49k.json"
 # Words that a Python worker remembers at most; beyond that it starts afresh.
 REMEMBERED = 600_000
+# Latin letters, then ASCII punctuation: the tokenizer always parts the two, and lower-cases the letters.
+PLAIN_WORD = re.compile(rb"((?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+)([!-/:-@\[-`{-~]*)")
+WORD_END = "</w>"
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -33,21 +40,57 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[bytes, bytes] = {}
+        pieces = dict(map(reversed, self.tokenizer.get_vocab().items()))
+        self.pieces = pa.array([pieces.get(i, "") for i in range(max(pieces) + 1)])
+        self.closing = pc.ends_with(self.pieces, WORD_END).to_numpy(zero_copy_only=False)
 
     def learn(self, words: Iterable[bytes]) -> None:
         """Encode the words not yet known."""
-        fresh = list(set(words).difference(self.known))
+        fresh = set(words).difference(self.known)
         if len(self.known) + len(fresh) > REMEMBERED:
             self.known.clear()
-            fresh = list(set(words))
-        for at in range(0, len(fresh), 4096):
-            part = fresh[at : at + 4096]
+            fresh = set(words)
+        plain = [(w, m[1].lower(), m[2]) for w, m in zip(fresh, map(PLAIN_WORD.fullmatch, fresh), strict=True) if m]
+        self.learn_letters(list({stem for _, stem, _ in plain}.difference(self.known)))
+        self.learn_any(list((fresh.difference(w for w, _, _ in plain) | {t for _, _, t in plain}).difference(self.known)))
+        known = self.known
+        known.update([(w, known[stem] + known[tail]) for w, stem, tail in plain])
+
+    def learn_letters(self, stems: list[bytes]) -> None:
+        """Encode words of letters alone, many in one text: each ends with its only closing token."""
+        for at in range(0, len(stems), 512):
+            part = stems[at : at + 512]
+            ids = self.tokenizer.encode_batch_fast([b" ".join(part).decode()], add_special_tokens=False)[0].ids
+            ids = np.array(ids, "<u4")
+            ends, data = (4 * np.flatnonzero(self.closing[ids]) + 4).tolist(), ids.tobytes()
+            self.known.update((w, data[a:b]) for w, a, b in zip(part, [0, *ends[:-1]], ends, strict=True))
+
+    def learn_any(self, words: list[bytes]) -> None:
+        """Encode words one by one."""
+        for at in range(0, len(words), 4096):
+            part = words[at : at + 4096]
             found = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
             self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, found, strict=True))
 
     def encode(self, words: list[bytes]) -> np.ndarray:
         """Ids of a text given as its words."""
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
+        try:
+            found = b"".join(map(self.known.__getitem__, words))
+        except KeyError:
+            self.learn(words)
+            found = b"".join(map(self.known.__getitem__, words))
+        return np.frombuffer(found, "<u4")
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The text of each list of ids, special tokens included.
+
+        A tokenizer file without a decoder joins pieces by one space; any other
+        is left to the library.
+        """
+        if self.tokenizer.decoder is None:
+            pieces = self.pieces.take(ids.values)
+            return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, pieces), " ")
+        return pa.array(self.tokenizer.decode_batch(ids.to_pylist(), skip_special_tokens=False), pa.string())
 
 
 _encoders: dict[str, WordEncoder] = {}
