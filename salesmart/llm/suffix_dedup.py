@@ -43,6 +43,18 @@ SORTED_ROWS = 4096
 SPANS = "array<struct<start: int, end: int>>"
 
 
+def planes(values: np.ndarray) -> bytes:
+    """The bytes of whole numbers, all lowest ones first: high bytes repeat and compress well together."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def from_planes(data: bytes, kind: str, count: int = -1, offset: int = 0) -> np.ndarray:
+    """``count`` numbers of the type ``kind`` that ``planes`` wrote; all of them by default."""
+    width = np.dtype(kind).itemsize
+    found = np.frombuffer(data, np.uint8, -1 if count < 0 else count * width, offset)
+    return np.ascontiguousarray(found.reshape(width, -1).T).view(kind).ravel()
+
+
 def sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
     """``best`` over every window of ``width`` values."""
     done = 1
@@ -111,7 +123,7 @@ def packed_anchors(docs: DataFrame, cells: int) -> DataFrame:
                         names[block.first + rows].astype("<i8"), texts[rows], counts.astype("<u4"),
                         (at[own] - block.bounds[row[own]]).astype("<u4"), hashes[own].astype("<u4"),
                     )
-                    for column, value in zip(columns, (int(c), *(v.tobytes() for v in values)), strict=True):
+                    for column, value in zip(columns, (int(c), *map(planes, values)), strict=True):
                         column.append(value)
                 kinds = [pa.int32(), *[pa.binary()] * 5]
                 yield pa.RecordBatch.from_arrays(
@@ -147,7 +159,7 @@ def shared_anchors(packed: DataFrame, cells: int) -> DataFrame:
         parts = []
         for row in rows:
             kinds = {"ids": "<i8", "texts": "<u8", "counts": "<u4", "places": "<u4", "hashes": "<u4"}
-            ids, texts, counts, places, hashes = (np.frombuffer(row[k], kind) for k, kind in kinds.items())
+            ids, texts, counts, places, hashes = (from_planes(row[k], kind) for k, kind in kinds.items())
             anchor = (np.int64(row["cell"]) << 32) | hashes.astype(np.int64)
             parts.append((np.repeat(ids, counts), np.repeat(texts, counts), places, anchor))
         ids, texts, places, anchor = (np.concatenate(x) for x in zip(*parts, strict=True))
@@ -218,7 +230,7 @@ def surroundings(texts: DataFrame, shared: DataFrame, cells: int) -> DataFrame:
                         (at - begin)[one].astype(np.uint8), (end - begin)[one].astype(np.uint8),
                     )
                     around = [data[a:b] for a, b in zip(begin[one].tolist(), end[one].tolist(), strict=True)]
-                    packed.append(squeeze(b"".join([*(v.tobytes() for v in values), *around])))
+                    packed.append(squeeze(b"".join([*map(planes, values), *around])))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(used.astype(np.int32)), pa.array(np.diff(edges)[used].astype(np.int32)), pa.array(packed, pa.binary())],
                     ["cell", "count", "packed"],
@@ -287,7 +299,7 @@ def unpack(rows: list[dict]) -> tuple[np.ndarray, ...]:
     for row in rows:
         data, at, columns = expand(row["packed"]), 0, []
         for kind in ("<i8", "<i8", "<i4", "u1", "u1"):
-            columns.append(np.frombuffer(data, kind, row["count"], at))
+            columns.append(from_planes(data, kind, row["count"], at))
             at += columns[-1].nbytes
         parts.append((*columns, np.frombuffer(data, np.uint8, offset=at)))
     return tuple(np.concatenate(x) for x in zip(*parts, strict=True))
