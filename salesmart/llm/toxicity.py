@@ -27,7 +27,6 @@ SAMPLE_ROWS = 8_000
 # A word counts as telling when its documents are toxic this much beyond chance.
 LEAST_DOCUMENTS = 3
 LEAST_DEVIATIONS = 5.0
-MOST_WORDS = 500
 # Words also count by these leading bytes, so that inflected forms share a weight.
 STEM_BYTES = (4, 5, 6)
 
@@ -62,31 +61,42 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -60, 60)))
 
 
+def word_sums(at: np.ndarray, word: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
+    """Dampened sum of the weights of each document's words; document ``at[i]`` holds ``word[i]``."""
+    return np.bincount(at, weights[word], size) * dampened(np.bincount(at, minlength=size))
+
+
 def fit_cumulative_link(
-    x: np.ndarray, grade: np.ndarray, grades: int, steps: int = 400, rate: float = 0.1, ridge: float = 1e-4
+    at: np.ndarray, word: np.ndarray, words: int, grade: np.ndarray, grades: int,
+    steps: int = 600, rate: float = 0.1, ridge: float = 1e-4,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Shared weights and ascending thresholds that maximise the likelihood of ``grade``."""
+    """Shared weights and ascending thresholds that maximise the likelihood of ``grade``.
+
+    Document ``at[i]`` holds ``word[i]``, a number below ``words``; only these pairs take memory.
+    """
     # Rows without any word differ by grade alone and are counted, not repeated.
-    bare = ~x.any(axis=1)
+    total, bare = len(grade), np.bincount(at, minlength=len(grade)) == 0
     kinds, counts = np.unique(grade[bare], return_counts=True)
-    share_of = np.r_[np.ones(int((~bare).sum())), counts] / len(x)
-    x = np.r_[x[~bare], np.zeros((len(kinds), x.shape[1]), x.dtype)]
-    grade = np.r_[grade[~bare], kinds]
-    weights, base, gaps = np.zeros(x.shape[1]), 0.0, np.zeros(grades - 1)
-    moments = [np.zeros(x.shape[1] + grades) for _ in range(2)]
+    share_of = np.r_[np.ones(int((~bare).sum())), counts] / total
+    at, grade = (np.cumsum(~bare) - 1)[at], np.r_[grade[~bare], kinds]
+    size, row = len(grade), np.arange(len(grade))
+    scale = dampened(np.bincount(at, minlength=size))
+    weights, base, gaps = np.zeros(words), 0.0, np.zeros(grades - 1)
+    moments = [np.zeros(words + grades) for _ in range(2)]
     for step in range(1, steps + 1):
         thresholds = base + np.r_[0.0, np.cumsum(np.exp(gaps))]
-        reach = np.c_[np.ones(len(x)), sigmoid((x @ weights)[:, None] - thresholds), np.zeros(len(x))]
-        row = np.arange(len(x))
+        score = np.bincount(at, weights[word], size) * scale
+        reach = np.c_[np.ones(size), sigmoid(score[:, None] - thresholds), np.zeros(size)]
         share = np.maximum(reach[row, grade] - reach[row, grade + 1], 1e-12)
         slope = reach * (1 - reach)
         by_score = -(slope[row, grade] - slope[row, grade + 1]) / share * share_of
-        by_threshold = np.zeros((len(x), grades + 2))
+        by_threshold = np.zeros((size, grades + 2))
         by_threshold[row, grade] += slope[row, grade] / share * share_of
         by_threshold[row, grade + 1] -= slope[row, grade + 1] / share * share_of
         by_threshold = by_threshold.sum(axis=0)[1:-1]
         later = np.cumsum(by_threshold[::-1])[::-1]
-        gradient = np.r_[x.T @ by_score + ridge * weights, later[0], later[1:] * np.exp(gaps)]
+        by_word = np.bincount(word, (by_score * scale)[at], words)
+        gradient = np.r_[by_word + ridge * weights, later[0], later[1:] * np.exp(gaps)]
         moments[0] += 0.1 * (gradient - moments[0])
         moments[1] += 0.001 * (gradient**2 - moments[1])
         move = rate * moments[0] / (1 - 0.9**step) / (np.sqrt(moments[1] / (1 - 0.999**step)) + 1e-8)
@@ -107,7 +117,11 @@ def features(block: Block) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_severity(docs: DataFrame, labels: DataFrame, grades: int = GRADES) -> Severity:
-    """Learn from a bounded sample of labelled documents (labels.toxic: 0 or 1)."""
+    """Learn from a bounded sample of labelled documents (labels.toxic: 0 or 1).
+
+    Copies of a text say no more than the text itself, so each distinct text
+    counts once, with the label that most of its copies have.
+    """
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,41 +134,38 @@ def fit_severity(docs: DataFrame, labels: DataFrame, grades: int = GRADES) -> Se
                 row = pa.array(block.first + row[fresh])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(row), batch.column(2).take(row), pa.array(word[fresh].view(np.int64))],
-                    ["doc_id", "label", "word"],
+                    ["name", "label", "word"],
                 )
 
     scratch = Scratch(docs.sparkSession, "toxicity")
-    sample, _ = scratch.store(labelled_sample(docs, labels, "toxic", SAMPLE_ROWS))
     toxic = (F.col("label") > 0).cast("int")
-    size, bad_rate = sample.agg(F.count("*"), F.coalesce(F.avg(toxic), F.lit(0.0))).first()
+    copies = labelled_sample(docs, labels, "toxic", SAMPLE_ROWS)
+    texts = copies.groupBy("text").agg((F.avg(toxic) >= 0.5).cast("int").alias("label"))
+    sample, _ = scratch.store(texts.select(F.xxhash64("text").alias("name"), "text", "label"))
+    bad_rate = sample.agg(F.coalesce(F.avg("label"), F.lit(0.0))).first()[0]
     nothing = Severity(np.zeros(0, np.uint64), np.zeros(0), np.full(grades, 60.0), np.inf)
     if bad_rate in (0.0, 1.0):
         return nothing
-    held, _ = scratch.store(sample.mapInArrow(words, "doc_id long, label int, word long"))
-    seen = held.groupBy("word").agg(F.count("*").alias("n"), F.sum(toxic).alias("bad"))
+    held, _ = scratch.store(sample.mapInArrow(words, "name long, label int, word long"))
+    seen = held.groupBy("word").agg(F.count("*").alias("n"), F.sum("label").alias("bad"))
     beyond = (F.col("bad") - F.col("n") * bad_rate) / F.sqrt(F.col("n") * bad_rate * (1 - bad_rate))
-    telling = (
-        seen.where((F.col("bad") >= LEAST_DOCUMENTS) & (beyond >= LEAST_DEVIATIONS))
-        .orderBy(beyond.desc(), "word").limit(MOST_WORDS).select("word")
-    )
-    hits = held.join(F.broadcast(telling), "word").select("doc_id", "word").toPandas()
-    if hits.empty:
+    telling = seen.where((F.col("bad") >= LEAST_DOCUMENTS) & (beyond >= LEAST_DEVIATIONS)).select("word")
+    hits = held.join(F.broadcast(telling), "word").select("name", "word").toArrow()
+    if not len(hits):
         return nothing
-    each = sample.select("doc_id", toxic.alias("toxic"), F.length("text").alias("size")).toPandas()
+    each = sample.select("name", "label", F.coalesce(F.length("text"), F.lit(0)).alias("size")).toArrow()
+    name, bad, size = (column.to_numpy() for column in each.sort_by("name").columns)
+    at = np.searchsorted(name, hits["name"].to_numpy())
     word, column = np.unique(hits["word"].to_numpy().view(np.uint64), return_inverse=True)
-    each = each.drop_duplicates("doc_id").reset_index(drop=True)
-    x = np.zeros((len(each), len(word)), np.float32)
-    place = dict(zip(each["doc_id"], each.index, strict=True))
-    x[hits["doc_id"].map(place).to_numpy(), column] = 1
+    order = np.lexsort((column, at))
+    at, column, bad = at[order], column[order], bad > 0
     # Toxic documents are graded by how many telling words they hold for their length.
-    bad = each["toxic"].to_numpy() > 0
-    dense = x.sum(axis=1) / np.maximum(each["size"].fillna(0).to_numpy(), 1)
+    dense = np.bincount(at, minlength=len(name)) / np.maximum(size, 1)
     known = dense[bad & (dense > 0)]
     steps = np.quantile(known, np.arange(1, grades) / grades) if len(known) else np.zeros(0)
     grade = np.where(bad, 1 + np.searchsorted(steps, dense, "right"), 0)
-    x *= dampened(x.sum(axis=1))[:, None]
-    weights, thresholds = fit_cumulative_link(x, grade, grades)
-    severity = sigmoid((x @ weights)[:, None] - thresholds).sum(axis=1)
+    weights, thresholds = fit_cumulative_link(at, column, len(word), grade, grades)
+    severity = sigmoid(word_sums(at, column, weights, len(name))[:, None] - thresholds).sum(axis=1)
     return Severity(word, weights, thresholds, best_cut(severity, bad))
 
 
@@ -167,7 +178,7 @@ def grade_chances(texts: pa.Array, model: Severity) -> np.ndarray:
         hit = at < len(model.words)
         row, word = np.divmod(np.unique(row[hit] * len(model.words) + at[hit]), max(len(model.words), 1))
         size = len(block.bounds) - 1
-        sums.append(np.bincount(row, model.weights[word], size) * dampened(np.bincount(row, minlength=size)))
+        sums.append(word_sums(row, word, model.weights, size))
     return sigmoid(np.concatenate(sums)[:, None] - model.thresholds)
 
 

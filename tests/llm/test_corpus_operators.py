@@ -232,6 +232,21 @@ def test_classifiers_hold_on_documents_they_never_saw(spark, mid_dir, docs, empt
     assert language_id.identify(empty, language_id.fit_languages(empty, pieces)).count() == 0
 
 
+def test_a_much_copied_toxic_text_hides_no_other_toxic_words(spark):
+    # Made-up words stand for toxic ones.
+    rng = np.random.default_rng(8)
+    bad = [3 * c for c in "abcdefghij"]
+    copied = " ".join("".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 7)) for _ in range(400)) + " " + " ".join(bad[:5])
+    toxic = [f"{passage(i, 30)} {' '.join(rng.choice(bad[5 * (i >= 40) :], 4, replace=False))}" for i in range(60)]
+    texts = [passage(1000 + i, 34) for i in range(600)] + toxic + [copied] * 300
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = frame.select("doc_id", (F.col("doc_id") >= 600).cast("int").alias("toxic"))
+    held = (F.col("doc_id") >= 640) & (F.col("doc_id") < 660)
+    found = by_id(toxicity.score_severity(frame, toxicity.fit_severity(frame, labels.where(~held))))
+    assert all(found[i]["toxic"] for i in range(640, 661))
+    assert not any(found[i]["toxic"] for i in range(600))
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, small_dir):
     import corpus_pipeline
 
