@@ -9,6 +9,9 @@ holds the item's question and its answer.
 
 Impacts are divided by the item's score for its own text, so that the
 threshold is the same share for short and long items.
+
+Items of a few words share them with many passages by chance.  These count only
+where a document holds all their words and signs, one after another.
 """
 
 from __future__ import annotations
@@ -21,7 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.text import blocks, filter_texts, find, tokens
+from salesmart.llm.text import (
+    BASE, KIND, SYMBOL, Block, Tokens, blocks, filter_texts, find, powers, span_hashes, tokens,
+)
 
 # Tokens per indexed part of an item.  A passage is twice as long and starts every PART
 # tokens, so that some passage holds any copied part whole.
@@ -33,7 +38,7 @@ LEAST_SCORE = 0.6
 LEAST_OVERLAP = 0.75
 # The last share of an item's tokens is its answer.
 ANSWER_SHARE = 0.25
-# Items shorter than this say too little to tell a copy from chance.
+# Items with fewer tokens than this are searched word by word.
 LEAST_TOKENS = 8
 # Largest benchmark, in tokens, that the index may hold on every executor.
 MOST_TOKENS = 20_000_000
@@ -53,11 +58,78 @@ class Index(NamedTuple):
     names: np.ndarray
 
 
-def build_index(benchmark: DataFrame) -> Index | None:
-    """Index the test items (item_id, text); None when no item is long enough.
+class Phrases(NamedTuple):
+    """Short items: their first words, their numbers of words, and by sorted hash of all words their ids."""
+
+    first: np.ndarray
+    sizes: np.ndarray
+    keys: np.ndarray
+    names: np.ndarray
+
+
+class Items(NamedTuple):
+    """All test items, the long ones indexed and the short ones as phrases."""
+
+    index: Index | None
+    phrases: Phrases | None
+
+
+def characters(data: np.ndarray, signs: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the characters that are words of their own.
+
+    These are the characters of scripts without spaces between words, such as
+    Chinese, Japanese and Thai, and with ``signs`` all punctuation.
+    """
+    lead = np.flatnonzero(data >= (0xC2 if signs else 0xE0))
+    kind, follow = data[lead], data[lead + 1]
+    # From U+3000 on; Thai, Lao and Tibetan; Burmese and Khmer.
+    own = (kind >= 0xE3) | ((kind == 0xE0) & (follow >= 0xB8))
+    own |= (kind == 0xE1) & np.isin(follow, (0x80, 0x81, 0x82, 0x9E, 0x9F))
+    if signs:
+        own |= (kind == 0xC2) | (kind == 0xE2)
+    start, kind = lead[own], kind[own]
+    end = start + 2 + (kind >= 0xE0) + (kind >= 0xF0)
+    if signs:
+        plain = np.flatnonzero(KIND[data] == SYMBOL)
+        start, end = np.r_[start, plain], np.r_[end, plain + 1]
+    return start, end
+
+
+def terms_of(block: Block) -> Tokens:
+    """The tokens of a block under the hashes that the index knows.
 
-    Items longer than a part are indexed in several parts of the same id.
+    Single characters say little, so one that is a word of its own goes by the
+    hash of itself and the next; the last of a run goes by that of its pair.
     """
+    start, end = characters(block.data)
+    if not len(start):
+        return tokens(block)
+    seen = tokens(block, np.r_[start, end])
+    single = np.zeros(len(block.data) + 1, bool)
+    single[start] = True
+    single = single[seen.start]
+    joined = np.zeros(len(single) + 1, bool)
+    joined[1:-1] = single[1:] & single[:-1] & (seen.start[1:] == seen.end[:-1])
+    joined[seen.rows] = False
+    before, after = joined[:-1], joined[1:]
+    pair = seen.hash.copy()
+    pair[:-1] = seen.hash[:-1] * np.uint64(BASE) + seen.hash[1:]
+    found = np.where(after, pair, seen.hash)
+    last = np.flatnonzero(before & ~after)
+    found[last] = pair[last - 1]
+    return seen._replace(hash=found)
+
+
+def words_of(block: Block) -> tuple[Tokens, np.ndarray]:
+    """The words and single signs of a block, and the sums that ``span_hashes`` needs for runs of them."""
+    seen = tokens(block, np.concatenate(characters(block.data, signs=True)))
+    sums = np.zeros(len(seen.hash) + 1, np.uint64)
+    np.cumsum(seen.hash * powers(BASE, len(seen.hash))[: len(seen.hash)], out=sums[1:])
+    return seen, sums
+
+
+def build_items(benchmark: DataFrame) -> Items | None:
+    """Prepare the test items (item_id, text) for the search; None when no item has a word or sign."""
     rows = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select(
         F.col("item_id").cast("long"), F.col("text").cast("string")
     )
@@ -65,17 +137,32 @@ def build_index(benchmark: DataFrame) -> Index | None:
     if size > 8 * MOST_TOKENS:
         raise ValueError("the benchmark is too large for one index; pass it in several parts")
     table = rows.distinct().orderBy("item_id", "text").toArrow().combine_chunks()
-    parts = []
+    parts, short = [], []
     column = table.column(1).combine_chunks()
     for block in blocks(column):
-        seen = tokens(block)
+        seen, (words, sums) = terms_of(block), words_of(block)
+        whole = span_hashes(sums, words.rows[:-1], words.rows[1:])
         for i, (a, b) in enumerate(zip(seen.rows, seen.rows[1:], strict=False)):
-            if b - a < LEAST_TOKENS:
-                continue
-            for part in np.array_split(seen.hash[a:b], -(-(b - a) // PART)):
-                parts.append((table.column(0)[block.first + i].as_py(), part))
-    if not parts:
+            name = table.column(0)[block.first + i].as_py()
+            if b - a >= LEAST_TOKENS:
+                parts += [(name, part) for part in np.array_split(seen.hash[a:b], -(-(b - a) // PART))]
+            elif b > a:
+                begin, end = words.rows[i : i + 2]
+                short.append((whole[i], name, words.hash[begin], end - begin))
+    if not parts and not short:
         return None
+    return Items(build_index(parts) if parts else None, build_phrases(short) if short else None)
+
+
+def build_phrases(short: list[tuple]) -> Phrases:
+    """Phrases from (hash of all words, item id, hash of the first word, number of words) of each item."""
+    keys, names, first, sizes = map(np.array, zip(*short, strict=True))
+    order = np.lexsort((names, keys))
+    return Phrases(np.unique(first), np.unique(sizes), keys[order], names[order])
+
+
+def build_index(parts: list[tuple[int, np.ndarray]]) -> Index:
+    """Index (item id, terms) of the long items; those longer than a part have several of the same id."""
     # Items of similar length share a block, which keeps its bounds close.
     parts.sort(key=lambda x: len(x[1]))
     names, sizes = [name for name, _ in parts], [len(part) for _, part in parts]
@@ -154,23 +241,43 @@ def score_items(held: np.ndarray, hopeful: np.ndarray, index: Index) -> Iterator
             yield int(i), float(score[i])
 
 
-def items_in(texts: pa.Array, index: Index) -> dict[tuple[int, int], float]:
+def phrases_in(block: Block, phrases: Phrases) -> Iterator[tuple[int, int]]:
+    """(text, item id) for each short item whose words follow one another in a text of the block."""
+    seen, sums = words_of(block)
+    begin = np.flatnonzero(find(phrases.first, seen.hash) < len(phrases.first))
+    row = np.searchsorted(seen.rows, begin, "right") - 1
+    for size in phrases.sizes:
+        fits = begin + size <= seen.rows[row + 1]
+        keys = span_hashes(sums, begin[fits], begin[fits] + size)
+        at = find(phrases.keys, keys)
+        held = at < len(phrases.keys)
+        for pair in np.unique(row[fits][held] * len(phrases.keys) + at[held]):
+            text, at_first = divmod(int(pair), len(phrases.keys))
+            same = np.searchsorted(phrases.keys, phrases.keys[at_first], "right")
+            for name in phrases.names[at_first:same]:
+                yield text, int(name)
+
+
+def items_in(texts: pa.Array, items: Items) -> dict[tuple[int, int], float]:
     """Best score by (row, item id) over all passages of each text."""
     found: dict[tuple[int, int], float] = {}
     for block in blocks(texts):
-        seen = tokens(block)
-        for row, item, score in matches(find(index.terms, seen.hash), seen.rows, index):
-            key = block.first + row, int(index.names[item])
-            found[key] = max(score, found.get(key, 0.0))
+        if items.index:
+            seen = terms_of(block)
+            for row, item, score in matches(find(items.index.terms, seen.hash), seen.rows, items.index):
+                key = block.first + row, int(items.index.names[item])
+                found[key] = max(score, found.get(key, 0.0))
+        if items.phrases:
+            found.update({(block.first + row, name): 1.0 for row, name in phrases_in(block, items.phrases)})
     return found
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no test item, with all their columns."""
-    index = build_index(benchmark)
-    if index is None:
+    items = build_items(benchmark)
+    if items is None:
         return docs
-    shared = docs.sparkSession.sparkContext.broadcast(index)
+    shared = docs.sparkSession.sparkContext.broadcast(items)
 
     def clean(texts: pa.Array) -> np.ndarray:
         keep = np.ones(len(texts), bool)
@@ -183,15 +290,16 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, score) for every test item that a document of ``docs`` holds.
 
-    ``score`` is the best passage's share of the item's own BM25 score.  Null
-    and empty texts hold nothing; without usable items the result is empty.
-    The index of the benchmark is sent to every executor; its size is checked.
+    ``score`` is the best passage's share of the item's own BM25 score, and 1
+    for items of a few words, which are found word by word: an item of one word
+    is in every document with that word.  Null and empty texts hold nothing;
+    without usable items the result is empty.  The index of the benchmark is sent to every executor; its size is checked.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    index = build_index(benchmark)
-    if index is None:
+    items = build_items(benchmark)
+    if items is None:
         return rows.select("doc_id", F.lit(0).cast("long").alias("item_id"), F.lit(0.0).alias("score")).limit(0)
-    shared = docs.sparkSession.sparkContext.broadcast(index)
+    shared = docs.sparkSession.sparkContext.broadcast(items)
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

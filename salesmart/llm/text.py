@@ -94,8 +94,11 @@ def span_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     return value ^ (value >> np.uint64(29))
 
 
-def tokens(block: Block) -> Tokens:
-    """Every token of a block with its span and hash, in reading order."""
+def tokens(block: Block, cuts: np.ndarray | None = None) -> Tokens:
+    """Every token of a block with its span and hash, in reading order.
+
+    ``cuts`` are further bytes at which a new token starts.
+    """
     size = len(block.data)
     if not size:
         none = np.zeros(0, np.int64)
@@ -104,6 +107,8 @@ def tokens(block: Block) -> Tokens:
     fresh = np.ones(size + 1, bool)
     np.not_equal(kind[1:], kind[:-1], out=fresh[1:size])
     fresh[block.bounds] = True
+    if cuts is not None:
+        fresh[cuts] = True
     cut = np.flatnonzero(fresh)
     visible = kind[cut[:-1]] != SPACE
     start, end = cut[:-1][visible], cut[1:][visible]

@@ -202,6 +202,22 @@ def test_benchmark_items_are_found_and_nothing_else(spark, docs, empty):
     assert decontamination.contaminated(empty, items).count() == 0
 
 
+def test_short_benchmark_items_are_found_word_by_word(spark):
+    items = [(1, "Capital of Peru? Lima."), (2, "capital of peru? lima."), (3, "法国的首都是哪里？巴黎"), (4, "ที่ไหน"), (5, "海")]
+    items += [(6, "7+8=15"), (7, " \n"), (8, "水在标准大气压下加热到一百度时会发生什么变化？它会沸腾并变成水蒸气。")]
+    texts = [
+        "He asked: “Capital of Peru? Lima.” Then he left.", "The capital of Peru is not far; Lima it is.",
+        "请看这道题：法国的首都是哪里？巴黎。谢谢", "巴黎是法国的首都", "เขาอยู่ที่ไหนครับ", "(7+8=15)", "17+8=15", "7+8=1", "大海很蓝",
+        "题目如下：水在标准大气压下加热到一百度时会发生什么变化？它会沸腾并变成水蒸气。下一题", None, "Capital of Peru?", "Lima.",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.contaminated(docs, benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(0, 1), (0, 2), (2, 3), (4, 4), (5, 6), (8, 5), (9, 8)}
+    left = decontamination.without_contaminated(docs, benchmark.where("item_id < 4"))
+    assert sorted(r["doc_id"] for r in left.collect()) == [1, *range(3, 13)]
+
+
 def test_classifiers_hold_on_documents_they_never_saw(spark, mid_dir, docs, empty):
     stored, labels = read_table(spark, mid_dir, "documents"), read_table(spark, mid_dir, "labels")
     held = training.fold(F.col("doc_id"), 5) == 0
