@@ -14,6 +14,10 @@ can be any:
     stand side by side.
 
 Exact copies of a text count once, as the smallest doc_id that holds it.
+
+An anchor of very many documents would overfill its task.  The strings around
+such crowded anchors, which a sample of the documents shows, are grouped by
+their hashes instead, spread over all tasks.
 """
 
 from __future__ import annotations
@@ -23,12 +27,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.storage import Scratch
 from salesmart.llm.suffix_sort import suffix_array
-from salesmart.llm.text import blocks, prefix_hashes, span_hashes
+from salesmart.llm.text import blocks, find, prefix_hashes, span_hashes
 
 LENGTH = 50
 ANCHOR = 16
@@ -39,6 +44,9 @@ AROUND = 2 * LENGTH - ANCHOR
 CELL_BYTES = 32 << 20
 # Surroundings that one suffix sort takes.
 SORTED_ROWS = 4096
+# One document in SAMPLED shows which anchors are crowded: those it finds CROWD times or more.
+SAMPLED = 32
+CROWD = 512
 
 SPANS = "array<struct<start: int, end: int>>"
 
@@ -89,11 +97,60 @@ def anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return chosen, hashes[chosen], np.lib.stride_tricks.sliding_window_view(padded, REACH)
 
 
-def packed_anchors(docs: DataFrame, cells: int) -> DataFrame:
+def crowded_anchors(docs: DataFrame) -> np.ndarray:
+    """Sorted hashes of the anchors that very many places of the documents hold."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch.column(0), 1 << 19, lower=False):
+                found, n = np.unique(anchors(block.data, block.bounds)[1], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["anchor", "n"])
+
+    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0).select("text")
+    counts = sample.mapInArrow(counted, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    found = counts.where(F.col("n") >= CROWD).select("anchor").toArrow()
+    return np.sort(found["anchor"].to_numpy().view(np.uint64))
+
+
+def crowded_stretches(docs: DataFrame, crowded: Broadcast, scratch: Scratch) -> DataFrame:
+    """(doc_id, start, end) of the strings with a crowded anchor that a smaller doc_id holds."""
+
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch.column(1), 1 << 19, lower=False):
+                at, hashes, least = anchors(block.data, block.bounds)
+                own = find(crowded.value, hashes) < len(crowded.value)
+                at, hashes = at[own], hashes[own]
+                nth, shift = np.nonzero(least[at] == hashes[:, None])
+                start = np.unique(at[nth] - (REACH - 1) + shift)
+                row = np.searchsorted(block.bounds, start, "right") - 1
+                key = span_hashes(prefix_hashes(block.data), start, start + LENGTH)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column(0).take(pa.array(block.first + row)),
+                        pa.array((start - block.bounds[row]).astype(np.int32)), pa.array(key.view(np.int64)),
+                    ],
+                    ["doc_id", "start", "key"],
+                )
+
+    held, _ = scratch.store(docs.select("doc_id", "text").mapInArrow(strings, "doc_id long, start int, key long"))
+    firsts, _ = scratch.store(
+        held.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
+        .where("first < last").select("key", "first", "n")
+    )
+    # Frequent strings are few, so each task gets all of them; only rare ones are dealt out by key.
+    frequent = F.broadcast(firsts.where(F.col("n") > SORTED_ROWS).select("key", "first"))
+    rare = firsts.where(F.col("n") <= SORTED_ROWS).select("key", "first")
+    found = held.join(frequent, "key").unionByName(held.join(frequent, "key", "left_anti").join(rare, "key"))
+    return found.where("doc_id > first").select("doc_id", "start", (F.col("start") + LENGTH).alias("end"))
+
+
+def packed_anchors(docs: DataFrame, cells: int, crowded: Broadcast) -> DataFrame:
     """(cell, ids, texts, counts, places, hashes): the anchors of some documents by hash cell.
 
     The columns besides ``cell`` are packed integers: doc_id and text hash of
     the documents, their numbers of anchors, and place and hash of each anchor.
+    Crowded anchors are left out.
     """
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,6 +164,9 @@ def packed_anchors(docs: DataFrame, cells: int) -> DataFrame:
                 for a, b in zip(cut, cut[1:], strict=False):
                     low, high = block.bounds[a], block.bounds[b]
                     found, value, _ = anchors(block.data[low:high], block.bounds[a : b + 1] - low)
+                    if len(crowded.value):
+                        other = find(crowded.value, value) == len(crowded.value)
+                        found, value = found[other], value[other]
                     at.append(found + low)
                     hashes.append(value)
                 at, hashes = np.concatenate([*at, np.zeros(0, np.int64)]), np.concatenate([*hashes, np.zeros(0, np.uint64)])
@@ -401,8 +461,11 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     named, _ = scratch.store(named)
     total = named.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
     cells = 1 + total // CELL_BYTES
-    shared = shared_anchors(packed_anchors(known, cells), cells)
+    crowded = docs.sparkSession.sparkContext.broadcast(crowded_anchors(known))
+    shared = shared_anchors(packed_anchors(known, cells, crowded), cells)
     stretches = repeated_stretches(surroundings(packed_texts(known), shared, 4 * cells), 4 * cells)
+    if len(crowded.value):
+        stretches = stretches.unionByName(crowded_stretches(known, crowded, scratch))
     # Later copies of a whole text go entirely.
     firsts, _ = scratch.store(
         named.where(F.col("size") >= LENGTH).groupBy("name").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))

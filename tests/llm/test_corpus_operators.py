@@ -181,18 +181,35 @@ def test_suffix_array_sorts_suffixes():
         assert suffix_array(np.array(text, np.int64)).tolist() == sorted(range(len(text)), key=lambda i: text[i:])
 
 
-def test_repeated_passages_go_byte_by_byte(docs, empty):
-    found, seen = by_id(suffix_dedup.without_repeats(docs)), set()
-    for i, text in enumerate(TEXTS):
+def check_passages(found: dict, texts: list) -> None:
+    seen = set()
+    for i, text in enumerate(texts):
         data = (text or "").encode()
         strings = [data[k : k + 50] for k in range(len(data) - 49)]
         gone = {k + j for k, s in enumerate(strings) if s in seen for j in range(50)}
         seen.update(strings)
         assert found[i]["kept"] == bytes(b for k, b in enumerate(data) if k not in gone)
         assert sum(s["end"] - s["start"] for s in found[i]["spans"]) == len(gone)
+
+
+def test_repeated_passages_go_byte_by_byte(docs, empty):
+    check_passages(by_id(suffix_dedup.without_repeats(docs)), TEXTS)
     assert suffix_dedup.without_repeats(empty).count() == 0
 
 
+def test_a_passage_of_very_many_documents_is_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "CROWD", 8)
+    monkeypatch.setattr(suffix_dedup, "SORTED_ROWS", 300)
+    line = "Licensed to everyone: copy, change and share this text as you like, but keep this line."
+    texts = [f"{passage(i, 9)} {line[i % 7 :]} {passage(i % 90, 12)}" if i % 3 else passage(i, 20) for i in range(900)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    crowded = spark.sparkContext.broadcast(suffix_dedup.crowded_anchors(frame))
+    assert len(crowded.value)
+    dealt = suffix_dedup.shared_anchors(suffix_dedup.packed_anchors(frame, 1, crowded), 1)
+    assert dealt.groupBy("anchor").count().agg(F.max("count")).first()[0] < 600
+    check_passages(by_id(suffix_dedup.without_repeats(frame)), texts)
+
+
 def test_benchmark_items_are_found_and_nothing_else(spark, docs, empty):
     items = spark.createDataFrame([(7, TEST_ITEM), (8, None), (9, ""), (None, "x")], "item_id long, text string")
     assert [(r["doc_id"], r["item_id"]) for r in decontamination.contaminated(docs, items).collect()] == [(14, 7)]
