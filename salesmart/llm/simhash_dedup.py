@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from salesmart.llm.components import connected_components, local_roots
 from salesmart.llm.storage import Scratch
@@ -63,16 +64,18 @@ def fingerprint(text: bytes, words: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(total * 2 > count, bitorder="little").tobytes(), "little")
 
 
+def text_prints(column: pa.Array, words: int) -> pa.Array:
+    """Fingerprint of each text as a signed number; null reads as empty."""
+    texts = pc.fill_null(column.cast(pa.large_binary()), b"")
+    return pa.array(np.fromiter((fingerprint(t.as_py(), words) for t in texts), np.uint64, len(texts)).view(np.int64))
+
+
 def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     """(doc_id, print) for each document; null texts read as empty."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = pc.fill_null(batch.column(1).cast(pa.large_binary()), b"")
-            prints = np.fromiter((fingerprint(t.as_py(), words) for t in texts), np.uint64, len(texts))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(prints.view(np.int64))], ["doc_id", "print"]
-            )
+            yield pa.RecordBatch.from_arrays([batch.column(0), text_prints(batch.column(1), words)], ["doc_id", "print"])
 
     kept = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string"))
     return kept.mapInArrow(hashed, "doc_id long, print long")
@@ -172,16 +175,11 @@ def print_links(prints: DataFrame, limit: int = MAX_DISTANCE) -> DataFrame:
     )
 
 
-def simhash_groups(
-    docs: DataFrame, words: int = SHINGLE_WORDS, limit: int = MAX_DISTANCE
-) -> DataFrame:
-    """(doc_id, print, component_id, kept) for each row of ``docs`` (doc_id, text).
+def grouped_prints(docs: DataFrame, words: int, limit: int) -> tuple[DataFrame, DataFrame]:
+    """(doc_id, print) of all rows, and (print, component, component_id) of each distinct print.
 
-    ``component_id`` is the smallest doc_id reachable over documents whose
-    fingerprints differ in at most ``limit`` bits; ``kept`` marks that document.
-    Null and empty texts have fingerprint zero and link like any other.  Rows
-    that repeat a doc_id are returned as often as they occur; an empty table
-    gives an empty result.
+    ``component`` names the group; a doc_id that several texts have can be the
+    smallest of several groups.
     """
     scratch = Scratch(docs.sparkSession, "simhash")
     marked, _ = scratch.store(fingerprints(docs, words))
@@ -192,14 +190,55 @@ def simhash_groups(
         roots.select(F.col("node").alias("print"), "component"), "print", "left"
     ).select("print", "id", F.coalesce("component", "print").alias("component"))
     smallest = named.groupBy("component").agg(F.min("id").alias("component_id"))
-    groups, _ = scratch.store(named.join(smallest, "component").select("print", "component_id"))
+    groups, _ = scratch.store(named.join(smallest, "component").select("print", "component", "component_id"))
+    return marked, groups
+
+
+def simhash_groups(
+    docs: DataFrame, words: int = SHINGLE_WORDS, limit: int = MAX_DISTANCE
+) -> DataFrame:
+    """(doc_id, print, component_id, kept) for each row of ``docs`` (doc_id, text).
+
+    ``component_id`` is the smallest doc_id reachable over documents whose
+    fingerprints differ in at most ``limit`` bits; ``kept`` marks that document.
+    Null and empty texts have fingerprint zero and link like any other.  Rows
+    that repeat a doc_id are returned as often as they occur; an empty table
+    gives an empty result.
+    """
+    marked, groups = grouped_prints(docs, words, limit)
     return marked.join(groups, "print").select(
         "doc_id", "print", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
     )
 
 
 def without_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, limit: int = MAX_DISTANCE) -> DataFrame:
-    """The documents left when one of each SimHash group stays, the smallest doc_id."""
-    kept = simhash_groups(docs, words, limit).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    # The small side is hashed, so the texts pass through without being sorted.
-    return docs.join(kept.hint("shuffle_hash"), docs["doc_id"].eqNullSafe(kept["_kept"]), "left_semi")
+    """The documents left when one row of each SimHash group stays, that of the smallest doc_id.
+
+    Where several rows of a group have that doc_id, the one with the smallest text stays.
+    """
+    marked, groups = grouped_prints(docs, words, limit)
+    first = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    ids = marked.join(groups, "print").groupBy(F.col("doc_id").alias("_kept")).agg(
+        F.count("*").alias("rows"), F.max(first).alias("first")
+    )
+    kept, _ = Scratch(docs.sparkSession, "simhash").store(ids.where("first").select("_kept", "rows"))
+
+    def rows_of(ids: DataFrame) -> DataFrame:
+        # The small side is hashed, so the texts pass through without being sorted.
+        return docs.join(ids.hint("shuffle_hash"), docs["doc_id"].eqNullSafe(ids["_kept"]), "left_semi")
+
+    if kept.where("rows > 1").isEmpty():
+        return rows_of(kept)
+
+    def printed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("_print", text_prints(batch.column("text"), words))
+
+    repeated = rows_of(kept.where("rows > 1"))
+    repeated = repeated.mapInArrow(printed, StructType([*docs.schema.fields, StructField("_print", LongType())]))
+    # An aggregate picks the row, so many repeats of one document never meet in one task.
+    one = (
+        repeated.join(groups.withColumnRenamed("print", "_print"), "_print").where(first).groupBy("component")
+        .agg(F.min_by(F.struct(*docs.columns), F.coalesce("text", F.lit(""))).alias("row"))
+    )
+    return rows_of(kept.where("rows = 1")).unionByName(one.select("row.*"))

@@ -88,6 +88,13 @@ def test_simhash_groups_match_brute_force(docs, empty):
     assert simhash_dedup.simhash_groups(empty).count() == 0
 
 
+def test_rows_that_repeat_a_doc_id_leave_one_row_a_group(spark):
+    a, b, c = passage(1, 60), passage(2, 60), passage(3, 60)
+    rows = [(1, a), (1, a), (1, b), (2, a), (3, c), (4, c), (4, passage(4, 60)), (5, None), (5, None), (None, passage(5, 60))]
+    left = simhash_dedup.without_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, left), key=str) == sorted([(1, a), (1, b), (3, c), rows[6], (5, None), rows[9]], key=str)
+
+
 def test_gray_index_loses_no_pair():
     rng = np.random.default_rng(4)
     base = rng.integers(0, 1 << 62, 60, dtype=np.uint64)
