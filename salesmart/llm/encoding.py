@@ -18,6 +18,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from salesmart.llm.text import WORD_KIND, Block, find, tokens
+
 VOCABULARY = "word_bpe_49k.json"
 # Words that a Python worker remembers at most; beyond that it starts afresh.
 REMEMBERED = 600_000
@@ -101,3 +103,81 @@ def encoder(path: str) -> WordEncoder:
     if path not in _encoders:
         _encoders[path] = WordEncoder(path)
     return _encoders[path]
+
+
+def ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """All indexes of the given ranges, one range after another."""
+    before = np.cumsum(size) - size
+    return np.repeat(start - before, size) + np.arange(int(size.sum()))
+
+
+class BlockEncoder:
+    """Encodes whole blocks of texts: words are looked up by their hashes, all at once.
+
+    Only words not seen before become Python objects.  The bytes of every word
+    are compared with those behind its hash, so no chance collision can pass.
+    """
+
+    def __init__(self, words: WordEncoder):
+        self.words = words
+        self.forget()
+
+    def forget(self) -> None:
+        """Start afresh with no known word."""
+        self.keys, self.places = np.zeros(0, np.uint64), np.zeros((0, 4), np.int64)
+        self.ids, self.letters = np.zeros(0, "<u4"), np.zeros(0, np.uint8)
+
+    def learn(self, keys: np.ndarray, words: list[bytes]) -> None:
+        """Add words under their hashes."""
+        self.words.learn(words)
+        ids = [self.words.known[w] for w in words]
+        sizes = np.array([[len(x) // 4, len(w)] for x, w in zip(ids, words, strict=True)], np.int64)
+        starts = np.cumsum(sizes, axis=0) - sizes + (len(self.ids), len(self.letters))
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(ids), "<u4")])
+        self.letters = np.concatenate([self.letters, np.frombuffer(b"".join(words), np.uint8)])
+        places = np.concatenate([self.places, np.hstack([starts, sizes])])
+        keys = np.concatenate([self.keys, keys])
+        order = np.argsort(keys)
+        self.keys, self.places = keys[order], places[order]
+
+    def encode(self, block: Block, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts of a block, each closed by ``end``, and where each text's ids stop."""
+        found = tokens(block, kinds=WORD_KIND)
+        at = find(self.keys, found.hash)
+        if (fresh := np.flatnonzero(at == len(self.keys))).size:
+            keys, first = np.unique(found.hash[fresh], return_index=True)
+            if len(self.keys) and len(self.keys) + len(keys) > REMEMBERED:
+                self.forget()
+                return self.encode(block, end)
+            first, data = fresh[first], block.data.tobytes()
+            spans = zip(found.start[first].tolist(), found.end[first].tolist(), strict=True)
+            self.learn(keys, [data[a:b] for a, b in spans])
+            at = find(self.keys, found.hash)
+        ids_at, letters_at, n_ids, n_letters = self.places[at].T
+        size = found.end - found.start
+        if (size != n_letters).any() or (
+            self.letters[ranges(letters_at, size)] != block.data[ranges(found.start, size)]
+        ).any():
+            return self.encode_words(block, end)
+        text = np.repeat(np.arange(len(block.bounds) - 1), np.diff(found.rows))
+        bounds = np.r_[0, np.cumsum(n_ids)][found.rows[1:]] + np.arange(1, len(block.bounds))
+        ids = np.full(int(bounds[-1]), end, "<u4")
+        ids[np.arange(int(n_ids.sum())) + np.repeat(text, n_ids)] = self.ids[ranges(ids_at, n_ids)]
+        return ids, bounds
+
+    def encode_words(self, block: Block, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """The same word by word, for a block in which two words share a hash."""
+        data = block.data.tobytes()
+        texts = [data[a:b].split() for a, b in zip(block.bounds, block.bounds[1:], strict=False)]
+        ids = [np.append(self.words.encode(words), np.uint32(end)) for words in texts]
+        return np.concatenate(ids), np.cumsum([len(x) for x in ids])
+
+
+_block_encoders: dict[str, BlockEncoder] = {}
+
+
+def block_encoder(path: str) -> BlockEncoder:
+    """The worker's block encoder for a tokenizer file."""
+    if path not in _block_encoders:
+        _block_encoders[path] = BlockEncoder(encoder(path))
+    return _block_encoders[path]

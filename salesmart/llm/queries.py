@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm import (
-    chunk_codec, decontamination, embedding_dedup, language_id, quality, secret_scan, simhash_dedup, suffix_dedup,
-    token_files, toxicity,
+    centroid_clustering, chunk_codec, decontamination, embedding_dedup, fill_in_middle, language_id, quality,
+    quality_rules, secret_scan, simhash_dedup, suffix_dedup, token_files, toxicity,
 )
 from salesmart.llm.encoding import vocabulary_path
 from salesmart.llm.storage import read_table
@@ -37,13 +37,13 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     found = secret_scan.with_secrets(read_table(spark, folder, "documents").select("doc_id", "text"))
     kinds = F.array(*(F.lit(r.kind) for r in secret_scan.RULES))
     listed = F.transform("secret_spans", lambda s: F.concat_ws(":", kinds[s["kind"]], s["start"], s["end"]))
+    held = F.transform("secret_spans", lambda s: s["kind"])
     counts = [
-        F.size(F.filter("secret_spans", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{r.kind}")
-        for i, r in enumerate(secret_scan.RULES)
+        (F.size(held) - F.size(F.array_remove(held, kind))).cast("long").alias(f"n_{rule.kind}")
+        for kind, rule in enumerate(secret_scan.RULES)
     ]
-    return found.select("doc_id", *counts, F.array_join(listed, ",").alias("spans")).withColumn(
-        "base_sha256", F.sha2("spans", 256)
-    )
+    spans = F.array_join(listed, ",")
+    return found.select("doc_id", *counts, F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))
 
 
 def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,3 +121,32 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.contaminated(
         read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
     )
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding, with its distance from the centroid and the inertia."""
+    found = centroid_clustering.cluster_vectors(read_table(spark, folder, "embeddings"))
+    return found.select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+
+
+def fill_in_middle_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document rewritten for filling in its middle, and of the text rebuilt from that."""
+    moved = fill_in_middle.rearrange(read_table(spark, folder, "documents"))
+    text = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return moved.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(text, 256).alias("restored_sha256"),
+    )
+
+
+def document_repetition(spark: SparkSession, folder: str) -> DataFrame:
+    """How much every document repeats itself, and whether it passes the quality rules."""
+    found = quality_rules.measure_repetition(read_table(spark, folder, "documents"))
+    base = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return found.select(
+        *base, quality_rules.too_short_or_repeated().alias("base_failed"), quality_rules.acceptable().alias("kept"),
+        *(c for c in found.columns if c not in base),
+    )

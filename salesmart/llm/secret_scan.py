@@ -1,20 +1,21 @@
 """Secret scan over an incremental ledger of text blobs.
 
 A text is named by its SHA-256, so a text that many paths or versions hold is
-one blob.  The ledger records which blob was scanned under which version of
-the rules, with what was found; a scan reads only blobs that the ledger lacks
-under the current version, and joins all findings back to every document that
-holds the blob.  Everything is expressed with built-in column functions.
+one blob.  The ledger is a stored table of the blobs scanned under each version
+of the rules, with what each holds, clean blobs included.  A scan reads only
+blobs that the ledger lacks under the current version, adds them to it, and
+joins the findings back to every document that holds the blob.  Everything is
+expressed with built-in column functions.
 """
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.storage import Scratch
+from salesmart.session import path_exists, run_dir
 
 
 class Rule(NamedTuple):
@@ -40,35 +41,28 @@ RULES = (
 )
 RULES_VERSION = "1"
 
-SPAN = "array<struct<start: int, kind: int, end: int>>"
+SPANS = "array<struct<start: int, kind: int, end: int>>"
+LEDGER = f"blob binary, version string, spans {SPANS}"
+# Texts are redacted in pieces of so many characters, so the work grows with their length alone.
+PIECE = 1024
 
 
-def spans(text: Column, rule: Rule, order: int) -> Column:
-    """Matches of one rule as (start, kind, end) in code points, end exclusive.
-
-    The pieces between matches and the matches themselves add up to the text,
-    so their lengths give every position.
-    """
+def matches(text: Column, rule: Rule, kind: int) -> Column:
+    """Matches of one rule in order: kind, characters since the match before, length, and whether it counts."""
     found = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
     sized = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group))
-    between = F.split(text, rule.pattern, -1)
     steps = F.arrays_zip(
-        F.slice(F.transform(between, F.length), 1, F.size(found)).alias("gap"),
-        F.transform(found, F.length).alias("size"),
-        F.transform(sized, F.length).alias("checked"),
+        F.slice(F.split(text, rule.pattern, -1), 1, F.size(found)).alias("gap"), found.alias("match"), sized.alias("part")
+    )
+    listed = F.transform(
+        steps,
+        lambda m: F.struct(
+            F.lit(kind).alias("kind"), F.length(m["gap"]).alias("gap"), F.length(m["match"]).alias("size"),
+            (F.length(m["part"]) >= rule.least).alias("counts"),
+        ),
     )
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
-
-    def step(done: Column, x: Column) -> Column:
-        begin = done["at"] + x["gap"]
-        span = F.struct(begin.alias("start"), F.lit(order).alias("kind"), (begin + x["size"]).alias("end"))
-        grown = F.when(x["checked"] >= rule.least, F.concat(done["spans"], F.array(span)))
-        return F.struct(
-            (begin + x["size"]).alias("at"), grown.otherwise(done["spans"]).alias("spans")
-        )
-
-    return F.when(text.rlike(rule.pattern), F.aggregate(steps, start, step)["spans"]).otherwise(
-        F.array().cast(SPAN)
+    return F.when(text.rlike(rule.pattern), listed).otherwise(
+        F.array().cast("array<struct<kind: int, gap: int, size: int, counts: boolean>>")
     )
 
 
@@ -97,47 +91,102 @@ def scan_blobs(
     texts = texts.join(
         fresh.select("doc_id").distinct().hint("shuffle_hash"), texts["doc_id"].eqNullSafe(fresh["doc_id"]), "left_semi"
     )
-    found = F.array_sort(F.concat(*(spans(F.col("text"), r, i) for i, r in enumerate(rules))))
-    return texts.select(blob_of(F.col("text")).alias("blob"), F.lit(version).alias("version"), found.alias("spans"))
+    # One row per match leaves the texts; places are running sums, so long texts take no longer per match.
+    listed = F.concat(*(matches(F.col("text"), r, i) for i, r in enumerate(rules)))
+    # Rows that repeat a doc_id and its text are told apart, so that their matches don't mix.
+    named = texts.select(blob_of(F.col("text")).alias("blob"), F.monotonically_increasing_id().alias("row"), listed.alias("listed"))
+    steps = named.select("blob", "row", F.posexplode_outer("listed").alias("place", "m")).repartition("blob")
+    so_far = Window.partitionBy("blob", "row", "m.kind").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    ended = steps.withColumn("end", F.sum(F.col("m.gap") + F.col("m.size")).over(so_far).cast("int"))
+    span = F.struct((F.col("end") - F.col("m.size")).alias("start"), F.col("m.kind").alias("kind"), F.col("end"))
+    listed = F.array_sort(F.collect_list(F.when(F.col("m.counts"), span)))
+    found = ended.groupBy("blob", "row").agg(listed.alias("spans")).groupBy("blob").agg(F.first("spans").alias("spans"))
+    return found.select("blob", F.lit(version).alias("version"), F.col("spans").cast(SPANS).alias("spans"))
+
+
+def update_ledger(docs: DataFrame, folder: str) -> DataFrame:
+    """Scan what the ledger stored in ``folder`` lacks, add it there, and return the ledger.
+
+    The ledger is started if the folder doesn't exist.  A run that fails adds
+    nothing; runs at the same time may add a blob twice, with equal findings.
+    """
+    spark = docs.sparkSession
+    known = spark.read.schema(LEDGER).parquet(folder) if path_exists(spark, folder) else None
+    scan_blobs(docs, known).write.mode("append").parquet(folder)
+    return spark.read.schema(LEDGER).parquet(folder)
 
 
-def with_secrets(docs: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
-    """``docs`` with a column ``secret_spans``: what each row's whole text holds.
+def join_findings(docs: DataFrame, ledger: str | None) -> DataFrame:
+    """(row, spans, cuts): every row of ``docs`` as a struct, with the findings in its text; null if clean.
 
-    Spans are sorted by start, then kind.  Null and empty texts have none.
-    Rows that repeat a doc_id are returned as often as they occur.
+    ``cuts`` lists for each piece of the text the stretches to cut from it, and
+    whether the secret begins there.
     """
-    scratch = Scratch(docs.sparkSession, "secrets")
-    scanned = scan_blobs(docs, ledger)
-    if ledger is not None:
-        scanned = scanned.unionByName(ledger.where(F.col("version") == RULES_VERSION))
+    known = update_ledger(docs, ledger or f"{run_dir(docs.sparkSession, 'secrets')}/ledger")
     # Most blobs hold nothing: only findings travel back to the documents.
-    findings, _ = scratch.store(
-        scanned.where(F.size("spans") > 0)
-        .groupBy(F.col("blob").alias("_blob")).agg(F.first("spans").alias("secret_spans"))
+    found = known.where((F.col("version") == RULES_VERSION) & (F.size("spans") > 0)).groupBy("blob").agg(
+        F.first("spans").alias("spans")
+    )
+    s, piece = F.col("s"), F.col("piece")
+    cut = F.when(
+        s.isNotNull(),
+        F.struct(
+            F.greatest(s["start"] - piece * PIECE, F.lit(0)).alias("start"),
+            (s["start"] >= piece * PIECE).alias("opens"),
+            F.least(s["end"] - piece * PIECE, F.lit(PIECE)).alias("end"),
+        ),
+    )
+    first, last = (F.floor(x / PIECE).cast("int") for x in (s["start"], s["end"] - 1))
+    whole = F.sequence(F.lit(0), F.floor(F.array_max(F.transform("spans", lambda x: x["end"])) / PIECE).cast("int"))
+    pieces = found.select("blob", F.explode("spans").alias("s")).select("blob", "s", F.explode(F.sequence(first, last)).alias("piece"))
+    pieces = pieces.unionByName(found.select("blob", F.explode(whole).alias("piece")), allowMissingColumns=True)
+    cuts = pieces.groupBy("blob", "piece").agg(F.array_sort(F.collect_list(cut)).alias("cuts")).groupBy("blob").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("piece", "cuts"))), lambda p: p["cuts"]).alias("cuts")
     )
-    named = docs.withColumn("_held", blob_of(F.col("text").cast("string")))
-    found = named.join(findings, F.col("_held") == F.col("_blob"), "left").drop("_held", "_blob")
-    return found.withColumn("secret_spans", F.coalesce("secret_spans", F.array().cast(SPAN)))
+    rows = docs.select(F.struct("*").alias("row"), blob_of(F.col("text").cast("string")).alias("blob"))
+    return rows.join(found.join(cuts, "blob"), "blob", "left").drop("blob")
 
 
-def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by ``mark`` and ``n_chars`` brought up to date."""
-    text = F.col("text")
+def with_secrets(docs: DataFrame, ledger: str | None = None) -> DataFrame:
+    """``docs`` with a column ``secret_spans``: what each row's whole text holds.
+
+    Spans are sorted by start, then kind.  Null and empty texts have none.
+    Rows that repeat a doc_id are returned as often as they occur.  ``ledger``
+    names the folder of a lasting ledger; without one all texts are scanned.
+    A column ``secret_spans`` of ``docs`` gives way to the new one.
+    """
+    kept = [F.col("row")[c].alias(c) for c in docs.columns if c != "secret_spans"]
+    return join_findings(docs, ledger).select(*kept, F.coalesce("spans", F.array().cast(SPANS)).alias("secret_spans"))
+
+
+def redact_secrets(docs: DataFrame, mark: str = "[secret]", ledger: str | None = None) -> DataFrame:
+    """``docs`` with every secret in ``text`` replaced by ``mark`` and ``n_chars`` brought up to date.
+
+    Overlapping secrets share one mark.  Null, empty and clean texts stay as
+    they are; every row is returned, repeated ones as often as they occur.
+    """
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
 
-    def step(done: Column, span: Column) -> Column:
-        fresh = span["start"] >= done["at"]
-        piece = F.concat(done["text"], F.substring(text, done["at"] + 1, span["start"] - done["at"]), F.lit(mark))
-        return F.struct(
-            F.greatest(done["at"], span["end"]).alias("at"), F.when(fresh, piece).otherwise(done["text"]).alias("text")
-        )
-
-    done = F.aggregate("secret_spans", start, step)
-    clean = F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text)))
-    hit = F.size("secret_spans") > 0
-    found = with_secrets(docs).withColumn("text", F.when(hit, clean).otherwise(text))
+    def redacted(part: Column, cuts: Column) -> Column:
+        def step(done: Column, cut: Column) -> Column:
+            apart = cut["start"] >= done["at"]
+            between = F.substring(part, done["at"] + 1, cut["start"] - done["at"])
+            grown = F.concat(done["text"], between, F.when(cut["opens"], mark).otherwise(""))
+            return F.struct(
+                F.greatest(done["at"], cut["end"]).alias("at"), F.when(apart, grown).otherwise(done["text"]).alias("text")
+            )
+
+        end = F.aggregate(cuts, start, step)
+        return F.concat(end["text"], F.substring(part, end["at"] + 1, F.lit(PIECE)))
+
+    text, hit = F.col("row")["text"], F.col("cuts").isNotNull()
+    parts = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+    clean = F.array_join(
+        F.transform(parts, lambda part, i: F.coalesce(redacted(part, F.get(F.col("cuts"), i)), part)), ""
+    )
+    found = join_findings(docs, ledger).withColumn("clean", F.when(hit, clean).otherwise(text))
+    changed = {"text": F.col("clean")}
     if "n_chars" in docs.columns:
-        kind = docs.schema["n_chars"].dataType
-        found = found.withColumn("n_chars", F.when(hit, F.length("text").cast(kind)).otherwise(F.col("n_chars")))
-    return found.select(*docs.columns)
+        size = F.length("clean").cast(docs.schema["n_chars"].dataType)
+        changed["n_chars"] = F.when(hit, size).otherwise(F.col("row")["n_chars"])
+    return found.select(*(changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns))

@@ -22,6 +22,8 @@ KIND = np.full(256, SYMBOL, np.uint8)
 KIND[[32, 9, 10, 11, 12, 13]] = SPACE
 KIND[48:58] = DIGIT
 KIND[97:123] = KIND[65:91] = KIND[128:] = LETTER
+# Kinds that part a text at white space alone.
+WORD_KIND = np.where(KIND == SPACE, SPACE, LETTER).astype(np.uint8)
 
 # An odd multiplier, its inverse modulo 2**64, and one random value per byte.
 BASE = 0x9E3779B97F4A7C15
@@ -94,16 +96,16 @@ def span_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     return value ^ (value >> np.uint64(29))
 
 
-def tokens(block: Block, cuts: np.ndarray | None = None) -> Tokens:
+def tokens(block: Block, cuts: np.ndarray | None = None, kinds: np.ndarray = KIND) -> Tokens:
     """Every token of a block with its span and hash, in reading order.
 
-    ``cuts`` are further bytes at which a new token starts.
+    ``cuts`` are further bytes at which a new token starts; ``kinds`` gives the kind of each byte.
     """
     size = len(block.data)
     if not size:
         none = np.zeros(0, np.int64)
         return Tokens(none, none, none.astype(np.uint64), np.zeros(len(block.bounds), np.int64))
-    kind = KIND[block.data]
+    kind = kinds[block.data]
     fresh = np.ones(size + 1, bool)
     np.not_equal(kind[1:], kind[:-1], out=fresh[1:size])
     fresh[block.bounds] = True

@@ -16,13 +16,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.encoding import encoder
+from salesmart.llm.encoding import block_encoder
 from salesmart.llm.storage import Scratch
+from salesmart.llm.text import blocks
 
 END_OF_TEXT = 1
 # One in so many set bits has its position stored for select.
@@ -50,27 +50,21 @@ class EliasFano(NamedTuple):
         low = np.packbits(bits.astype(np.uint8).ravel(), bitorder="little")
         return cls(size, width, low, np.packbits(high, bitorder="little"), places[::SELECT_STEP].astype(np.uint32))
 
-    def select(self, i: int) -> int:
-        """The i-th value."""
-        at = int(self.marks[i // SELECT_STEP])
-        left, byte = i % SELECT_STEP, at // 8
-        ahead = np.unpackbits(self.high[byte : byte + 1], bitorder="little")[: at % 8].sum()
-        left += int(ahead)
-        while (ones := int(self.high[byte]).bit_count()) <= left:
-            left -= ones
-            byte += 1
-        place = 8 * byte + int(np.flatnonzero(np.unpackbits(self.high[byte : byte + 1], bitorder="little"))[left])
-        first = i * self.width
-        bits = np.unpackbits(self.low[first // 8 : (first + self.width + 7) // 8], bitorder="little")
-        low = sum(int(b) << k for k, b in enumerate(bits[first % 8 : first % 8 + self.width]))
-        return ((place - i) << self.width) + low
-
-    def all(self) -> np.ndarray:
-        """The whole sequence."""
-        places = np.flatnonzero(np.unpackbits(self.high, bitorder="little"))
-        bits = np.unpackbits(self.low, count=self.size * self.width, bitorder="little").reshape(self.size, self.width)
-        low = (bits.astype(np.int64) << np.arange(self.width)).sum(axis=1, dtype=np.int64)
-        return ((places - np.arange(self.size)) << self.width) + low
+    def select(self, first: int, last: int) -> np.ndarray:
+        """The values from the ``first`` to before the ``last``."""
+        if first >= last:
+            return np.zeros(0, np.int64)
+        # The nearest stored position before the first bit, and the one after the last.
+        mark, end = first // SELECT_STEP, -(-last // SELECT_STEP)
+        low = int(self.marks[mark]) // 8
+        high = int(self.marks[end]) // 8 + 1 if end < len(self.marks) else len(self.high)
+        places = np.flatnonzero(np.unpackbits(self.high[low:high], bitorder="little")) + 8 * low
+        places = places[places >= self.marks[mark]][first - mark * SELECT_STEP :][: last - first]
+        byte = first * self.width // 8
+        bits = np.unpackbits(self.low[byte : (last * self.width + 7) // 8], bitorder="little")
+        bits = bits[first * self.width - 8 * byte :][: (last - first) * self.width].reshape(last - first, self.width)
+        rest = (bits.astype(np.int64) << np.arange(self.width)).sum(axis=1, dtype=np.int64)
+        return ((places - np.arange(first, last)) << self.width) + rest
 
     def write(self, out) -> dict[str, int]:
         for part in (self.low, self.high, self.marks):
@@ -103,8 +97,8 @@ def write_token_files(docs: DataFrame, tokenizer: str) -> DataFrame:
     folder = f"{scratch.folder}/shards"
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words_of = encoder(tokenizer)
-        wide = 2 if words_of.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        words_of = block_encoder(tokenizer)
+        wide = 2 if words_of.words.tokenizer.get_vocab_size() <= 1 << 16 else 4
         system, path = open_folder(folder)
         out, ends, names = None, [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         file, total = f"{path}/{uuid.uuid4().hex}.ids", 0
@@ -112,14 +106,11 @@ def write_token_files(docs: DataFrame, tokenizer: str) -> DataFrame:
             if out is None:
                 system.create_dir(path, recursive=True)
                 out = system.open_output_stream(file)
-            texts = pc.fill_null(batch.column(1).cast(pa.large_binary()), b"")
-            for at in range(0, len(texts), 256):
-                split = [t.as_py().split() for t in texts.slice(at, 256)]
-                words_of.learn([w for words in split for w in words])
-                ids = [np.append(words_of.encode(words), np.uint32(END_OF_TEXT)) for words in split]
-                ends.append(total + np.cumsum([len(x) for x in ids]))
+            for block in blocks(batch.column(1), lower=False):
+                ids, bounds = words_of.encode(block, END_OF_TEXT)
+                ends.append(total + bounds)
                 total = int(ends[-1][-1])
-                out.write(np.concatenate(ids).astype(f"<u{wide}").tobytes())
+                out.write(ids.astype(f"<u{wide}").tobytes())
             names.append(batch.column(0).to_numpy(zero_copy_only=False))
         if out is None:
             return
@@ -150,13 +141,15 @@ def write_token_files(docs: DataFrame, tokenizer: str) -> DataFrame:
 def read_documents(source, head: dict) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
     """(doc_ids, starts within the shard, ids of each) of a shard, some hundred documents at a time."""
     source.seek(head["ids"] * head["wide"])
-    ends, names = EliasFano.read(source, head["ends"]).all(), EliasFano.read(source, head["names"]).all()
-    starts = np.r_[0, ends[:-1]]
+    ends, names = EliasFano.read(source, head["ends"]), EliasFano.read(source, head["names"])
     source.seek(0)
-    for at in range(0, len(ends), 256):
-        to = min(at + 256, len(ends))
-        part = np.frombuffer(source.read(int(ends[to - 1] - starts[at]) * head["wide"]), f"<u{head['wide']}")
-        yield names[at:to] + head["first"], starts[at:to], np.split(part, (ends[at : to - 1] - starts[at]).tolist())
+    start = 0
+    for at in range(0, ends.size, SELECT_STEP):
+        to = min(at + SELECT_STEP, ends.size)
+        bounds = np.r_[start, ends.select(at, to)]
+        start = int(bounds[-1])
+        part = np.frombuffer(source.read((start - int(bounds[0])) * head["wide"]), f"<u{head['wide']}")
+        yield names.select(at, to) + head["first"], bounds[:-1], np.split(part, (bounds[1:-1] - bounds[0]).tolist())
 
 
 def read_token_files(manifest: DataFrame) -> DataFrame:

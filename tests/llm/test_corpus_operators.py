@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import re
+import time
 
 import numpy as np
 import pytest
@@ -132,7 +133,7 @@ def test_similar_vectors_link_and_odd_ones_do_not(spark):
     assert embedding_dedup.near_duplicate_vectors(frame.limit(0), 0.98).count() == 0
 
 
-def test_secrets_are_found_once_per_blob_and_redacted(spark, docs, empty):
+def test_secrets_are_found_once_per_blob_and_redacted(spark, docs, empty, tmp_path):
     patterns = [
         (re.compile(r"(?ai:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)"), 1, 6),
         (re.compile("AKIA[A-Z0-9]+"), 0, 20),
@@ -152,13 +153,31 @@ def test_secrets_are_found_once_per_blob_and_redacted(spark, docs, empty):
     assert ledger.count() == len({t or "" for t in TEXTS})
     later = docs.union(spark.createDataFrame([(99, "new text", "en", "x", None, 1, 8)], SCHEMA))
     assert secret_scan.scan_blobs(later, ledger).count() == 1
-    assert by_id(secret_scan.with_secrets(later, ledger))[15]["secret_spans"] == found[15]["secret_spans"]
+    folder = str(tmp_path / "ledger")
+    secret_scan.update_ledger(docs, folder)
+    assert by_id(secret_scan.with_secrets(later, folder))[15]["secret_spans"] == found[15]["secret_spans"]
+    assert secret_scan.update_ledger(later, folder).count() == ledger.count() + 1
     clean = by_id(secret_scan.redact_secrets(docs))
     assert clean[15]["text"].count("[secret]") == 3 and "Zk3" not in clean[15]["text"]
     assert clean[15]["n_chars"] == len(clean[15]["text"]) and clean[6]["text"] == TEXTS[6]
     assert secret_scan.with_secrets(empty).count() == 0
 
 
+def test_a_long_text_full_of_secrets_is_redacted_whole(spark):
+    # Made-up credentials; some run over the joints between pieces, some hold others.
+    part = "é" * 50 + " password=" + "0a" * 15 + " and " + "0b" * 700 + "\n"
+    text = part * 3000
+    rows = [(1, text, [(0, 1, 2)], 9), (1, text, None, None), (2, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, secret_spans array<struct<a:int,b:int,c:int>>, cuts int")
+    began = time.perf_counter()
+    clean = secret_scan.redact_secrets(docs).collect()
+    assert time.perf_counter() - began < 60
+    wanted = ("é" * 50 + " [secret] and [secret]\n") * 3000
+    assert [r["text"] or "" for r in clean if r["doc_id"] == 2] == [""]
+    assert all(r["text"] == wanted for r in clean if r["doc_id"] == 1) and len(clean) == 3
+    assert clean[0].asDict().keys() == set(docs.columns) and {r["cuts"] for r in clean} == {9, None}
+
+
 def test_token_files_and_chunks_agree_with_the_library(docs, empty):
     library = Tokenizer.from_file(vocabulary_path())
     ids = [library.encode(t or "", add_special_tokens=False).ids for t in TEXTS]
@@ -178,7 +197,7 @@ def test_token_files_and_chunks_agree_with_the_library(docs, empty):
 def test_elias_fano_returns_every_value(top):
     values = np.sort(np.random.default_rng(top % 97).integers(0, top, 700))
     coded = token_files.EliasFano.encode(values)
-    assert coded.all().tolist() == values.tolist() == [coded.select(i) for i in range(700)]
+    assert coded.select(0, 700).tolist() == values.tolist() == [int(coded.select(i, i + 1)[0]) for i in range(700)]
 
 
 def test_suffix_array_sorts_suffixes():
