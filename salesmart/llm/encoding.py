@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from salesmart.llm.text import WORD_KIND, Block, find, tokens
+from salesmart.llm.text import WORD_KIND, Block, Tokens, find, prefix_hashes, span_hashes, tokens
 
 VOCABULARY = "word_bpe_49k.json"
 # Words that a Python worker remembers at most; beyond that it starts afresh.
@@ -27,6 +27,14 @@ REMEMBERED = 600_000
 PLAIN_WORD = re.compile(rb"((?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+)([!-/:-@\[-`{-~]*)")
 WORD_END = "</w>"
 
+# The same by bytes: letters and punctuation, and what may follow the lead byte of the letters beyond ASCII.
+OTHER, LETTERS, MARKS, LEAD = range(4)
+LATIN_KIND = np.array(
+    [LEAD if b == 0xC3 else LETTERS if PLAIN_WORD.fullmatch(bytes([b])) else MARKS if PLAIN_WORD.fullmatch(bytes([97, b])) else OTHER
+     for b in range(256)], np.uint8,
+)
+LATIN_TAIL = np.array([PLAIN_WORD.fullmatch(bytes([0xC3, b])) is not None for b in range(256)])
+
 
 def vocabulary_path(folder: str | None = None) -> str:
     """The tokenizer file in ``folder``, by default the folder that TOKENIZER_DIR names."""
@@ -114,8 +122,10 @@ def ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
 class BlockEncoder:
     """Encodes whole blocks of texts: words are looked up by their hashes, all at once.
 
-    Only words not seen before become Python objects.  The bytes of every word
-    are compared with those behind its hash, so no chance collision can pass.
+    A word of letters with closing punctuation is looked up as two units, its
+    lower-cased letters and its punctuation; any other word is one unit.  The
+    bytes of every unit are compared with those behind its hash, so no chance
+    collision can pass.
     """
 
     def __init__(self, words: WordEncoder):
@@ -123,40 +133,90 @@ class BlockEncoder:
         self.forget()
 
     def forget(self) -> None:
-        """Start afresh with no known word."""
-        self.keys, self.places = np.zeros(0, np.uint64), np.zeros((0, 4), np.int64)
+        """Start afresh with no known unit."""
+        # Sorted hashes, the number of the unit behind each, and (ids from, bytes from, ids, bytes) of each unit.
+        self.keys, self.numbers, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros((0, 4), np.int64)
         self.ids, self.letters = np.zeros(0, "<u4"), np.zeros(0, np.uint8)
 
-    def learn(self, keys: np.ndarray, words: list[bytes]) -> None:
-        """Add words under their hashes."""
-        self.words.learn(words)
-        ids = [self.words.known[w] for w in words]
-        sizes = np.array([[len(x) // 4, len(w)] for x, w in zip(ids, words, strict=True)], np.int64)
+    def learn(self, keys: np.ndarray, data: np.ndarray, start: np.ndarray, size: np.ndarray, plain: np.ndarray) -> None:
+        """Add the units of ``data`` under their sorted hashes; ``plain`` ones consist of Latin letters."""
+        ids, n_ids = [np.zeros(0, "<u4")], np.zeros(len(keys), np.int64)
+        order = np.r_[np.flatnonzero(plain), np.flatnonzero(~plain)]
+        letters = int(plain.sum())
+        for at in range(0, letters, 512):
+            # Many in one text, with a space after each: every one ends with its only closing token.
+            part = order[at : min(at + 512, letters)]
+            text = np.full(int(size[part].sum()) + len(part), 32, np.uint8)
+            text[np.arange(len(text) - len(part)) + np.repeat(np.arange(len(part)), size[part])] = data[ranges(start[part], size[part])]
+            found = self.words.tokenizer.encode_batch_fast([text.tobytes().decode()], add_special_tokens=False)[0].ids
+            ids.append(np.array(found, "<u4"))
+            n_ids[part] = np.diff(np.flatnonzero(self.words.closing[ids[-1]]), prepend=-1)
+        for at in range(letters, len(order), 4096):
+            part = order[at : at + 4096]
+            texts = [data[a : a + n].tobytes().decode() for a, n in zip(start[part].tolist(), size[part].tolist(), strict=True)]
+            found = [e.ids for e in self.words.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            ids += [np.array(x, "<u4") for x in found]
+            n_ids[part] = [len(x) for x in found]
+        sizes = np.stack([n_ids[order], size[order]], axis=1)
         starts = np.cumsum(sizes, axis=0) - sizes + (len(self.ids), len(self.letters))
-        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(ids), "<u4")])
-        self.letters = np.concatenate([self.letters, np.frombuffer(b"".join(words), np.uint8)])
-        places = np.concatenate([self.places, np.hstack([starts, sizes])])
-        keys = np.concatenate([self.keys, keys])
-        order = np.argsort(keys)
-        self.keys, self.places = keys[order], places[order]
+        numbers = np.empty(len(keys), np.int64)
+        numbers[order] = np.arange(len(self.places), len(self.places) + len(keys))
+        self.ids = np.concatenate([self.ids, *ids])
+        self.letters = np.concatenate([self.letters, data[ranges(start[order], size[order])]])
+        self.places = np.concatenate([self.places, np.hstack([starts, sizes])])
+        at = np.searchsorted(self.keys, keys)
+        self.keys, self.numbers = np.insert(self.keys, at, keys), np.insert(self.numbers, at, numbers)
+
+    def units(self, block: Block) -> tuple[Tokens, np.ndarray, np.ndarray]:
+        """The units of a block, whether each consists of Latin letters, and the bytes they stand for."""
+        words = tokens(block, kinds=WORD_KIND)
+        kind = LATIN_KIND[block.data]
+        after = np.zeros(len(kind), np.uint8)
+        after[1:] = kind[:-1]
+        # A letter beyond ASCII is a lead byte and the byte after it.
+        lead, tail = (kind == LEAD), after == LEAD
+        kind[tail & LATIN_TAIL[block.data]] = LETTERS
+        kind[np.flatnonzero(lead)[~LATIN_TAIL[np.r_[block.data, np.uint8(0)][np.flatnonzero(lead) + 1]]]] = OTHER
+        kind[kind == LEAD] = LETTERS
+        broken = np.zeros(len(kind) + 1, np.int64)
+        np.cumsum((kind == OTHER) | ((kind == LETTERS) & (np.r_[np.uint8(0), kind[:-1]] == MARKS)), out=broken[1:])
+        count = np.r_[0, np.cumsum(kind == LETTERS)]
+        plain = (kind[words.start] == LETTERS) & (broken[words.end] == broken[words.start + 1])
+        # Units start where words do, and where the punctuation of a plain word does.
+        part = words.start + count[words.end] - count[words.start]
+        split = part[plain & (part < words.end)]
+        first, last = np.zeros(len(kind), bool), np.zeros(len(kind) + 1, bool)
+        first[words.start] = first[split] = last[words.end] = last[split] = True
+        start, end = np.flatnonzero(first), np.flatnonzero(last)
+        inside = np.zeros(len(kind) + 1, np.int8)
+        inside[words.start[plain]] += 1
+        inside[words.end[plain]] -= 1
+        inside = np.cumsum(inside[:-1], dtype=np.int8) > 0
+        data = np.where(inside & (block.data >= 65) & (block.data <= 90), block.data | 32, block.data)
+        letters = inside[start] & (kind[start] == LETTERS)
+        found = Tokens(start, end, span_hashes(prefix_hashes(data), start, end), np.searchsorted(start, block.bounds))
+        return found, letters, data
 
     def encode(self, block: Block, end: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a block, each closed by ``end``, and where each text's ids stop."""
-        found = tokens(block, kinds=WORD_KIND)
-        at = find(self.keys, found.hash)
-        if (fresh := np.flatnonzero(at == len(self.keys))).size:
-            keys, first = np.unique(found.hash[fresh], return_index=True)
+        if not len(block.data):
+            texts = len(block.bounds) - 1
+            return np.full(texts, end, "<u4"), np.arange(1, texts + 1)
+        found, letters, data = self.units(block)
+        size, at = found.end - found.start, find(self.keys, found.hash)
+        fresh = np.flatnonzero(at == len(self.keys))
+        number = np.r_[self.numbers, 0][at]
+        if fresh.size:
+            keys, first, same = np.unique(found.hash[fresh], return_index=True, return_inverse=True)
             if len(self.keys) and len(self.keys) + len(keys) > REMEMBERED:
                 self.forget()
                 return self.encode(block, end)
-            first, data = fresh[first], block.data.tobytes()
-            spans = zip(found.start[first].tolist(), found.end[first].tolist(), strict=True)
-            self.learn(keys, [data[a:b] for a, b in spans])
-            at = find(self.keys, found.hash)
-        ids_at, letters_at, n_ids, n_letters = self.places[at].T
-        size = found.end - found.start
+            first = fresh[first]
+            self.learn(keys, data, found.start[first], size[first], letters[first])
+            number[fresh] = self.numbers[np.searchsorted(self.keys, keys)][same]
+        ids_at, letters_at, n_ids, n_letters = self.places[number].T
         if (size != n_letters).any() or (
-            self.letters[ranges(letters_at, size)] != block.data[ranges(found.start, size)]
+            self.letters[ranges(letters_at, size)] != data[ranges(found.start, size)]
         ).any():
             return self.encode_words(block, end)
         text = np.repeat(np.arange(len(block.bounds) - 1), np.diff(found.rows))
@@ -166,7 +226,7 @@ class BlockEncoder:
         return ids, bounds
 
     def encode_words(self, block: Block, end: int) -> tuple[np.ndarray, np.ndarray]:
-        """The same word by word, for a block in which two words share a hash."""
+        """The same word by word, for a block in which two units share a hash."""
         data = block.data.tobytes()
         texts = [data[a:b].split() for a, b in zip(block.bounds, block.bounds[1:], strict=False)]
         ids = [np.append(self.words.encode(words), np.uint32(end)) for words in texts]

@@ -5,9 +5,12 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from salesmart.llm import centroid_clustering, fill_in_middle, quality_rules
+from salesmart.llm.encoding import block_encoder, vocabulary_path
+from salesmart.llm.text import blocks
 
 LONG = "Wörter und Zeilen,\n" * 40_000
 TEXTS = [
@@ -110,3 +113,14 @@ def test_few_or_no_vectors(spark):
     assert none.count() == 0 and none.columns == ["vec_id", "cluster", "distance", "centroid", "cluster_inertia", "inertia"]
     for empty in (quality_rules.measure_repetition, fill_in_middle.rearrange):
         assert empty(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+@pytest.mark.parametrize("size", [50, 5000])
+def test_blocks_encode_as_the_library_does(size):
+    rng, letters = np.random.default_rng(size), list("abAB.,!-'é É×÷ßñ中 \n\tz9_😀ÃàÃ\x1c")
+    texts = ["".join(rng.choice(letters, rng.integers(0, 40))) for _ in range(2000)]
+    encoder = block_encoder(vocabulary_path())
+    for block in blocks(pa.array(texts), size, lower=False):
+        ids, ends = encoder.encode(block, 1)
+        for text, found in zip(texts[block.first :], np.split(ids, ends[:-1]), strict=False):
+            assert found.tolist() == [*encoder.words.tokenizer.encode(text, add_special_tokens=False).ids, 1]
