@@ -3,6 +3,8 @@ ledger and the landing zone, between landing files, and between load months."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from salesmart.schemas import (
     STATUS_FAILED,
     STATUS_IN_PROGRESS,
 )
-from salesmart.session import sized_broadcast
+from salesmart.session import checkpointed, sized_broadcast
 
 
 def unmatched_product_names(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -172,3 +174,32 @@ def repeated_files(files: DataFrame, lines: DataFrame) -> DataFrame:
             (F.col("line_count") == F.col("repeated_lines")).alias("is_full"),
         )
     )
+
+
+def landing_changes(log: DataFrame, since: dt.datetime) -> DataFrame:
+    """Files added, changed or removed since a time, from the object store's upload log.
+
+    ``log`` has event_id, event_time, path, is_removal and checksum.  A path's state is
+    its latest event by time, then id; putting the same content again changes nothing.
+    ``known_path`` is the first path that held the new content before.  No file is read.
+    """
+    event = F.struct("event_time", "event_id", "is_removal", "checksum")
+    earlier = F.col("event_time") < F.lit(since).cast("timestamp")
+    states = log.groupBy("path").agg(F.max(F.when(earlier, event)).alias("old"), F.max(event).alias("new"))
+    had = F.col("old").isNotNull() & ~F.col("old.is_removal")
+    has = ~F.col("new.is_removal")
+    change = (
+        F.when(~had & has, "added").when(had & ~has, "removed")
+        .when(had & has & ~F.col("old.checksum").eqNullSafe(F.col("new.checksum")), "changed")
+    )
+    # Read twice below: one row per path.
+    states = checkpointed(
+        states.select(
+            "path", change.alias("change"), F.when(has, F.col("new.checksum")).alias("checksum"), had.alias("had"),
+            F.col("old.checksum").alias("before"),
+        )
+    )
+    known = states.where("had").groupBy("before").agg(F.min("path").alias("known_path"))
+    changed = states.where("change IS NOT NULL").select("path", "change", "checksum")
+    same = changed["checksum"].eqNullSafe(known["before"]) & (changed["change"] != "removed")
+    return changed.join(known, same, "left").select("path", "change", "checksum", "known_path")

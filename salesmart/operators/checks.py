@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.money import line_total
 from salesmart.schemas import SALE_COLUMNS
 from salesmart.operators.joins import dimension_join
+from salesmart.session import broadcast_limit, prove_small
 from salesmart.sources.tables import Dimensions
 
 
@@ -26,10 +27,11 @@ def _broken_references(sales: DataFrame, parents: dict[str, DataFrame]) -> DataF
     """
     marked = sales.select("id", *parents)
     broken = []
-    for column, parent in parents.items():
+    small = prove_small([(p, broadcast_limit(p)) for p in parents.values()])
+    for (column, parent), fits in zip(parents.items(), small, strict=True):
         keys = parent.select(F.col(parent.columns[0]).alias(column)).distinct()
         keys = keys.withColumn(f"_{column}", F.lit(True))
-        marked = dimension_join(marked, keys, column, "left", bound=parent)
+        marked = dimension_join(marked, keys, column, "left", small=fits)
         missing = F.col(column).isNotNull() & F.col(f"_{column}").isNull()
         entry = F.struct(
             F.lit(column).alias("fk_column"), F.col(column).cast("string").alias("fk_value")

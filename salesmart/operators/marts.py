@@ -20,6 +20,7 @@ aggregate, so hot keys are combined before they are shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -348,6 +349,43 @@ def store_customer_retention(sales: DataFrame) -> DataFrame:
     return _label_months(out, "sales_month")
 
 
+# Two to this power cells give estimates of distinct customers a standard error of 0.8 %.
+SKETCH_CELLS_LOG2 = 14
+PERIODS = {
+    "month": "date_format(first_day, 'yyyy-MM')",
+    "quarter": "concat(year(first_day), '-Q', quarter(first_day))",
+    "year": "cast(year(first_day) AS string)",
+}
+
+
+def store_month_customers(sales: DataFrame) -> DataFrame:
+    """Per store and month: the sales, and a sketch of the customers that can be merged.
+
+    ``first_day`` is the month's first day; sales without a date are left out.
+    """
+    dated = sales.where(F.col("sales_date").isNotNull())
+    return dated.groupBy("store_id", F.trunc("sales_date", "month").alias("first_day")).agg(
+        F.count(F.lit(1)).alias("transaction_count"),
+        F.hll_sketch_agg("customer_id", SKETCH_CELLS_LOG2).alias("customers"),
+    )
+
+
+def customers_by_period(summaries: DataFrame) -> DataFrame:
+    """Sales and estimated distinct customers per store and month, quarter and year,
+    from the summaries of ``store_month_customers`` alone."""
+    periods = F.array(
+        *[F.struct(F.lit(p).alias("period_type"), F.expr(e).alias("period")) for p, e in PERIODS.items()]
+    )
+    return (
+        summaries.select("store_id", "transaction_count", "customers", F.inline(periods))
+        .groupBy("store_id", "period_type", "period")
+        .agg(
+            F.sum("transaction_count").alias("transaction_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("unique_customers_approx"),
+        )
+    )
+
+
 # --- two marts from one pass ----------------------------------------------
 #
 # A job that publishes a customer mart and a salesperson mart from the same
@@ -360,16 +398,29 @@ _CUSTOMER_SET = 2
 _PERSON_SET = 4
 
 
-def spend_by_customer_and_person(sales: DataFrame, monthly: bool) -> DataFrame:
+def spend_by_customer_and_person(
+    sales: DataFrame, monthly: bool, extra: Sequence[Column] = ()
+) -> DataFrame:
     """Spend measures per customer and per salesperson (per month when
-    ``monthly``) in one aggregation; split with the ``*_from_sets`` helpers."""
+    ``monthly``) in one aggregation; split with the ``*_from_sets`` helpers.
+    ``extra`` aggregates are added to each group."""
     df = _with_month(sales, "_month") if monthly else sales.withColumn("_month", F.lit(None))
     return df.groupingSets(
         [["customer_id", "_month"], ["sales_person_id", "_month"]],
         "customer_id",
         "sales_person_id",
         "_month",
-    ).agg(*_spend(), F.grouping_id().alias("_set"))
+    ).agg(*_spend(), F.grouping_id().alias("_set"), *extra)
+
+
+def merge_spend(parts: DataFrame) -> DataFrame:
+    """Spend measures of separate batches of sales, each from
+    ``spend_by_customer_and_person``, as if all had been aggregated at once."""
+    return parts.groupBy("_set", "customer_id", "sales_person_id", "_month").agg(
+        sum_money(F.col("_sum")).alias("_sum"),
+        F.sum("_rows").alias("_rows"),
+        F.sum("_costed").alias("_costed"),
+    )
 
 
 def customer_monthly_from_sets(sets: DataFrame) -> DataFrame:

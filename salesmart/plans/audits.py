@@ -2,13 +2,26 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators import audits
 from salesmart.plans.landing import LANDING_CTES
 from salesmart.plans.sql import MONTH_SQL
 from salesmart.schemas import SALE_COLUMNS
-from salesmart.sources.tables import dimensions, file_ledger, landing, sale_facts, whole_landing
+from salesmart.sources.tables import (
+    UPLOAD_LOG,
+    dimensions,
+    file_ledger,
+    landing,
+    read_table,
+    sale_facts,
+    whole_landing,
+)
+
+# The last load that the report of changed landing files compares with by default.
+LAST_LOAD = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
 
 
 def unmatched_product_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,6 +47,13 @@ def landing_file_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return audits.repeated_files(*whole_landing(spark, folder))
 
 
+def landing_changes(
+    spark: SparkSession, folder: str, since: dt.datetime = LAST_LOAD
+) -> DataFrame:
+    """Landing files added, changed or removed since the last load, told from the upload log."""
+    return audits.landing_changes(read_table(spark, folder, UPLOAD_LOG), since)
+
+
 # --- reference SQL -------------------------------------------------------------
 
 UNMATCHED_PRODUCT_NAMES_SQL = """
@@ -114,3 +134,22 @@ SELECT f.path, o.path AS original_path, line_count, repeated_lines,
 FROM totals JOIN best USING (file_no) JOIN ordered f USING (file_no)
 JOIN ordered o ON o.file_no = best.origin
 """
+
+_STATE_SQL = """
+SELECT path, arg_max(checksum, (event_time, event_id)) AS checksum FROM (
+    SELECT path, event_time, event_id, is_removal, coalesce(checksum, '-') AS checksum FROM upload_log {where})
+GROUP BY path HAVING NOT arg_max(is_removal, (event_time, event_id))
+"""
+
+LANDING_CHANGES_SQL = f"""
+WITH had AS ({_STATE_SQL.format(where=f"WHERE event_time < TIMESTAMPTZ '{LAST_LOAD.isoformat()}'")}),
+has AS ({_STATE_SQL.format(where="")}),
+both_states AS (
+    SELECT coalesce(n.path, o.path) AS path, o.checksum AS before, n.checksum AS checksum,
+           CASE WHEN o.path IS NULL THEN 'added' WHEN n.path IS NULL THEN 'removed' ELSE 'changed' END AS change
+    FROM had o FULL JOIN has n ON o.path = n.path
+    WHERE o.checksum IS DISTINCT FROM n.checksum)
+SELECT path, change, nullif(checksum, '-') AS checksum,
+       (SELECT min(h.path) FROM had h WHERE h.checksum = c.checksum) AS known_path
+FROM both_states c
+"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,10 @@ log = logging.getLogger(__name__)
 # incremental refresh recomputes the months touched by later loads.
 DEFAULT_CUTOFF = dt.datetime(2025, 4, 1, tzinfo=dt.timezone.utc)
 
+# The states in which a new database receives the marts: as of this load time, then
+# all sales, and once more as after a run whose end was not recorded.
+PUBLISHED_STATES = (dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc), None, None)
+
 CUSTOMER_MONTH_MART_SCHEMA = T.StructType(
     [
         T.StructField("customer_id", T.LongType()),
@@ -128,45 +133,116 @@ def monthly_marts_job(
     out = target or run_dir(spark, "monthly-marts")
     run = run_id or uuid.uuid4().hex
     try:
-        sales = sale_facts(spark, folder)
-        if sales.isEmpty():
-            log.info("no sales to aggregate; nothing written")
-            return _empty(spark, CUSTOMER_MONTH_SCHEMA)
-        seen = Observation("input")
-        customer_rows, person_rows = Observation("customer_monthly"), Observation("salesperson")
-        observed = sales.observe(seen, F.count(F.lit(1)).alias("rows"))
-        sets = checkpointed(marts.spend_by_customer_and_person(observed, monthly=True))
-        customer = marts.customer_monthly_from_sets(sets).observe(
-            customer_rows, F.count(F.lit(1)).alias("rows")
-        )
-        person = marts.salesperson_monthly_from_sets(sets).observe(
-            person_rows, F.count(F.lit(1)).alias("rows")
-        )
-        tables = {"customer_monthly_purchases": customer, "sales_team_incentives": person}
-        for table, mart in tables.items():
-            writer = mart.withColumn("run_id", F.lit(run)).write.mode("overwrite")
-            writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy("run_id")
-            writer.parquet(f"{out}/{table}")
-        counts = [
-            ("input", seen.get["rows"]),
-            ("customer_monthly", customer_rows.get["rows"]),
-            ("salesperson_monthly", person_rows.get["rows"]),
-        ]
-        log.info("monthly marts: %s", counts)
-        spark.createDataFrame(counts, "stage string, row_count bigint").withColumn(
-            "logged_at", F.current_timestamp()
-        ).withColumn("run_id", F.lit(run)).write.mode("append").parquet(f"{out}/run_log")
-        if database is not None:
-            db.append_table(customer, database, "CUSTOMER_MONTHLY_PURCHASES")
-            db.append_table(person, database, "SALES_TEAM_INCENTIVES")
-    except JobFailed:
-        raise
+        append_monthly_marts(sale_facts(spark, folder), out, run, database)
+    except Exception as exc:
+        raise JobFailed("monthly marts were not published") from exc
+    return appended_rows(spark, f"{out}/customer_monthly_purchases", run, CUSTOMER_MONTH_SCHEMA)
+
+
+def append_monthly_marts(
+    sales: DataFrame, out: str, run: str, database: db.Database | None = None
+) -> None:
+    """Append both monthly marts of ``sales`` to the tables under ``out``, as the rows of ``run``."""
+    spark = sales.sparkSession
+    if sales.isEmpty():
+        log.info("no sales to aggregate; nothing written")
+        return
+    seen = Observation("input")
+    customer_rows, person_rows = Observation("customer_monthly"), Observation("salesperson")
+    observed = sales.observe(seen, F.count(F.lit(1)).alias("rows"))
+    sets = checkpointed(marts.spend_by_customer_and_person(observed, monthly=True))
+    customer = marts.customer_monthly_from_sets(sets).observe(
+        customer_rows, F.count(F.lit(1)).alias("rows")
+    )
+    person = marts.salesperson_monthly_from_sets(sets).observe(
+        person_rows, F.count(F.lit(1)).alias("rows")
+    )
+    tables = {"customer_monthly_purchases": customer, "sales_team_incentives": person}
+    for table, mart in tables.items():
+        writer = mart.withColumn("run_id", F.lit(run)).write.mode("overwrite")
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy("run_id")
+        writer.parquet(f"{out}/{table}")
+    counts = [
+        ("input", seen.get["rows"]),
+        ("customer_monthly", customer_rows.get["rows"]),
+        ("salesperson_monthly", person_rows.get["rows"]),
+    ]
+    log.info("monthly marts: %s", counts)
+    spark.createDataFrame(counts, "stage string, row_count bigint").withColumn(
+        "logged_at", F.current_timestamp()
+    ).withColumn("run_id", F.lit(run)).write.mode("append").parquet(f"{out}/run_log")
+    if database is not None:
+        db.append_table(customer, database, "CUSTOMER_MONTHLY_PURCHASES")
+        db.append_table(person, database, "SALES_TEAM_INCENTIVES")
+
+
+def appended_rows(spark: SparkSession, table: str, run: str, schema: T.StructType) -> DataFrame:
+    """The rows that one run appended to a mart table; none if it wrote nothing."""
+    if not path_exists(spark, table):
+        return _empty(spark, schema)
+    with_run = T.StructType([*schema.fields, T.StructField("run_id", T.StringType())])
+    published = spark.read.schema(with_run).parquet(table)
+    return published.where(F.col("run_id") == run).select(*schema.fieldNames())
+
+
+def both_marts(customers: DataFrame, people: DataFrame) -> DataFrame:
+    """The two monthly marts as one table: mart, entity_id, month, total, sale_count, average."""
+    names = ("entity_id", "month", "total", "sale_count", "average")
+    tables = {"customer_monthly_purchases": customers, "sales_team_incentives": people}
+    first, second = (df.toDF(*names).select(F.lit(t).alias("mart"), "*") for t, df in tables.items())
+    return first.unionByName(second)
+
+
+def monthly_marts_publish_job(
+    spark: SparkSession,
+    folder: str,
+    database: db.Database | None = None,
+    loaded_before: Sequence[dt.datetime | None] = PUBLISHED_STATES,
+) -> DataFrame:
+    """Publish both monthly marts to a database, one current row per key.
+
+    Publishes in turn the sales loaded before each given time (None: all), as when
+    the history of a new database is built up.  Each run changes both tables or
+    neither and may be repeated.  The tables are then counted by their own rows, and
+    the job fails unless both have some.  Returns them as read back.
+    """
+    target = database or db.embedded_database(f"marts_{uuid.uuid4().hex[:12]}")
+    published = {}
+    try:
+        for moment in loaded_before:
+            sales = sale_facts(spark, folder)
+            if moment is not None:
+                sales = sales.where(F.col("created_date") < F.lit(moment).cast("timestamp"))
+            sets = checkpointed(marts.spend_by_customer_and_person(sales, monthly=True))
+            db.publish_periods(
+                {
+                    "CUSTOMER_MONTHLY_PURCHASES": (marts.customer_monthly_from_sets(sets), "purchase_month"),
+                    "SALES_TEAM_INCENTIVES": (marts.salesperson_monthly_from_sets(sets), "sales_month"),
+                },
+                target,
+            )
+        for table in ("CUSTOMER_MONTHLY_PURCHASES", "SALES_TEAM_INCENTIVES"):
+            published[table] = db.read_table(spark, target, table)
     except Exception as exc:
         raise JobFailed("monthly marts were not published") from exc
-    run_field = T.StructField("run_id", T.StringType())
-    with_run = T.StructType([*CUSTOMER_MONTH_SCHEMA.fields, run_field])
-    published = spark.read.schema(with_run).parquet(f"{out}/customer_monthly_purchases")
-    return published.where(F.col("run_id") == run).select(*CUSTOMER_MONTH_SCHEMA.fieldNames())
+    empty = [table for table, df in published.items() if df.isEmpty()]
+    if empty and not sale_facts(spark, folder).isEmpty():
+        raise JobFailed(f"published without rows: {empty}")
+    return both_marts(*published.values())
+
+
+def store_customers_by_period(
+    spark: SparkSession, folder: str, target: str | None = None
+) -> DataFrame:
+    """Estimated distinct customers per store and month, quarter and year.
+
+    One summary per store and month is stored under ``target``, unless it is there
+    already; every period is answered from those summaries, without reading the sales.
+    """
+    out = f"{target or run_dir(spark, 'store-customers')}/store_month_customers"
+    if not path_exists(spark, f"{out}/_SUCCESS"):
+        marts.store_month_customers(sale_facts(spark, folder)).write.mode("overwrite").parquet(out)
+    return marts.customers_by_period(spark.read.parquet(out))
 
 
 def mart_verification_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -471,3 +547,20 @@ SELECT customer_id, {MONTH_SQL} AS purchase_month, customer_name,
        {half_up_sql("sum(total_cost)", "count(total_cost)")} AS avg_purchase_amount
 FROM enriched GROUP BY customer_id, purchase_month, customer_name
 """
+
+_MART_COLUMNS = f"""{MONTH_SQL} AS month, CAST(sum(total_cost) AS DECIMAL(18,2)) AS total,
+       count(*) AS sale_count, {half_up_sql("sum(total_cost)", "count(total_cost)")} AS average"""
+
+
+def both_marts_sql(sales: str) -> str:
+    """Both monthly marts of a table of sales, as ``both_marts`` returns them."""
+    return f"""
+SELECT 'customer_monthly_purchases' AS mart, customer_id AS entity_id, {_MART_COLUMNS}
+FROM {sales} GROUP BY customer_id, month
+UNION ALL
+SELECT 'sales_team_incentives', sales_person_id, {_MART_COLUMNS}
+FROM {sales} GROUP BY sales_person_id, month
+"""
+
+
+MONTHLY_MARTS_PUBLISH_JOB_SQL = both_marts_sql("sale_facts")

@@ -30,6 +30,16 @@ CUSTOMER_MONTH_SCHEMA = T.StructType(
     ]
 )
 
+SALESPERSON_MONTH_SCHEMA = T.StructType(
+    [
+        T.StructField("sales_person_id", T.LongType()),
+        T.StructField("sales_month", T.StringType()),
+        T.StructField("total_sales", MART_MONEY),
+        T.StructField("transaction_count", T.LongType()),
+        T.StructField("avg_transaction_value", MART_MONEY),
+    ]
+)
+
 
 def _database(database: db.Database | None) -> db.Database:
     return database or db.embedded_database(f"salesmart_{uuid.uuid4().hex[:12]}")
@@ -87,7 +97,10 @@ def mart_database_append(
 def database_create_and_load(
     spark: SparkSession, folder: str, database: db.Database | None = None
 ) -> DataFrame:
-    """Load the lifetime customer mart into a table created from its types."""
+    """Load the lifetime customer mart into a table created from its types.
+
+    Without sales no table is created and the result is empty.
+    """
     target = _database(database)
     mart = marts.customer_purchases(sale_facts(spark, folder)).select(
         "customer_id",
@@ -96,7 +109,8 @@ def database_create_and_load(
     )
     embedded = target.url.startswith("jdbc:derby:")
     type_map = {"timestamp": "TIMESTAMP"} if embedded else None
-    db.create_and_load(mart, target, "CUSTOMER_LIFETIME", type_map)
+    if not db.create_and_load(mart, target, "CUSTOMER_LIFETIME", type_map):
+        return mart
     return db.read_table(spark, target, "CUSTOMER_LIFETIME")
 
 
@@ -107,8 +121,8 @@ def ledger_database_read(
     target = _database(database)
     ledger = file_ledger(spark, folder).select(*LEDGER_SCHEMA.fieldNames())
     db.overwrite_table(ledger, target, "FILE_LEDGER")
-    lower, upper = db.bounds(ledger, "created_date")
-    return db.read_ranges(spark, target, "FILE_LEDGER", "created_date", lower, upper, ranges)
+    cuts = db.even_ranges(ledger, "created_date", ranges)
+    return db.read_ranges(spark, target, "FILE_LEDGER", "created_date", cuts)
 
 
 def shopper_email_encrypt(spark: SparkSession, folder: str, key: bytes | None = None) -> DataFrame:

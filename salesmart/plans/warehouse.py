@@ -7,6 +7,7 @@ The landing zone is the stored landing tables, or a real folder of CSV files whe
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,15 +17,24 @@ from salesmart.functions.fit import STORED_INTEGER_DIGITS
 from salesmart.functions.money import sum_money
 from salesmart.operators import conform, ids, ledger, marts, validate
 from salesmart.operators import warehouse as rules
-from salesmart.plans.jobs import JobFailed, publish_lifetime_marts, warehouse_sales
+from salesmart.plans.jobs import (
+    JobFailed,
+    append_monthly_marts,
+    appended_rows,
+    both_marts,
+    both_marts_sql,
+    publish_lifetime_marts,
+)
 from salesmart.plans.landing import LANDING_CTES, _SCAN_ROWS, _typed_sql
 from salesmart.plans.ledger import DEFAULT_RUN_TIME
 from salesmart.plans.sql import MONTH_SQL, half_up_sql
+from salesmart.plans.storage import CUSTOMER_MONTH_SCHEMA, SALESPERSON_MONTH_SCHEMA
 from salesmart.schemas import SALE_COLUMNS, SALE_TYPES, STATUS_ACCEPTED
-from salesmart.session import checkpointed, run_dir, sized_broadcast
-from salesmart.sinks.files import write_quarantine
-from salesmart.sources.landing_folder import landing_zone
-from salesmart.sources.tables import dimensions, file_ledger, landing, max_id, sale_facts
+from salesmart.session import checkpointed, list_subfolders, run_dir, sized_broadcast
+from salesmart.sinks.files import read_partitioned, write_quarantine
+from salesmart.sinks.summaries import SpendSummaries
+from salesmart.sources.landing_folder import landing_files, landing_lines, landing_zone
+from salesmart.sources.tables import SALE_FACTS, dimensions, file_ledger, landing, sale_facts
 
 
 def _landing(spark: SparkSession, folder: str, root: str | None) -> tuple[DataFrame, DataFrame]:
@@ -54,6 +64,31 @@ def landed_csv_lifetime_job(
         raise JobFailed("landed sales were not turned into lifetime marts") from exc
 
 
+def landed_csv_monthly_job(
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    landing_root: str | None = None,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Append both monthly marts of landed sales CSVs, without stored sales.
+
+    Files are read as by ``landed_csv_lifetime_job``.  Each run's rows keep its
+    ``run_id``, so repeating a run replaces them, and earlier runs stay.  Input and
+    mart row counts go to a run log.  Returns the appended rows of both marts.
+    """
+    out, run = target or run_dir(spark, "landed-monthly-marts"), run_id or uuid.uuid4().hex
+    try:
+        files, lines = _landing(spark, folder, landing_root)
+        append_monthly_marts(conform.typed_rows(conform.sale_text_rows(files, lines)), out, run)
+        return both_marts(
+            appended_rows(spark, f"{out}/customer_monthly_purchases", run, CUSTOMER_MONTH_SCHEMA),
+            appended_rows(spark, f"{out}/sales_team_incentives", run, SALESPERSON_MONTH_SCHEMA),
+        )
+    except Exception as exc:
+        raise JobFailed("landed sales were not turned into monthly marts") from exc
+
+
 # --- the warehouse built afresh -------------------------------------------------
 
 # Mart tables, and the column of each that adds up to all sales.
@@ -149,9 +184,14 @@ def incremental_sales_load_job(
 
     Under ``target``: accepted rows join the sales table (``jobs.warehouse_sales`` reads
     it), rejected files are set apart with their reason, both monthly marts are
-    replaced, and a new ledger version records every verdict.  Returns the
+    brought up to date, and a new ledger version records every verdict.  Returns the
     salesperson-month mart.
 
+    ``judged`` lists the size and modification time of every file judged here.  A file
+    is read again only if they changed and it was not accepted, so a rerun over an
+    unchanged folder reads no file and writes nothing.  The marts come from stored
+    summaries (``sinks.summaries``), so only new sales are read.
+
     The ledger version is written last and completes the load.  Until then a load's
     rows lie in a folder named for the version it started from, so that a run after a
     failure replaces them instead of adding them again.
@@ -163,48 +203,66 @@ def incremental_sales_load_job(
         raise JobFailed("new landing files were not loaded") from exc
 
 
-def _load_new_files(
-    spark: SparkSession, folder: str, out: str, landing_root: str | None, run_time: dt.datetime
-) -> DataFrame:
-    files, lines = _landing(spark, folder, landing_root)
-    store = ledger.LedgerStore(spark, f"{out}/ledger")
-    version = max(store.versions(), default=0)
-    known = store.read(version) if version else file_ledger(spark, folder)
-    own = f"run=after-{version}"
+JUDGED = "path string, size_bytes long, modified_at timestamp"
 
+
+def unread_files(
+    spark: SparkSession, files: DataFrame, known: DataFrame, judged: list[str]
+) -> DataFrame:
+    """Sales CSVs of ``files`` that ``known`` doesn't list as accepted and whose content
+    has not been judged before: ``judged`` names the tables of judged files."""
     accepted = ledger.with_path(known).where(F.col("status") == STATUS_ACCEPTED).select("path")
     new = validate.csv_objects(files).join(
         sized_broadcast(accepted, bound=known), "path", "left_anti"
     )
-    verdict = checkpointed(validate.verdicts(new, lines, bound=files))
-    write_quarantine(lines, validate.quarantine_manifest(verdict), f"{out}/quarantine/{own}")
-
-    headers = verdict.where("is_valid").select("path", "file_name", "header")
-    text = conform.sale_text_rows(files, lines, with_file_name=True, headers=headers)
-    typed = conform.typed_rows(text, STORED_INTEGER_DIGITS)
-    earlier = warehouse_sales(spark, folder, out, without=own)
-    start = max_id(earlier).first()["max_id"]
-    rows = ids.sequential_ids(typed, ["path", "line_number"], start).select(
-        "id",
-        *[F.col(c).cast(SALE_TYPES[c]).alias(c) for c in SALE_COLUMNS],
-        F.lit(run_time).cast("timestamp").alias("created_date"),
-        F.col("file_name").alias("source_file"),
-    )
-    rows.write.mode("overwrite").parquet(f"{out}/sale_facts/{own}")
+    if not judged:
+        return new
+    seen = spark.read.schema(JUDGED).parquet(*judged)
+    return new.join(seen, ["path", "size_bytes", "modified_at"], "left_anti").select(*new.columns)
 
-    sales = warehouse_sales(spark, folder, out)
-    sets = checkpointed(marts.spend_by_customer_and_person(sales, monthly=True))
-    people = f"{out}/sales_team_incentives"
-    marts.customer_monthly_from_sets(sets).write.mode("overwrite").parquet(
-        f"{out}/customer_monthly_purchases"
-    )
-    marts.salesperson_monthly_from_sets(sets).write.mode("overwrite").parquet(people)
-    if not verdict.isEmpty():
+
+def _load_new_files(
+    spark: SparkSession, folder: str, out: str, landing_root: str | None, run_time: dt.datetime
+) -> DataFrame:
+    store = ledger.LedgerStore(spark, f"{out}/ledger")
+    version = max(store.versions(), default=0)
+    known = store.read(version) if version else file_ledger(spark, folder)
+    own, summaries = f"run=after-{version}", SpendSummaries(spark, out)
+
+    files = landing_files(spark, landing_root) if landing_root else landing(spark, folder)[0]
+    # What an unfinished run judged doesn't count.
+    judged = [f"{out}/judged/{r}" for r in list_subfolders(spark, f"{out}/judged") if r != own]
+    new = checkpointed(unread_files(spark, files, known, judged))
+    loads = {r: f"{out}/sale_facts/{r}" for r in list_subfolders(spark, f"{out}/sale_facts") if r != own}
+    loads = {"stored": f"{folder.rstrip('/')}/{SALE_FACTS}.parquet", **loads}
+    if not new.isEmpty():
+        if landing_root:
+            # Spark's file index holds the names of all files it reads on the driver, too.
+            lines = landing_lines(spark, [r["path"] for r in new.select("path").collect()])
+        else:
+            lines = landing(spark, folder)[1]
+        verdict = checkpointed(validate.verdicts(new, lines, bound=new))
+        write_quarantine(lines, validate.quarantine_manifest(verdict), f"{out}/quarantine/{own}")
+
+        headers = verdict.where("is_valid").select("path", "file_name", "header")
+        text = conform.sale_text_rows(new, lines, with_file_name=True, headers=headers)
+        typed = conform.typed_rows(text, STORED_INTEGER_DIGITS)
+        start = summaries.last_id(summaries.summarise(loads))
+        rows = ids.sequential_ids(typed, ["path", "line_number"], start).select(
+            "id",
+            *[F.col(c).cast(SALE_TYPES[c]).alias(c) for c in SALE_COLUMNS],
+            F.lit(run_time).cast("timestamp").alias("created_date"),
+            F.col("file_name").alias("source_file"),
+        )
+        loads[own] = f"{out}/sale_facts/{own}"
+        rows.write.mode("overwrite").parquet(loads[own])
+    summaries.publish(summaries.summarise(loads))
+    if not new.isEmpty():
+        new.select("path", "size_bytes", "modified_at").write.mode("overwrite").parquet(
+            f"{out}/judged/{own}"
+        )
         store.write(ledger.record_verdicts(known, new, lines, verdict, run_time))
-    return spark.read.parquet(people).select(
-        "sales_person_id", "sales_month", "total_sales", "transaction_count",
-        "avg_transaction_value",
-    )
+    return read_partitioned(spark, f"{out}/sales_team_incentives", SALESPERSON_MONTH_SCHEMA)
 
 
 # --- reference SQL -------------------------------------------------------------
@@ -221,6 +279,15 @@ SELECT customer_id, CAST(sum(total_cost) AS DECIMAL(18,2)) AS total_purchases,
 FROM typed GROUP BY customer_id
 """
 
+LANDED_CSV_MONTHLY_JOB_SQL = f"""
+WITH {LANDING_CTES}, text_rows AS ({_SCAN_ROWS}),
+typed AS (
+    SELECT {", ".join(f"{_typed_sql(c, c)} AS {c}" for c in
+                      ("customer_id", "sales_person_id", "sales_date", "total_cost"))}
+    FROM text_rows)
+{both_marts_sql("typed")}
+"""
+
 _PRESENT = " AND ".join(f"{c} IS NOT NULL" for c in SALE_COLUMNS)
 
 WAREHOUSE_BUILD_JOB_SQL = f"""

@@ -6,9 +6,8 @@ line_number, text).  This module builds both from a folder tree in any
 Hadoop-compatible file system, so the same jobs run on a real landing zone.
 
 * The inventory comes from the ``binaryFile`` source without selecting file
-  contents, so no bytes are read.  That source skips zero-byte files, so the
-  folder's listing (which Spark's file index holds on the driver anyway) is
-  walked once to add them.
+  contents, so no bytes are read.  That source skips zero-byte files, so those
+  are added from Spark's file index.
 * Lines come from the ``text`` source.  Line numbers are computed per input
   split: a split is read in order by one task, so its rows carry consecutive
   ``monotonically_increasing_id`` values; the per-split row counts (one row
@@ -44,20 +43,20 @@ def decode_uri_path(uri) -> F.Column:
     return F.url_decode(F.regexp_replace(uri, r"\+", "%2B"))
 
 
-def _empty_files(spark: SparkSession, root: str) -> DataFrame:
-    """Zero-byte files under ``root`` (metadata only)."""
-    fs, path = hadoop_fs(spark, root)
+def _empty_files(spark: SparkSession, root: str, listed: DataFrame) -> DataFrame:
+    """Zero-byte files under ``root``: those in Spark's file index that ``listed`` lacks."""
+    index = spark.read.option("recursiveFileLookup", "true").text(root).inputFiles()
+    named = spark.createDataFrame([(p,) for p in index], "uri string").select(
+        F.regexp_replace(decode_uri_path(F.col("uri")), "^file:/+", "file:/").alias("path")
+    )
     found = []
-    listing = fs.listFiles(path, True)
-    while listing.hasNext():
-        status = listing.next()
-        if status.getLen() == 0:
-            name = status.getPath().getName()
-            if not name.startswith(("_", ".")):
-                when = dt.datetime.fromtimestamp(
-                    status.getModificationTime() / 1000, tz=dt.timezone.utc
-                )
-                found.append((status.getPath().toString(), name, 0, when))
+    # Only empty files are looked up one by one.
+    for row in named.join(listed.select("path"), "path", "left_anti").collect():
+        fs, path = hadoop_fs(spark, row["path"])
+        when = dt.datetime.fromtimestamp(
+            fs.getFileStatus(path).getModificationTime() / 1000, tz=dt.timezone.utc
+        )
+        found.append((row["path"], path.getName(), 0, when))
     return spark.createDataFrame(found, FILES_SCHEMA)
 
 
@@ -74,7 +73,7 @@ def landing_files(spark: SparkSession, root: str) -> DataFrame:
             F.col("modificationTime").alias("modified_at"),
         )
     )
-    return listed.unionByName(_empty_files(spark, root))
+    return listed.unionByName(_empty_files(spark, root, listed))
 
 
 def text_rows(text: DataFrame) -> DataFrame:
@@ -111,8 +110,9 @@ def number_lines(raw: DataFrame) -> DataFrame:
     return numbered.select("path", line_number.cast("int").alias("line_number"), "text")
 
 
-def landing_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every text line of every file under ``root``: path, line_number, text."""
+def landing_lines(spark: SparkSession, root: str | list[str]) -> DataFrame:
+    """Every text line of every file under ``root``, or of the listed files alone:
+    path, line_number, text."""
     text = spark.read.option("recursiveFileLookup", "true").text(root)
     return number_lines(text_rows(text))
 

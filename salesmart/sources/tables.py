@@ -18,6 +18,7 @@ SHOPS = "shops"
 PRODUCTS = "products"
 LANDING_FILES = "landing_files"
 LANDING_LINES = "landing_lines"
+UPLOAD_LOG = "upload_log"
 RESENT_FILES = "resent_files"
 RESENT_LINES = "resent_lines"
 FILE_LEDGER = "file_ledger"
@@ -66,6 +67,11 @@ def landing(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return files, spread(read_table(spark, folder, LANDING_LINES))
 
 
+def resent(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The exports that tills sent again, as the landing zone's two tables."""
+    return read_table(spark, folder, RESENT_FILES), spread(read_table(spark, folder, RESENT_LINES))
+
+
 def whole_landing(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The landing zone together with the exports that tills sent again."""
     files, lines = landing(spark, folder)

@@ -19,6 +19,7 @@ TABLES = (
     "resent_files",
     "resent_lines",
     "file_ledger",
+    "upload_log",
 )
 
 

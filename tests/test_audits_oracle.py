@@ -14,6 +14,7 @@ CASES = [
     (q.monthly_sales_restatement, q.MONTHLY_SALES_RESTATEMENT_SQL),
     (q.ledger_landing_audit, q.LEDGER_LANDING_AUDIT_SQL),
     (q.landing_file_duplicates, q.LANDING_FILE_DUPLICATES_SQL),
+    (q.landing_changes, q.LANDING_CHANGES_SQL),
 ]
 
 

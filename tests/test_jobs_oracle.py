@@ -15,6 +15,7 @@ CASES = [
     (jq.monthly_mart_incremental_refresh, jq.MONTHLY_MART_INCREMENTAL_REFRESH_SQL),
     (jq.mart_verification_job, jq.MART_VERIFICATION_JOB_SQL),
     (jq.landing_to_marts_job, jq.LANDING_TO_MARTS_JOB_SQL),
+    (jq.monthly_marts_publish_job, jq.MONTHLY_MARTS_PUBLISH_JOB_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 

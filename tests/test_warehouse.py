@@ -6,12 +6,16 @@ import os
 
 import pytest
 
+from salesmart.operators import marts
 from salesmart.plans import jobs
 from salesmart.plans import warehouse as q
+from salesmart.plans.storage import SALESPERSON_MONTH_SCHEMA
+from salesmart.sinks.files import read_partitioned
 from tests.compare import assert_same, normalise
 
 CASES = [
     (q.landed_csv_lifetime_job, q.LANDED_CSV_LIFETIME_JOB_SQL),
+    (q.landed_csv_monthly_job, q.LANDED_CSV_MONTHLY_JOB_SQL),
     (q.warehouse_build_job, q.WAREHOUSE_BUILD_JOB_SQL),
     (q.incremental_sales_load_job, q.INCREMENTAL_SALES_LOAD_JOB_SQL),
 ]
@@ -34,7 +38,7 @@ def test_generated_sales_become_lifetime_marts(spark, small_dir, tmp_path):
         (r["customer_id"], r["sum(total_cost)"], r["count(1)"]) for r in want)
 
 
-def test_new_files_load_once_from_a_folder(spark, small_dir, tmp_path):
+def test_new_files_load_once_from_a_folder(spark, small_dir, tmp_path, monkeypatch):
     # These till exports are made up for the test.
     head = "customer_id,store_id,product_name,sales_date,sales_person_id,price,quantity,total_cost\n"
     zone, out = tmp_path / "zone", str(tmp_path / "out")
@@ -47,9 +51,25 @@ def test_new_files_load_once_from_a_folder(spark, small_dir, tmp_path):
         return [(r[1], float(r[2]), r[3]) for r in mart.where("sales_person_id = 999").collect()]
 
     assert load() == load() == [("2025-06", 6.0, 2)]
+    # Nothing new: no file is read, and neither ledger, quarantine nor marts change.
+    opened = []
+    read_lines = q.landing_lines
+    monkeypatch.setattr(q, "landing_lines", lambda s, paths: opened.append(paths) or read_lines(s, paths))
+    before = {p: p.stat().st_mtime_ns for p in (tmp_path / "out").rglob("*")}
+    assert load() == [("2025-06", 6.0, 2)]
+    assert before == {p: p.stat().st_mtime_ns for p in (tmp_path / "out").rglob("*")}
+    assert len(list((tmp_path / "out" / "ledger").iterdir())) == 1 and not opened
     (zone / "late.csv").write_text(head + "1,101,tea,2025-06-02,999,1.50,2,3.00\n")
     assert load() == [("2025-06", 9.0, 3)]
+    assert [[path.rpartition("/")[2] for path in paths] for paths in opened] == [["late.csv"]]
     table = jobs.warehouse_sales(spark, small_dir, out)
     assert table.select("id").distinct().count() == table.count()
+    assert {p.name for p in (tmp_path / "out" / "sale_facts").iterdir()} == {"run=after-0", "run=after-1"}
+    # Only the month of the late sale was written again, and the mart equals one made from all sales.
+    months = (tmp_path / "out" / "sales_team_incentives").glob("sales_month=*/*.parquet")
+    assert {p.parent.name for p in months if p not in before} == {"sales_month=2025-06"}
+    whole = marts.salesperson_monthly_sales(table)
+    kept = read_partitioned(spark, f"{out}/sales_team_incentives", SALESPERSON_MONTH_SCHEMA)
+    assert normalise(map(tuple, kept.collect())) == normalise(map(tuple, whole.collect()))
     reasons = spark.read.parquet(f"{out}/quarantine/run=after-0/manifest").collect()
     assert [r["reason"] for r in reasons] == ["nulls"]
