@@ -15,9 +15,10 @@ can be any:
 
 Exact copies of a text count once, as the smallest doc_id that holds it.
 
-An anchor of very many documents would overfill its task.  The strings around
-such crowded anchors, which a sample of the documents shows, are grouped by
-their hashes instead, spread over all tasks.
+An anchor of very many documents would overfill its task.  Around such crowded
+anchors, which a sample of the documents shows, equal surroundings are first
+reduced to one row, and the strings of those that differ are grouped over all
+tasks.
 """
 
 from __future__ import annotations
@@ -113,36 +114,53 @@ def crowded_anchors(docs: DataFrame) -> np.ndarray:
 
 
 def crowded_stretches(docs: DataFrame, crowded: Broadcast, scratch: Scratch) -> DataFrame:
-    """(doc_id, start, end) of the strings with a crowded anchor that a smaller doc_id holds."""
+    """(doc_id, start, end) of the strings with a crowded anchor that a smaller doc_id holds.
 
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Equal surroundings of an anchor become one row with their smallest doc_id before
+    anything is compared, so a passage of very many documents costs a few rows.  In
+    later documents they repeat as a whole; in the first one only strings do that
+    other, earlier surroundings hold.  All comparisons are of the bytes themselves.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(1), 1 << 19, lower=False):
                 at, hashes, least = anchors(block.data, block.bounds)
-                own = find(crowded.value, hashes) < len(crowded.value)
-                at, hashes = at[own], hashes[own]
-                nth, shift = np.nonzero(least[at] == hashes[:, None])
-                start = np.unique(at[nth] - (REACH - 1) + shift)
-                row = np.searchsorted(block.bounds, start, "right") - 1
-                key = span_hashes(prefix_hashes(block.data), start, start + LENGTH)
+                at = at[find(crowded.value, hashes) < len(crowded.value)]
+                own = least[at] == least[at].max(axis=1, keepdims=True)
+                begin, end = at - (REACH - 1) + own.argmax(axis=1), at - own[:, ::-1].argmax(axis=1) + LENGTH
+                row, data = np.searchsorted(block.bounds, at, "right") - 1, block.data.tobytes()
+                around = [data[a:b] for a, b in zip(begin.tolist(), end.tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).take(pa.array(block.first + row)),
-                        pa.array((start - block.bounds[row]).astype(np.int32)), pa.array(key.view(np.int64)),
+                        pa.array((begin - block.bounds[row]).astype(np.int32)), pa.array(around, pa.binary()),
                     ],
-                    ["doc_id", "start", "key"],
+                    ["doc_id", "start", "around"],
                 )
 
-    held, _ = scratch.store(docs.select("doc_id", "text").mapInArrow(strings, "doc_id long, start int, key long"))
-    firsts, _ = scratch.store(
-        held.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
-        .where("first < last").select("key", "first", "n")
+    held, _ = scratch.store(docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, start int, around binary"))
+    versions, _ = scratch.store(held.groupBy("around").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")))
+    later = held.join(versions.where("first < last"), "around").where("doc_id > first").select(
+        "doc_id", "start", (F.col("start") + F.length("around")).alias("end")
+    )
+    offsets = F.sequence(F.lit(0), F.length("around") - LENGTH)
+    strings = versions.select("around", "first", F.explode(offsets).alias("offset")).select(
+        "around", "first", "offset", F.substring("around", F.col("offset") + 1, F.lit(LENGTH)).alias("string")
+    )
+    holders = strings.groupBy("string").agg(F.min("first").alias("least"), F.max("first").alias("most"))
+    holders = holders.where("least < most").select(F.col("string").alias("held"), "least")
+    earlier = strings.join(holders, (F.col("string") == F.col("held")) & (F.col("least") < F.col("first")))
+    runs = earlier.groupBy("around", F.col("first").alias("doc_id")).agg(F.array_sort(F.collect_set("offset")).alias("at"))
+    # Strings that start side by side make one stretch.
+    heads = F.filter("at", lambda x: ~F.array_contains("at", x - 1))
+    tails = F.filter("at", lambda x: ~F.array_contains("at", x + 1))
+    runs = runs.select("around", "doc_id", F.inline(F.arrays_zip(heads.alias("head"), tails.alias("tail"))))
+    return later.unionByName(
+        held.join(runs, ["around", "doc_id"]).select(
+            "doc_id", (F.col("start") + F.col("head")).alias("start"), (F.col("start") + F.col("tail") + LENGTH).alias("end")
+        )
     )
-    # Frequent strings are few, so each task gets all of them; only rare ones are dealt out by key.
-    frequent = F.broadcast(firsts.where(F.col("n") > SORTED_ROWS).select("key", "first"))
-    rare = firsts.where(F.col("n") <= SORTED_ROWS).select("key", "first")
-    found = held.join(frequent, "key").unionByName(held.join(frequent, "key", "left_anti").join(rare, "key"))
-    return found.where("doc_id > first").select("doc_id", "start", (F.col("start") + LENGTH).alias("end"))
 
 
 def packed_anchors(docs: DataFrame, cells: int, crowded: Broadcast) -> DataFrame:
