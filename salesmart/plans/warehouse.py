@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,7 @@ from salesmart.plans.sql import MONTH_SQL, half_up_sql
 from salesmart.plans.storage import CUSTOMER_MONTH_SCHEMA, SALESPERSON_MONTH_SCHEMA
 from salesmart.schemas import SALE_COLUMNS, SALE_TYPES, STATUS_ACCEPTED
 from salesmart.session import checkpointed, list_subfolders, run_dir, sized_broadcast
+from salesmart.sinks import catalog
 from salesmart.sinks.files import read_partitioned, write_quarantine
 from salesmart.sinks.summaries import SpendSummaries
 from salesmart.sources.landing_folder import landing_files, landing_lines, landing_zone
@@ -114,7 +116,9 @@ def warehouse_build_job(spark: SparkSession, folder: str, target: str | None = N
         raise JobFailed("the warehouse was not built") from exc
 
 
-def _build(spark: SparkSession, folder: str, out: str) -> DataFrame:
+def _build(
+    spark: SparkSession, folder: str, out: str, loaded_before: dt.datetime | None = None
+) -> DataFrame:
     refused = []
 
     def load(table: str, marked: DataFrame) -> DataFrame:
@@ -132,7 +136,10 @@ def _build(spark: SparkSession, folder: str, out: str) -> DataFrame:
     customers = load("customer", rules.customer_rows(dims.customers))
     stores = load("store", rules.store_rows(dims.stores))
     products = load("product", rules.product_rows(dims.products))
-    sales = load("sales", rules.sale_rows(sale_facts(spark, folder), customers, stores))
+    facts = sale_facts(spark, folder)
+    if loaded_before is not None:
+        facts = facts.where(F.col("created_date") < F.lit(loaded_before).cast("timestamp"))
+    sales = load("sales", rules.sale_rows(facts, customers, stores))
     reduce(DataFrame.unionByName, refused).write.mode("overwrite").parquet(f"{out}/refused_rows")
 
     sets = checkpointed(marts.spend_by_customer_and_person(sales, monthly=True))
@@ -170,6 +177,43 @@ def _build(spark: SparkSession, folder: str, out: str) -> DataFrame:
     )
 
 
+# The sales that the first two published versions hold: as of this load time, then all.
+PUBLISHED_VERSIONS = (dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc), None)
+
+
+def warehouse_publish_job(
+    spark: SparkSession,
+    folder: str,
+    name: str | None = None,
+    target: str | None = None,
+    loaded_before: Sequence[dt.datetime | None] = PUBLISHED_VERSIONS,
+) -> DataFrame:
+    """Publish the warehouse as tables that SQL reads by name, one version per given load time.
+
+    Every version is built whole under ``target`` before it comes into force, all
+    eight tables at once (``sinks.catalog``).  Returns each table's rows and money by
+    version, read by name.
+    """
+    out = target or run_dir(spark, "published-warehouse")
+    name = name or f"warehouse_{uuid.uuid4().hex[:12]}"
+    tables = ("customer", "store", "product", "sales", *MART_AMOUNTS)
+    parts = []
+    try:
+        for moment in loaded_before:
+            build = f"{out}/{uuid.uuid4().hex}"
+            _build(spark, folder, build, moment)
+            version = catalog.publish_version(spark, name, {t: f"{build}/{t}" for t in tables}, f"{out}/databases")
+            for table in tables:
+                amount = "total_cost" if table == "sales" else MART_AMOUNTS.get(table, "CAST(NULL AS DECIMAL(18,2))")
+                parts.append(
+                    f"SELECT {version} AS version, '{table}' AS table_name, count(*) AS row_count, "
+                    f"CAST(sum({amount}) AS DECIMAL(18,2)) AS amount FROM {catalog.database(name, version)}.{table}"
+                )
+        return spark.sql(" UNION ALL ".join(parts))
+    except Exception as exc:
+        raise JobFailed("the warehouse was not published") from exc
+
+
 # --- new till exports -------------------------------------------------------------
 
 
@@ -333,6 +377,14 @@ SELECT 'product_performance',
 FROM amounts
 """
 
+_EARLY_SALES = f"(SELECT * FROM sale_facts WHERE created_date < TIMESTAMPTZ '{PUBLISHED_VERSIONS[0].isoformat()}')"
+WAREHOUSE_PUBLISH_JOB_SQL = f"""
+SELECT 1 AS version, table_name, loaded_rows AS row_count, amount
+FROM ({WAREHOUSE_BUILD_JOB_SQL.replace("sale_facts", _EARLY_SALES)})
+UNION ALL
+SELECT 2, table_name, loaded_rows, amount FROM ({WAREHOUSE_BUILD_JOB_SQL})
+"""
+
 _STORED_TYPES = {"sales_person_id": 8, "sales_date": 8, "total_cost": 8}
 _STORED = ", ".join(f"{_typed_sql(c, c, n)} AS {c}" for c, n in _STORED_TYPES.items())
 

@@ -10,6 +10,7 @@ from salesmart.operators import marts
 from salesmart.plans import jobs
 from salesmart.plans import warehouse as q
 from salesmart.plans.storage import SALESPERSON_MONTH_SCHEMA
+from salesmart.sinks import catalog
 from salesmart.sinks.files import read_partitioned
 from tests.compare import assert_same, normalise
 
@@ -17,6 +18,7 @@ CASES = [
     (q.landed_csv_lifetime_job, q.LANDED_CSV_LIFETIME_JOB_SQL),
     (q.landed_csv_monthly_job, q.LANDED_CSV_MONTHLY_JOB_SQL),
     (q.warehouse_build_job, q.WAREHOUSE_BUILD_JOB_SQL),
+    (q.warehouse_publish_job, q.WAREHOUSE_PUBLISH_JOB_SQL),
     (q.incremental_sales_load_job, q.INCREMENTAL_SALES_LOAD_JOB_SQL),
 ]
 
@@ -73,3 +75,18 @@ def test_new_files_load_once_from_a_folder(spark, small_dir, tmp_path, monkeypat
     assert normalise(map(tuple, kept.collect())) == normalise(map(tuple, whole.collect()))
     reasons = spark.read.parquet(f"{out}/quarantine/run=after-0/manifest").collect()
     assert [r["reason"] for r in reasons] == ["nulls"]
+
+
+def test_a_failed_version_leaves_the_one_before_in_force(spark, small_dir, tmp_path):
+    q.warehouse_publish_job(spark, small_dir, "shop", str(tmp_path), loaded_before=[None])
+    root, built = str(tmp_path / "databases"), next(p.parent for p in tmp_path.glob("*/customer"))
+    with pytest.raises(Exception, match="(?i)path"):
+        catalog.publish_version(spark, "shop", {"customer": f"{built}/customer", "sales": f"{built}/missing"}, root)
+    try:
+        assert catalog.use_current(spark, "shop") == "shop_v1"
+        joined = spark.sql("SELECT count(*) FROM sales s JOIN customer c ON s.customer_id = c.id").first()[0]
+        assert joined == spark.table("sales").count() > 0
+        assert catalog.publish_version(spark, "shop", {"customer": f"{built}/customer"}, root) == 3
+        assert catalog.version_in_force(spark, "shop") == 3 and spark.table("shop_v1.sales").count() == joined
+    finally:
+        spark.catalog.setCurrentDatabase("default")
