@@ -15,7 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.session import path_exists, run_dir
+from salesmart.llm.storage import Scratch
+from salesmart.session import path_exists
 
 
 class Rule(NamedTuple):
@@ -122,7 +123,8 @@ def join_findings(docs: DataFrame, ledger: str | None) -> DataFrame:
     ``cuts`` lists for each piece of the text the stretches to cut from it, and
     whether the secret begins there.
     """
-    known = update_ledger(docs, ledger or f"{run_dir(docs.sparkSession, 'secrets')}/ledger")
+    scratch = Scratch(docs.sparkSession, "secrets")
+    known = update_ledger(docs, ledger or f"{scratch.folder}/ledger")
     # Most blobs hold nothing: only findings travel back to the documents.
     found = known.where((F.col("version") == RULES_VERSION) & (F.size("spans") > 0)).groupBy("blob").agg(
         F.first("spans").alias("spans")
@@ -143,8 +145,10 @@ def join_findings(docs: DataFrame, ledger: str | None) -> DataFrame:
     cuts = pieces.groupBy("blob", "piece").agg(F.array_sort(F.collect_list(cut)).alias("cuts")).groupBy("blob").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("piece", "cuts"))), lambda p: p["cuts"]).alias("cuts")
     )
+    # Stored, their size is known before the join: while they are few, no text is moved.
+    found, _ = scratch.store(found.join(cuts, "blob"))
     rows = docs.select(F.struct("*").alias("row"), blob_of(F.col("text").cast("string")).alias("blob"))
-    return rows.join(found.join(cuts, "blob"), "blob", "left").drop("blob")
+    return rows.join(found, "blob", "left").drop("blob")
 
 
 def with_secrets(docs: DataFrame, ledger: str | None = None) -> DataFrame:
