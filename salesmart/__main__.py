@@ -16,10 +16,21 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from salesmart.plans import audits, jobs, landing, ledger, marts, storage, streams, warehouse
+from salesmart.plans import (
+    audits,
+    corrections,
+    insights,
+    jobs,
+    landing,
+    ledger,
+    marts,
+    storage,
+    streams,
+    warehouse,
+)
 from salesmart.plans.jobs import JobFailed
 
-MODULES = (marts, landing, ledger, audits, storage, jobs, warehouse, streams)
+MODULES = (marts, landing, ledger, audits, storage, jobs, warehouse, streams, corrections, insights)
 
 
 def catalog() -> dict:

@@ -107,14 +107,14 @@ WHERE status = 'I' AND len(errors) = 0
 """
 
 _VALUES = ", ".join(f"max(coalesce(value, '')) FILTER (WHERE col = '{c}')" for c in SALE_COLUMNS)
-_WHOLE_ZONE = LANDING_CTES.replace("landing_files", "zone_files").replace(
-    "landing_lines", "zone_lines"
-)
+_ZONE = LANDING_CTES.replace("landing_files", "zone_files").replace("landing_lines", "zone_lines")
+WHOLE_ZONE_CTES = f"""
+zone_files AS (SELECT * FROM landing_files UNION ALL SELECT * FROM resent_files),
+zone_lines AS (SELECT * FROM landing_lines UNION ALL SELECT * FROM resent_lines),
+{_ZONE}"""
 
 LANDING_FILE_DUPLICATES_SQL = f"""
-WITH zone_files AS (SELECT * FROM landing_files UNION ALL SELECT * FROM resent_files),
-zone_lines AS (SELECT * FROM landing_lines UNION ALL SELECT * FROM resent_lines),
-{_WHOLE_ZONE},
+WITH {WHOLE_ZONE_CTES},
 records AS (
     SELECT path, line_number, [{_VALUES}] AS record FROM cells GROUP BY path, line_number),
 ordered AS (SELECT path, row_number() OVER (ORDER BY modified_at, path) AS file_no FROM zone_files),
