@@ -18,6 +18,7 @@ from salesmart.functions.fit import STORED_INTEGER_DIGITS
 from salesmart.functions.money import sum_money
 from salesmart.operators import conform, ids, ledger, marts, validate
 from salesmart.operators import warehouse as rules
+from salesmart.operators.enrich import SALE_OUTPUT, customer_dim
 from salesmart.plans.jobs import (
     JobFailed,
     append_monthly_marts,
@@ -28,15 +29,23 @@ from salesmart.plans.jobs import (
 )
 from salesmart.plans.landing import LANDING_CTES, _SCAN_ROWS, _typed_sql
 from salesmart.plans.ledger import DEFAULT_RUN_TIME
+from salesmart.plans.marts import JOIN_CUSTOMER_SQL
 from salesmart.plans.sql import MONTH_SQL, half_up_sql
 from salesmart.plans.storage import CUSTOMER_MONTH_SCHEMA, SALESPERSON_MONTH_SCHEMA
 from salesmart.schemas import SALE_COLUMNS, SALE_TYPES, STATUS_ACCEPTED
 from salesmart.session import checkpointed, list_subfolders, run_dir, sized_broadcast
-from salesmart.sinks import catalog
+from salesmart.sinks import buckets, catalog
 from salesmart.sinks.files import read_partitioned, write_quarantine
 from salesmart.sinks.summaries import SpendSummaries
 from salesmart.sources.landing_folder import landing_files, landing_lines, landing_zone
-from salesmart.sources.tables import SALE_FACTS, dimensions, file_ledger, landing, sale_facts
+from salesmart.sources.tables import (
+    SALE_FACTS,
+    dimensions,
+    file_ledger,
+    landing,
+    sale_columns,
+    sale_facts,
+)
 
 
 def _landing(spark: SparkSession, folder: str, root: str | None) -> tuple[DataFrame, DataFrame]:
@@ -214,6 +223,26 @@ def warehouse_publish_job(
         raise JobFailed("the warehouse was not published") from exc
 
 
+def bucketed_sales_job(
+    spark: SparkSession, folder: str, target: str | None = None, name: str | None = None
+) -> DataFrame:
+    """Store sales and customers in matching buckets, for chains with too many customers to broadcast.
+
+    The tables ``fact`` and ``dimension`` of the database ``name`` can then be joined any number
+    of times without a shuffle (``sinks.buckets``).  Returns each sale with its customer's name
+    and email, read from them.
+    """
+    out = target or run_dir(spark, "bucketed-sales")
+    name = name or f"sales_{uuid.uuid4().hex[:12]}"
+    try:
+        customers = customer_dim(dimensions(spark, folder).customers)
+        buckets.store_matching(sale_columns(sale_facts(spark, folder)), customers, "customer_id", name, out)
+        joined = buckets.join_matching(spark, name, "customer_id")
+        return joined.select(*SALE_OUTPUT, "customer_name", "customer_email")
+    except Exception as exc:
+        raise JobFailed("sales and customers were not stored in buckets") from exc
+
+
 # --- new till exports -------------------------------------------------------------
 
 
@@ -311,6 +340,8 @@ def _load_new_files(
 
 # --- reference SQL -------------------------------------------------------------
 
+BUCKETED_SALES_JOB_SQL = JOIN_CUSTOMER_SQL
+
 LANDED_CSV_LIFETIME_JOB_SQL = f"""
 WITH {LANDING_CTES}, text_rows AS ({_SCAN_ROWS}),
 typed AS (
