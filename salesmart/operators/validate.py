@@ -101,6 +101,34 @@ def complete_headers(files: DataFrame, lines: DataFrame) -> DataFrame:
     return header_report(file_headers(csv_objects(files), lines)).where("is_valid")
 
 
+def field_rows(lines: DataFrame) -> DataFrame:
+    """Every field of every line with its position from 1; ``present`` is false for the
+    one row that an empty line keeps.  Other columns of ``lines`` stay."""
+    kept = [c for c in lines.columns if c != "text"]
+    fields = lines.select(*kept, F.posexplode_outer(split_fields(F.col("text"))).alias("_at", "value"))
+    return fields.withColumns(
+        {"pos": F.coalesce(F.col("_at"), F.lit(0)) + 1, "present": F.col("_at").isNotNull()}
+    ).drop("_at")
+
+
+def field_counts() -> list[Column]:
+    """What a file's verdict needs to know of its fields at one position; counts of parts add up."""
+    value = F.col("value")
+    is_data = F.col("line_number") > 1
+    filled = F.col("present") & is_data
+    one_per_line = F.col("pos") == 1
+    return [
+        F.count_if(one_per_line).alias("_lines"),
+        F.count_if(one_per_line & is_data).alias("_data"),
+        F.count_if(F.col("line_number") == 1).alias("_header_rows"),
+        F.count_if(filled).alias("present"),
+        F.count_if(filled & is_null_token(value)).alias("null_tokens"),
+        F.count_if(
+            filled & ~is_null_token(value) & ~F.coalesce(is_number_text(value), F.lit(False))
+        ).alias("non_numeric"),
+    ]
+
+
 def file_stats(
     files: DataFrame, lines: DataFrame, bound: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
@@ -120,29 +148,7 @@ def file_stats(
     landing inventory), used to prove ``files`` small enough to broadcast.
     """
     scoped = dimension_join(lines, files.select("path"), "path", "left_semi", bound=bound)
-    exploded = scoped.select(
-        "path",
-        "line_number",
-        F.posexplode_outer(split_fields(F.col("text"))).alias("pos0", "value"),
-    )
-    value = F.col("value")
-    is_data = F.col("line_number") > 1
-    is_header = F.col("line_number") == 1
-    present = F.col("pos0").isNotNull()
-    one_per_line = F.col("pos0").isNull() | (F.col("pos0") == 0)
-    stats = exploded.groupBy("path", (F.coalesce(F.col("pos0"), F.lit(0)) + 1).alias("pos")).agg(
-        F.count_if(one_per_line).alias("_lines"),
-        F.count_if(one_per_line & is_data).alias("_data"),
-        F.count_if(is_header).alias("_header_rows"),
-        F.count_if(present & is_data).alias("present"),
-        F.count_if(present & is_data & is_null_token(value)).alias("null_tokens"),
-        F.count_if(
-            present
-            & is_data
-            & ~is_null_token(value)
-            & ~F.coalesce(is_number_text(value), F.lit(False))
-        ).alias("non_numeric"),
-    )
+    stats = field_rows(scoped).groupBy("path", "pos").agg(*field_counts())
     # One row per file and field position: stored once, read by every check.
     stats = checkpointed(stats)
     headers = (
@@ -150,6 +156,12 @@ def file_stats(
         .groupBy("path")
         .agg(F.max(split_fields(F.col("text"))).alias("_fields"))
     )
+    return summarised(stats, headers)
+
+
+def summarised(stats: DataFrame, headers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The two results of ``file_stats`` from counts per (file, position) and each
+    file's header fields (path, _fields)."""
     per_file = stats.groupBy("path").agg(
         F.sum("_lines").alias("line_count"),
         F.sum("_data").alias("data_rows"),
@@ -244,7 +256,11 @@ def verdicts(files: DataFrame, lines: DataFrame, bound: DataFrame | None = None)
     'type'; null when valid).  ``files`` is not filtered by name here;
     ``bound`` is as for ``file_stats``.  The lines are scanned once.
     """
-    per_file, per_position = file_stats(files, lines, bound=bound)
+    return judged(files, *file_stats(files, lines, bound=bound))
+
+
+def judged(files: DataFrame, per_file: DataFrame, per_position: DataFrame) -> DataFrame:
+    """``verdicts`` of the given files from their statistics, as ``file_stats`` returns them."""
     report = _reported(files, per_file)
     complete = report.where("is_valid")
     checks = column_checks(complete.select("path", "header"), per_file, per_position)

@@ -21,6 +21,7 @@ from salesmart.session import run_dir
 from salesmart.sources.tables import landing, sale_facts
 from salesmart.streaming import landing as landing_stream
 from salesmart.streaming import marts as stream_marts
+from salesmart.streaming import pieces as piece_stream
 from salesmart.streaming.replay import append_slices
 
 def _midpoint(df: DataFrame, column: str):
@@ -32,16 +33,19 @@ def _midpoint(df: DataFrame, column: str):
     return F.timestamp_micros(F.lit(row["mid"]))
 
 
-def _two_arrivals(df: DataFrame, order: list[str], source: str, run_leg) -> None:
+def _two_arrivals(
+    df: DataFrame, order: list[str], source: str, run_leg, slices: int | None = None
+) -> None:
     """Replay ``df`` in two arrivals split at the midpoint of ``order[0]``,
     running ``run_leg`` (start, process everything available, stop) after each.
 
-    A stream takes all files of an arrival in one micro-batch.
+    A stream takes all files of an arrival in one micro-batch, unless it limits them;
+    ``slices`` sets about how many there are.
     """
     split = _midpoint(df, order[0])
-    append_slices(df.where(F.col(order[0]) < split), source, order)
+    append_slices(df.where(F.col(order[0]) < split), source, order, slices)
     run_leg()
-    append_slices(df.where(F.col(order[0]) >= split), source, order)
+    append_slices(df.where(F.col(order[0]) >= split), source, order, slices)
     run_leg()
 
 
@@ -113,6 +117,34 @@ def landing_stream_ingest(spark: SparkSession, folder: str, work: str | None = N
     return landing_stream.ingested_rows(spark, f"{out}/sink", INGESTED_SCHEMA)
 
 
+# Micro-batches that each arrival of landing pieces is taken in.
+PIECE_BATCHES = 3
+
+
+def landing_pieces_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Verdicts of landing files whose lines are spread over several micro-batches and a
+    restart, each file judged once when it has arrived whole."""
+    out = work or run_dir(spark, "landing-pieces")
+    files, lines = landing(spark, folder)
+    arriving = lines.join(files.select("path", "file_name", "modified_at"), "path").select(
+        "path", "file_name", F.col("modified_at").alias("arrived_at"), "line_number", "text"
+    )
+    slices = max(int(spark.conf.get("spark.sql.shuffle.partitions")), PIECE_BATCHES)
+
+    def leg():
+        source = spark.readStream.schema(arriving.schema)
+        stream = source.option("maxFilesPerTrigger", -(-slices // PIECE_BATCHES)).parquet(f"{out}/source")
+        piece_stream.run_pieces(stream, f"{out}/checkpoint", f"{out}/closed")
+
+    order = ["arrived_at", "path", "line_number"]
+    _two_arrivals(arriving, order, f"{out}/source", leg, slices)
+    last = files.agg(F.max("modified_at")).first()[0]
+    if last is not None:
+        append_slices(piece_stream.heartbeat(spark, last), f"{out}/source", order)
+        leg()
+    return piece_stream.piece_verdicts(spark, f"{out}/closed").select("path", "is_valid", "errors")
+
+
 MONTHLY_MARTS_STREAM_SQL = SALESPERSON_MONTHLY_SALES_SQL
 
 STORE_CUSTOMERS_STREAM_SQL = f"""
@@ -129,3 +161,9 @@ SELECT path, line_number, {", ".join(
 FROM cells WHERE path IN (SELECT path FROM verdicts WHERE len(errors) = 0)
 GROUP BY path, line_number
 """
+
+LANDING_PIECES_STREAM_SQL = f"""
+WITH {LANDING_CTES}
+SELECT path, len(errors) = 0 AS is_valid, errors FROM verdicts
+WHERE path IN (SELECT path FROM landing_lines)
+"""

@@ -27,11 +27,12 @@ def _parts(spark, folder: str) -> dict[str, int]:
     }
 
 
-def append_slices(df: DataFrame, folder: str, order: list[str]) -> None:
-    """Append ``df`` to ``folder`` as files ordered by ``order``."""
+def append_slices(df: DataFrame, folder: str, order: list[str], slices: int | None = None) -> None:
+    """Append ``df`` to ``folder`` as files ordered by ``order``: about ``slices``, if given."""
     spark = df.sparkSession
     before = _parts(spark, folder)
-    df.repartitionByRange(*order).write.mode("append").parquet(folder)
+    ordered = df.repartitionByRange(slices, *order) if slices else df.repartitionByRange(*order)
+    ordered.write.mode("append").parquet(folder)
     fresh = sorted(set(_parts(spark, folder)) - set(before))
     start = max([int(time.time() * 1000), *[t + 1000 for t in before.values()]])
     fs, root = hadoop_fs(spark, folder)

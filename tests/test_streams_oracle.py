@@ -13,6 +13,7 @@ CASES = [
     (st.monthly_marts_stream, st.MONTHLY_MARTS_STREAM_SQL),
     (st.store_customers_stream, st.STORE_CUSTOMERS_STREAM_SQL),
     (st.landing_stream_ingest, st.LANDING_STREAM_INGEST_SQL),
+    (st.landing_pieces_stream, st.LANDING_PIECES_STREAM_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
