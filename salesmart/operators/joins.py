@@ -18,7 +18,7 @@ from salesmart.session import BROADCAST_ROW_LIMIT, fits_broadcast
 def dimension_join(
     fact: DataFrame,
     dim: DataFrame,
-    key: str,
+    key: str | list[str],
     how: str = "inner",
     max_rows: int = BROADCAST_ROW_LIMIT,
     bound: DataFrame | None = None,

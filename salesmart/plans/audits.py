@@ -5,11 +5,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.operators import audits
+from salesmart.operators.known_keys import key_filter, repeats_with_load
 from salesmart.plans.landing import LANDING_CTES
 from salesmart.plans.sql import MONTH_SQL
 from salesmart.schemas import SALE_COLUMNS
+from salesmart.session import path_exists, run_dir
 from salesmart.sources.tables import (
     UPLOAD_LOG,
     dimensions,
@@ -22,6 +25,8 @@ from salesmart.sources.tables import (
 
 # The last load that the report of changed landing files compares with by default.
 LAST_LOAD = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+# Sales stored from here on are the new load whose repeats are reported by default.
+NEW_SALES = dt.datetime(2025, 4, 1, tzinfo=dt.timezone.utc)
 
 
 def unmatched_product_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,6 +59,26 @@ def landing_changes(
     return audits.landing_changes(read_table(spark, folder, UPLOAD_LOG), since)
 
 
+def repeated_sales_of_load(
+    spark: SparkSession, folder: str, target: str | None = None, since: dt.datetime = NEW_SALES
+) -> DataFrame:
+    """Sales stored more than once of which a copy came at or after ``since``.
+
+    ``target`` keeps the key filters of all sales checked so far, one folder per load;
+    without any, that of the sales before ``since`` is made first.  The new load's own
+    filter is added at the end, so the next load compares with it too.
+    """
+    filters = f"{target or run_dir(spark, 'known-sales')}/keys"
+    sales, stamp = sale_facts(spark, folder), F.lit(since).cast("timestamp")
+    stored, load = sales.where(F.col("created_date") < stamp), sales.where(F.col("created_date") >= stamp)
+    if not path_exists(spark, f"{filters}/load=0/_SUCCESS"):
+        key_filter(stored, SALE_COLUMNS).write.mode("overwrite").parquet(f"{filters}/load=0")
+    repeats = repeats_with_load(load, stored, spark.read.parquet(filters), SALE_COLUMNS)
+    name = f"load={int(since.timestamp())}"
+    key_filter(load, SALE_COLUMNS).write.mode("overwrite").parquet(f"{filters}/{name}")
+    return repeats
+
+
 # --- reference SQL -------------------------------------------------------------
 
 UNMATCHED_PRODUCT_NAMES_SQL = """
@@ -153,3 +178,10 @@ SELECT path, change, nullif(checksum, '-') AS checksum,
        (SELECT min(h.path) FROM had h WHERE h.checksum = c.checksum) AS known_path
 FROM both_states c
 """
+
+_SALE = ", ".join(SALE_COLUMNS)
+REPEATED_SALES_OF_LOAD_SQL = f"""
+SELECT {_SALE}, count(*) AS copies, min(id) AS first_id, max(id) AS last_id
+FROM sale_facts GROUP BY {_SALE}
+HAVING count(*) > 1 AND max(created_date) >= TIMESTAMPTZ '{NEW_SALES.isoformat()}'
+"""

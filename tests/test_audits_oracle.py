@@ -15,6 +15,7 @@ CASES = [
     (q.ledger_landing_audit, q.LEDGER_LANDING_AUDIT_SQL),
     (q.landing_file_duplicates, q.LANDING_FILE_DUPLICATES_SQL),
     (q.landing_changes, q.LANDING_CHANGES_SQL),
+    (q.repeated_sales_of_load, q.REPEATED_SALES_OF_LOAD_SQL),
 ]
 
 
