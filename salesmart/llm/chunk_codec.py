@@ -26,9 +26,6 @@ CHUNK_BYTES = 512
 # Bytes of chunks that a Python worker remembers at most; beyond that it starts afresh.
 REMEMBERED_BYTES = 48 << 20
 
-WHITE = b" \t\n\r\x0b\x0c"
-
-
 def cuts(block: Block) -> np.ndarray:
     """Where chunks end: positions at which the rolling hash of the last bytes is zero."""
     if len(block.data) < WINDOW:
@@ -41,43 +38,58 @@ def cuts(block: Block) -> np.ndarray:
     return np.flatnonzero((rolling >> np.uint64(32)) % np.uint64(CHUNK_BYTES) == 0) + WINDOW
 
 
+def parted(chunk: bytes) -> tuple[bytes, list[bytes] | None, bytes]:
+    """A chunk as its open first word, whole words and open last word.
+
+    The whole words are None when no white space stands in the chunk.
+    """
+    words = chunk.split()
+    if len(words) < 2 and not (chunk[:1].isspace() or chunk[-1:].isspace()):
+        return chunk, None, b""
+    first = b"" if chunk[:1].isspace() else words.pop(0)
+    last = b"" if chunk[-1:].isspace() or not words else words.pop()
+    return first, words, last
+
+
 class ChunkEncoder:
-    """Encodes texts chunk by chunk; a chunk is its open first word, core ids and open last word."""
+    """Encodes texts chunk by chunk; a known chunk is its open first word, core ids and open last word."""
 
     def __init__(self, words: WordEncoder):
         self.words, self.known, self.size = words, {}, 0
 
-    def chunk(self, data: bytes) -> tuple[bytes, bytes | None, bytes]:
-        """(first, core, last): the core is None when no white space stands in the chunk."""
-        if (have := self.known.get(data)) is not None:
-            return have
-        parts = data.split()
-        if len(parts) < 2 and not (data[:1].isspace() or data[-1:].isspace()):
-            found = (data, None, b"")
-        else:
-            first = b"" if data[:1].isspace() else parts.pop(0)
-            last = b"" if data[-1:].isspace() or not parts else parts.pop()
-            found = (first, self.words.encode(parts).tobytes(), last)
-        self.size += len(data) + len(found[1] or b"") + 200
+    def learn(self, chunks: list[bytes]) -> None:
+        """Encode the chunks not yet known; words of known ones are not looked at."""
         if self.size > REMEMBERED_BYTES:
             self.known.clear()
             self.size = 0
-        self.known[data] = found
-        return found
-
-    def encode(self, text: bytes, ends: list[int]) -> np.ndarray:
-        """Ids of a whole text whose chunks end at ``ends``."""
-        found, open_word, at = [], b"", 0
-        for end in [*ends, len(text)]:
-            if end <= at:
-                continue
-            first, core, last = self.chunk(text[at:end])
-            open_word += first
+        fresh = {chunk: parted(chunk) for chunk in set(chunks).difference(self.known)}
+        self.words.learn([word for _, words, _ in fresh.values() for word in words or ()])
+        for chunk, (first, words, last) in fresh.items():
+            core = None if words is None else self.words.encode(words).tobytes()
+            self.known[chunk] = first, core, last
+            self.size += len(chunk) + len(core or b"") + 200
+
+    def joins(self, chunks: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """(word, core) for each join of a text's chunks: the word that it may cut, whole
+        again, and the ids after it."""
+        word = []
+        for chunk in chunks:
+            first, core, last = self.known[chunk]
+            word.append(first)
             if core is not None:
-                found += [self.word(open_word), core]
-                open_word = last
-            at = end
-        return np.frombuffer(b"".join([*found, self.word(open_word)]), "<u4")
+                yield b"".join(word), core
+                word = [last]
+        yield b"".join(word), b""
+
+    def encode(self, texts: list[list[bytes]]) -> list[np.ndarray]:
+        """Ids of whole texts, each given as its chunks."""
+        self.learn([chunk for chunks in texts for chunk in chunks])
+        joined = [list(self.joins(chunks)) for chunks in texts]
+        self.words.learn([word for joins in joined for word, _ in joins if word])
+        return [
+            np.frombuffer(b"".join([ids for word, core in joins for ids in (self.word(word), core)]), "<u4")
+            for joins in joined
+        ]
 
     def word(self, word: bytes) -> bytes:
         return self.words.encode([word]).tobytes() if word else b""
@@ -100,11 +112,11 @@ def encode_and_decode(docs: DataFrame, tokenizer: str) -> DataFrame:
         chunks = _chunks[tokenizer]
         for batch in batches:
             for block in blocks(batch.column(1), lower=False):
-                data, cut, ids = block.data.tobytes(), cuts(block), []
-                chunks.words.learn(data.split())
-                for a, b in zip(block.bounds, block.bounds[1:], strict=False):
-                    inner = cut[np.searchsorted(cut, a, "right") : np.searchsorted(cut, b)] - a
-                    ids.append(chunks.encode(data[a:b], inner.tolist()))
+                data, cut = block.data.tobytes(), cuts(block)
+                ends = np.union1d(cut, block.bounds).tolist()
+                pieces = [data[a:b] for a, b in zip(ends, ends[1:], strict=False)]
+                at = np.searchsorted(ends, block.bounds).tolist()
+                ids = chunks.encode([pieces[a:b] for a, b in zip(at, at[1:], strict=False)])
                 bounds = np.r_[0, np.cumsum([len(x) for x in ids])].astype(np.int32)
                 values = pa.array(np.concatenate(ids).astype(np.int32))
                 rows = batch.column(0).slice(block.first, len(ids))
