@@ -48,10 +48,12 @@ def closed_files(stream: DataFrame, quiet: dt.timedelta = QUIET) -> DataFrame:
     lines = stream.withWatermark("arrived_at", "0 seconds").where(
         F.col("file_name").isNull() | is_csv_name(F.col("file_name"))
     )
+    # A set of texts keeps the aggregate hashed; the largest text would have it sort every field.
+    names = F.collect_set(F.when(F.col("line_number") == 1, F.col("value")))
     panes = (
         validate.field_rows(lines)
         .groupBy("path", "file_name", "pos", F.window("arrived_at", _span(PANE)))
-        .agg(F.max(F.when(F.col("line_number") == 1, F.col("value"))).alias("name"), *validate.field_counts())
+        .agg(F.array_max(names).alias("name"), *validate.field_counts())
     )
     kept = [c for c in panes.columns if c not in ("path", "file_name", "window")]
     return (
