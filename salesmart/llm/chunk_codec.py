@@ -26,6 +26,7 @@ CHUNK_BYTES = 512
 # Bytes of chunks that a Python worker remembers at most; beyond that it starts afresh.
 REMEMBERED_BYTES = 48 << 20
 
+
 def cuts(block: Block) -> np.ndarray:
     """Where chunks end: positions at which the rolling hash of the last bytes is zero."""
     if len(block.data) < WINDOW:
