@@ -66,16 +66,19 @@ def repeated_sales_of_load(
 
     ``target`` keeps the key filters of all sales checked so far, one folder per load;
     without any, that of the sales before ``since`` is made first.  The new load's own
-    filter is added at the end, so the next load compares with it too.
+    filter is added at the end, so the next load compares with it too.  Loads must follow
+    one another without a gap: sales between two of them would be in no filter.
     """
     filters = f"{target or run_dir(spark, 'known-sales')}/keys"
     sales, stamp = sale_facts(spark, folder), F.lit(since).cast("timestamp")
     stored, load = sales.where(F.col("created_date") < stamp), sales.where(F.col("created_date") >= stamp)
     if not path_exists(spark, f"{filters}/load=0/_SUCCESS"):
         key_filter(stored, SALE_COLUMNS).write.mode("overwrite").parquet(f"{filters}/load=0")
-    repeats = repeats_with_load(load, stored, spark.read.parquet(filters), SALE_COLUMNS)
-    name = f"load={int(since.timestamp())}"
-    key_filter(load, SALE_COLUMNS).write.mode("overwrite").parquet(f"{filters}/{name}")
+    # A load that is checked again does not meet its own filter.
+    number = int(since.timestamp())
+    earlier = spark.read.parquet(filters).where(F.col("load") < number)
+    repeats = repeats_with_load(load, stored, earlier, SALE_COLUMNS)
+    key_filter(load, SALE_COLUMNS).write.mode("overwrite").parquet(f"{filters}/load={number}")
     return repeats
 
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from salesmart.operators.known_keys import key_filter, possibly_known, repeats_with_load
+from salesmart.plans.audits import repeated_sales_of_load
 
 ROWS = "id long, shop long, item string"
 
@@ -37,3 +40,14 @@ def test_first_load_has_nothing_to_compare_with(spark):
     found = repeats_with_load(new, none, key_filter(none, ["shop"]), ["shop"])
     assert [tuple(r) for r in found.collect()] == [(7, 2, 1, 2)]
     assert repeats_with_load(none, new, key_filter(new, ["shop"]), ["shop"]).count() == 0
+
+
+def test_loads_that_follow_or_repeat_use_the_stored_filters(spark, small_dir, scratch):
+    def repeats(target, month):
+        since = dt.datetime(2025, month, 1, tzinfo=dt.timezone.utc)
+        return sorted(map(tuple, repeated_sales_of_load(spark, small_dir, target, since).collect()), key=str)
+
+    kept = f"{scratch}/kept"
+    first = repeats(kept, 4)
+    assert repeats(kept, 4) == first
+    assert repeats(kept, 7) == repeats(f"{scratch}/fresh", 7)
