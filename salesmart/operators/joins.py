@@ -1,10 +1,12 @@
 """Joining a large fact to a dimension.
 
 A small dimension (proven by a bounded row count) is broadcast and the fact is
-never shuffled.  A larger one takes an ordinary shuffle join.  One key can hold a large
-share of the fact there (the guest-checkout customer holds about a tenth of all
-sales); adaptive execution splits such a partition by its measured size, so the
-fact is read once and never scanned ahead for hot keys.
+never shuffled.  A larger one takes a shuffled hash join: each task holds its share of
+the dimension in memory and streams the fact past it.  One key can hold a large
+share of the fact (the guest-checkout customer holds about a tenth of all sales), so
+sorting the fact for a merge join would need memory for all rows of that key at once.
+Adaptive execution also splits such a partition by its measured size, so the fact is
+read once and never scanned ahead for hot keys.
 """
 
 from __future__ import annotations
@@ -32,4 +34,4 @@ def dimension_join(
     """
     if small is None:
         small = fits_broadcast(dim, max_rows, bound)
-    return fact.join(F.broadcast(dim) if small else dim, key, how)
+    return fact.join(F.broadcast(dim) if small else dim.hint("shuffle_hash"), key, how)
