@@ -11,6 +11,7 @@ from salesmart.plans import marts
 
 QUERIES = [
     marts.join_customer,
+    marts.foreign_key_check,
 ]
 
 
