@@ -12,6 +12,7 @@ from salesmart.plans import marts
 QUERIES = [
     marts.join_customer,
     marts.foreign_key_check,
+    marts.product_performance,
 ]
 
 
