@@ -13,6 +13,7 @@ QUERIES = [
     marts.join_customer,
     marts.foreign_key_check,
     marts.product_performance,
+    marts.store_performance,
 ]
 
 
