@@ -14,6 +14,7 @@ QUERIES = [
     marts.foreign_key_check,
     marts.product_performance,
     marts.store_performance,
+    marts.store_monthly_sales,
 ]
 
 
