@@ -15,6 +15,7 @@ QUERIES = [
     marts.product_performance,
     marts.store_performance,
     marts.store_monthly_sales,
+    marts.store_performance_approx,
 ]
 
 
