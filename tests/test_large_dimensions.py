@@ -16,6 +16,7 @@ QUERIES = [
     marts.store_performance,
     marts.store_monthly_sales,
     marts.store_performance_approx,
+    marts.sales_detail_mart,
 ]
 
 
