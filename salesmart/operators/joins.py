@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.session import BROADCAST_ROW_LIMIT, fits_broadcast
+from salesmart.session import BROADCAST_ROW_LIMIT, checkpointed, fits_broadcast
 
 
 def dimension_join(
@@ -35,3 +35,19 @@ def dimension_join(
     if small is None:
         small = fits_broadcast(dim, max_rows, bound)
     return fact.join(F.broadcast(dim) if small else dim.hint("shuffle_hash"), key, how)
+
+
+def mark_unknown(fact: DataFrame, parent: DataFrame, key: str, mark: str) -> DataFrame:
+    """``fact`` with a boolean column ``mark``: whether its ``key`` is a value that no ``id`` of ``parent`` has.
+
+    It is false for null keys.  The rows of ``fact`` are not moved for a large parent:
+    only the different keys are compared with it, and those it lacks, usually few, are
+    looked up.
+    """
+    known = parent.select(F.col("id").alias(key)).distinct()
+    if fits_broadcast(known, bound=parent):
+        found = fact.join(F.broadcast(known.withColumn("_known", F.lit(True))), key, "left")
+        return found.withColumn(mark, F.col(key).isNotNull() & F.col("_known").isNull()).drop("_known")
+    asked = fact.where(F.col(key).isNotNull()).select(key).distinct()
+    lacking = checkpointed(asked.join(known, key, "left_anti")).withColumn(mark, F.lit(True))
+    return dimension_join(fact, lacking, key, "left").withColumn(mark, F.coalesce(mark, F.lit(False)))

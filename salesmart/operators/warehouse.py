@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.operators.joins import mark_unknown
 from salesmart.schemas import SALE_COLUMNS
-from salesmart.session import sized_broadcast
 
 # The longest text that a warehouse column holds.
 TEXT_LIMIT = 255
@@ -38,16 +38,12 @@ def product_rows(products: DataFrame) -> DataFrame:
 def sale_rows(sales: DataFrame, customers: DataFrame, stores: DataFrame) -> DataFrame:
     """Sales; all eight values are needed, and the customer and store must be loaded.
 
-    The sales are read once: both references are looked up in the same pass.
+    The sales are not moved to be compared with the customers, however many there are.
     """
     marked = sales
     for column, parent in (("customer_id", customers), ("store_id", stores)):
-        known = parent.select(F.col("id").alias(column)).distinct()
-        known = known.withColumn(f"_{column}", F.lit(True))
-        marked = marked.join(sized_broadcast(known, bound=parent), column, "left")
+        marked = mark_unknown(marked, parent, column, f"_{column}")
     missing = [F.when(F.col(c).isNull(), F.lit(f"{c} missing")) for c in SALE_COLUMNS]
-    unknown = [
-        F.when(F.col(f"_{c}").isNull(), F.lit(f"{c} unknown")) for c in ("customer_id", "store_id")
-    ]
+    unknown = [F.when(F.col(f"_{c}"), F.lit(f"{c} unknown")) for c in ("customer_id", "store_id")]
     refused = F.coalesce(*missing, _too_long("product_name"), *unknown)
     return marked.select(*sales.columns, refused.alias("refused"))
