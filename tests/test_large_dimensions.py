@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import pytest
 
 from salesmart import session
+from salesmart.operators import enrich
 from salesmart.plans import marts
 
 QUERIES = [
@@ -28,3 +30,13 @@ def test_sales_stream_past_a_large_dimension(spark, small_dir, monkeypatch, quer
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
     assert Counter(map(tuple, found.collect())) == expected
+
+
+def test_sales_are_moved_before_products_repeat_them(spark, small_dir, monkeypatch):
+    expected = Counter(map(tuple, marts.enrich_sales(spark, small_dir).collect()))
+    monkeypatch.setattr(enrich, "_prove_dimensions", lambda *_: [True, True, False])
+    found = marts.enrich_sales(spark, small_dir)
+    joins = re.findall(r"(\w+Join) \[(\w+)#\d+L?\], .*, Inner", found._jdf.queryExecution().executedPlan().toString())
+    # The plan lists the last join first.
+    assert joins[-1] == ("ShuffledHashJoin", "customer_id") and len(joins) == 3
+    assert Counter(map(tuple, found.collect())) == expected
