@@ -225,6 +225,15 @@ def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
     assert Counter(map(tuple, back.collect())) == Counter(map(tuple, df.collect()))
 
 
+def test_csv_of_one_task_is_parted_into_files(spark, tmp_path):
+    from salesmart.sinks.files import read_csv, write_csv
+
+    df, target = spark.range(10).coalesce(1), tmp_path / "csv"
+    write_csv(df, str(target), file_rows=4)
+    assert len(list(target.glob("part-*.csv"))) == 3
+    assert sorted(r[0] for r in read_csv(spark, str(target), df.schema).collect()) == list(range(10))
+
+
 def test_empty_sales_give_zero_counts_and_no_monthly_output(spark, tmp_path):
     from salesmart.schemas import SALE_FACTS_SCHEMA
 
