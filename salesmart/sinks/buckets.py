@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from salesmart.session import checkpointed
 
-# Rows of the fact that one bucket should hold, and the fewest buckets.
-BUCKET_ROWS = 10_000_000
+# Rows of the fact that one bucket should hold, and the fewest buckets.  One task sorts
+# a whole bucket, when it is stored and when it is joined.
+BUCKET_ROWS = 2_000_000
 LEAST_BUCKETS = 8
 
 

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.plans import warehouse
+from salesmart.schemas import SALE_FACTS_SCHEMA
+from salesmart.session import row_width
 from salesmart.sinks import buckets
 from tests.compare import assert_same
 
@@ -48,3 +50,7 @@ def test_empty_tables(spark, scratch):
     none = spark.createDataFrame([], "k long, v string")
     buckets.store_matching(none, none.withColumnRenamed("v", "w"), "k", "nothing", scratch)
     assert buckets.join_matching(spark, "nothing", "k").count() == 0
+
+
+def test_a_bucket_of_sales_fits_the_memory_of_one_task():
+    assert buckets.BUCKET_ROWS * row_width(SALE_FACTS_SCHEMA) <= 300 << 20
