@@ -235,7 +235,7 @@ def store_performance(sales: DataFrame, dims: Dimensions, approximate: bool = Fa
 
     With ``approximate`` the distinct count is a HyperLogLog++ estimate with
     relative standard deviation ``rsd``: fixed memory per group (2 KB of
-    registers at the default) and no shuffle of customer ids, for very long
+    registers at the default), however many customers it has, for very long
     histories.  The default keeps estimates well inside a 10% error.
     """
     return store_measures(enrich.weighted_sales(sales, dims), approximate, rsd)
@@ -244,6 +244,9 @@ def store_performance(sales: DataFrame, dims: Dimensions, approximate: bool = Fa
 def store_measures(weighted: DataFrame, approximate: bool = False, rsd: float = 0.025) -> DataFrame:
     """``store_performance`` of sales that carry their weight in ``matches``."""
     df = _with_month(weighted, "sales_month")
+    if approximate:
+        # Otherwise every task would hold registers for nearly all stores and months.
+        df = df.repartition("store_id", "sales_month")
     distinct = (
         F.approx_count_distinct("customer_id", rsd).alias("_customers")
         if approximate

@@ -40,3 +40,9 @@ def test_sales_are_moved_before_products_repeat_them(spark, small_dir, monkeypat
     # The plan lists the last join first.
     assert joins[-1] == ("ShuffledHashJoin", "customer_id") and len(joins) == 3
     assert Counter(map(tuple, found.collect())) == expected
+
+
+def test_estimates_take_registers_only_for_the_stores_of_their_task(spark, small_dir):
+    plan = marts.store_performance_approx(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    # The plan lists the last step first.
+    assert plan.index("partial_approx_count_distinct") < plan.index("hashpartitioning(store_id")
