@@ -48,6 +48,8 @@ SORTED_ROWS = 4096
 # One document in SAMPLED shows which anchors are crowded: those it finds CROWD times or more.
 SAMPLED = 32
 CROWD = 512
+# Places of crowded surroundings, or of strings in them, that one task gathers at a time.
+GATHERED = 1 << 17
 
 SPANS = "array<struct<start: int, end: int>>"
 
@@ -113,51 +115,109 @@ def crowded_anchors(docs: DataFrame) -> np.ndarray:
     return np.sort(found["anchor"].to_numpy().view(np.uint64))
 
 
-def crowded_stretches(docs: DataFrame, crowded: Broadcast, scratch: Scratch) -> DataFrame:
-    """(doc_id, start, end) of the strings with a crowded anchor that a smaller doc_id holds.
+def gathered(keys: list[bytes], docs: np.ndarray, **more: np.ndarray) -> pa.RecordBatch:
+    """(bytes, least, most, places): one row per different key, with the smallest and
+    largest doc_id that hold it and all its places."""
+    index: dict[bytes, int] = {}
+    kind = np.array([index.setdefault(key, len(index)) for key in keys])
+    order = np.argsort(kind, kind="stable")
+    edges = np.searchsorted(kind[order], np.arange(len(index) + 1))
+    columns = {"doc_id": docs[order], **{name: values[order] for name, values in more.items()}}
+    places = pa.StructArray.from_arrays([pa.array(c) for c in columns.values()], list(columns))
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array(list(index), pa.binary()), pa.array(np.minimum.reduceat(docs[order], edges[:-1])),
+            pa.array(np.maximum.reduceat(docs[order], edges[:-1])),
+            pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), places),
+        ],
+        ["bytes", "least", "most", "places"],
+    )
 
-    Equal surroundings of an anchor become one row with their smallest doc_id before
-    anything is compared, so a passage of very many documents costs a few rows.  In
-    later documents they repeat as a whole; in the first one only strings do that
-    other, earlier surroundings hold.  All comparisons are of the bytes themselves.
+
+def crowded_surroundings(docs: DataFrame, crowded: Broadcast) -> DataFrame:
+    """(bytes, least, most, places) of the surroundings of crowded anchors.
+
+    Equal ones of up to GATHERED places that a task reads in a row share one row, so a
+    passage of very many documents is moved a few times and not once per document.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        around, ids, starts = [], [], []
         for batch in batches:
+            names = batch.column(0).to_numpy()
             for block in blocks(batch.column(1), 1 << 19, lower=False):
                 at, hashes, least = anchors(block.data, block.bounds)
                 at = at[find(crowded.value, hashes) < len(crowded.value)]
                 own = least[at] == least[at].max(axis=1, keepdims=True)
                 begin, end = at - (REACH - 1) + own.argmax(axis=1), at - own[:, ::-1].argmax(axis=1) + LENGTH
                 row, data = np.searchsorted(block.bounds, at, "right") - 1, block.data.tobytes()
-                around = [data[a:b] for a, b in zip(begin.tolist(), end.tolist(), strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).take(pa.array(block.first + row)),
-                        pa.array((begin - block.bounds[row]).astype(np.int32)), pa.array(around, pa.binary()),
-                    ],
-                    ["doc_id", "start", "around"],
+                around += [data[a:b] for a, b in zip(begin.tolist(), end.tolist(), strict=True)]
+                ids.append(names[block.first + row])
+                starts.append((begin - block.bounds[row]).astype(np.int32))
+                if len(around) >= GATHERED:
+                    yield gathered(around, np.concatenate(ids), start=np.concatenate(starts))
+                    around, ids, starts = [], [], []
+        if around:
+            yield gathered(around, np.concatenate(ids), start=np.concatenate(starts))
+
+    schema = "bytes binary, least long, most long, places array<struct<doc_id: long, start: int>>"
+    return docs.select("doc_id", "text").mapInArrow(cut, schema)
+
+
+def strings_within(versions: DataFrame) -> DataFrame:
+    """(bytes, least, most, places) of the strings in different surroundings (version, around, first)."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, GATHERED // REACH):
+                part = batch.slice(at, GATHERED // REACH)
+                around = part.column(1).to_pylist()
+                sizes = np.array([len(x) - LENGTH + 1 for x in around])
+                row = np.repeat(np.arange(len(around)), sizes)
+                offset = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                strings = [around[r][o : o + LENGTH] for r, o in zip(row.tolist(), offset.tolist(), strict=True)]
+                yield gathered(
+                    strings, part.column(2).to_numpy()[row],
+                    version=part.column(0).to_numpy()[row], offset=offset.astype(np.int32),
                 )
 
-    held, _ = scratch.store(docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, start int, around binary"))
-    versions, _ = scratch.store(held.groupBy("around").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")))
-    later = held.join(versions.where("first < last"), "around").where("doc_id > first").select(
-        "doc_id", "start", (F.col("start") + F.length("around")).alias("end")
+    places = "array<struct<doc_id: long, version: long, offset: int>>"
+    return versions.select("version", "around", "first").mapInArrow(
+        cut, f"bytes binary, least long, most long, places {places}"
+    )
+
+
+def crowded_stretches(docs: DataFrame, crowded: Broadcast, scratch: Scratch) -> DataFrame:
+    """(doc_id, start, end) of the strings with a crowded anchor that a smaller doc_id holds.
+
+    Equal surroundings of an anchor become one version with their smallest doc_id before
+    anything is compared, so a passage of very many documents costs a few rows.  In
+    later documents they repeat as a whole; in the first one only strings do that
+    other, earlier surroundings hold.  All comparisons are of the bytes themselves.
+    """
+    held, _ = scratch.store(crowded_surroundings(docs, crowded).withColumnRenamed("bytes", "around"))
+    versions = held.groupBy("around").agg(F.min("least").alias("first"), F.max("most").alias("last"))
+    versions, _ = scratch.store(versions.withColumn("version", F.monotonically_increasing_id()))
+    later = held.join(versions.where("first < last"), "around").where("most > first").select(
+        F.length("around").alias("size"), F.inline(F.filter("places", lambda p: p["doc_id"] > F.col("first")))
     )
-    offsets = F.sequence(F.lit(0), F.length("around") - LENGTH)
-    strings = versions.select("around", "first", F.explode(offsets).alias("offset")).select(
-        "around", "first", "offset", F.substring("around", F.col("offset") + 1, F.lit(LENGTH)).alias("string")
+    strings = strings_within(versions)
+    holders = strings.groupBy("bytes").agg(F.min("least").alias("first"), F.max("most").alias("last"))
+    earlier = strings.join(holders.where("first < last"), "bytes").where("most > first").select(
+        F.inline(F.filter("places", lambda p: p["doc_id"] > F.col("first")))
     )
-    holders = strings.groupBy("string").agg(F.min("first").alias("least"), F.max("first").alias("most"))
-    holders = holders.where("least < most").select(F.col("string").alias("held"), "least")
-    earlier = strings.join(holders, (F.col("string") == F.col("held")) & (F.col("least") < F.col("first")))
-    runs = earlier.groupBy("around", F.col("first").alias("doc_id")).agg(F.array_sort(F.collect_set("offset")).alias("at"))
+    runs = earlier.groupBy("version").agg(F.array_sort(F.collect_set("offset")).alias("at"))
     # Strings that start side by side make one stretch.
     heads = F.filter("at", lambda x: ~F.array_contains("at", x - 1))
     tails = F.filter("at", lambda x: ~F.array_contains("at", x + 1))
-    runs = runs.select("around", "doc_id", F.inline(F.arrays_zip(heads.alias("head"), tails.alias("tail"))))
-    return later.unionByName(
-        held.join(runs, ["around", "doc_id"]).select(
+    runs = runs.select("version", F.arrays_zip(heads.alias("head"), tails.alias("tail")).alias("runs"))
+    runs = versions.join(runs, "version").select("around", F.col("first").alias("least"), "runs")
+    # The row with the smallest doc_id of all has every place of that document.
+    first = held.join(runs, ["around", "least"]).select(
+        "runs", F.inline(F.filter("places", lambda p: p["doc_id"] == F.col("least")))
+    ).select("doc_id", "start", F.inline("runs"))
+    return later.select("doc_id", "start", (F.col("start") + F.col("size")).alias("end")).unionByName(
+        first.select(
             "doc_id", (F.col("start") + F.col("head")).alias("start"), (F.col("start") + F.col("tail") + LENGTH).alias("end")
         )
     )

@@ -236,6 +236,16 @@ def test_a_passage_of_very_many_documents_is_spread_over_tasks(spark, monkeypatc
     check_passages(by_id(suffix_dedup.without_repeats(frame)), texts)
 
 
+def test_a_passage_of_very_many_documents_is_moved_a_few_times(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "CROWD", 8)
+    line = "Licensed to everyone: copy, change and share this text as you like, but keep this line."
+    frame = spark.createDataFrame([(i, line) for i in range(900)], "doc_id long, text string").repartition(5)
+    crowded = spark.sparkContext.broadcast(suffix_dedup.crowded_anchors(frame))
+    held = suffix_dedup.crowded_surroundings(frame, crowded)
+    rows, places = held.agg(F.count("*"), F.sum(F.size("places"))).first()
+    assert places == 900 * len(crowded.value) and rows == 5 * len(crowded.value)
+
+
 def test_benchmark_items_are_found_and_nothing_else(spark, docs, empty):
     items = spark.createDataFrame([(7, TEST_ITEM), (8, None), (9, ""), (None, "x")], "item_id long, text string")
     assert [(r["doc_id"], r["item_id"]) for r in decontamination.contaminated(docs, items).collect()] == [(14, 7)]
