@@ -28,7 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -115,34 +115,62 @@ def crowded_anchors(docs: DataFrame) -> np.ndarray:
     return np.sort(found["anchor"].to_numpy().view(np.uint64))
 
 
-def gathered(keys: list[bytes], docs: np.ndarray, **more: np.ndarray) -> pa.RecordBatch:
-    """(bytes, least, most, places): one row per different key, with the smallest and
-    largest doc_id that hold it and all its places."""
+def gathered(chunk: int, keys: list[bytes], docs: np.ndarray, **more: np.ndarray) -> pa.RecordBatch:
+    """(chunk, bytes, least, most, places): one row per different key, with the smallest and
+    largest doc_id that hold it and all its places.  ``chunk`` counts the calls of a task."""
     index: dict[bytes, int] = {}
     kind = np.array([index.setdefault(key, len(index)) for key in keys])
     order = np.argsort(kind, kind="stable")
     edges = np.searchsorted(kind[order], np.arange(len(index) + 1))
     columns = {"doc_id": docs[order], **{name: values[order] for name, values in more.items()}}
     places = pa.StructArray.from_arrays([pa.array(c) for c in columns.values()], list(columns))
+    chunk += TaskContext.get().partitionId() << 32
     return pa.RecordBatch.from_arrays(
         [
-            pa.array(list(index), pa.binary()), pa.array(np.minimum.reduceat(docs[order], edges[:-1])),
+            pa.array(np.full(len(index), chunk)), pa.array(list(index), pa.binary()), pa.array(np.minimum.reduceat(docs[order], edges[:-1])),
             pa.array(np.maximum.reduceat(docs[order], edges[:-1])),
             pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), places),
         ],
-        ["bytes", "least", "most", "places"],
+        ["chunk", "bytes", "least", "most", "places"],
     )
 
 
+def later_stretches(found: DataFrame, name: str) -> DataFrame:
+    """(``name``, start, end) of all places in documents after the first that holds the same bytes.
+
+    ``found`` has rows (chunk, size, first, places), and ``name`` is the field of a place that
+    tells what it lies in.  The places of a chunk were gathered by one task and come together
+    again, so stretches that touch leave as one row.
+    """
+
+    def merged(chunk: pa.Table) -> pa.Table:
+        lists = chunk["places"].combine_chunks()
+        places, row = lists.flatten(), np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+        later = np.flatnonzero(places.field("doc_id").to_numpy() > chunk["first"].to_numpy()[row])
+        start, names = places.field("start").to_numpy()[later].astype(np.int64), places.field(name).to_numpy()[later]
+        end = start + chunk["size"].to_numpy()[row[later]]
+        order = np.lexsort((start, names))
+        names, start, end = names[order], start[order], end[order]
+        # Each name gets numbers of its own, so one pass finds the gaps of all.
+        shift = np.cumsum(np.r_[False, names[1:] != names[:-1]][: len(names)]) << 32
+        reach = np.maximum.accumulate(end + shift)
+        head = np.flatnonzero(np.r_[True, (start + shift)[1:] > reach[:-1]][: len(names)])
+        tail = np.r_[head[1:], len(names)][: len(head)] - 1
+        columns = [names[head], start[head].astype(np.int32), (reach - shift)[tail].astype(np.int32)]
+        return pa.table(columns, [name, "start", "end"])
+
+    return found.groupBy("chunk").applyInArrow(merged, f"{name} long, start int, end int")
+
+
 def crowded_surroundings(docs: DataFrame, crowded: Broadcast) -> DataFrame:
-    """(bytes, least, most, places) of the surroundings of crowded anchors.
+    """(chunk, bytes, least, most, places) of the surroundings of crowded anchors.
 
     Equal ones of up to GATHERED places that a task reads in a row share one row, so a
     passage of very many documents is moved a few times and not once per document.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        around, ids, starts = [], [], []
+        around, ids, starts, chunk = [], [], [], 0
         for batch in batches:
             names = batch.column(0).to_numpy()
             for block in blocks(batch.column(1), 1 << 19, lower=False):
@@ -155,19 +183,20 @@ def crowded_surroundings(docs: DataFrame, crowded: Broadcast) -> DataFrame:
                 ids.append(names[block.first + row])
                 starts.append((begin - block.bounds[row]).astype(np.int32))
                 if len(around) >= GATHERED:
-                    yield gathered(around, np.concatenate(ids), start=np.concatenate(starts))
-                    around, ids, starts = [], [], []
+                    yield gathered(chunk, around, np.concatenate(ids), start=np.concatenate(starts))
+                    around, ids, starts, chunk = [], [], [], chunk + 1
         if around:
-            yield gathered(around, np.concatenate(ids), start=np.concatenate(starts))
+            yield gathered(chunk, around, np.concatenate(ids), start=np.concatenate(starts))
 
-    schema = "bytes binary, least long, most long, places array<struct<doc_id: long, start: int>>"
+    schema = "chunk long, bytes binary, least long, most long, places array<struct<doc_id: long, start: int>>"
     return docs.select("doc_id", "text").mapInArrow(cut, schema)
 
 
 def strings_within(versions: DataFrame) -> DataFrame:
-    """(bytes, least, most, places) of the strings in different surroundings (version, around, first)."""
+    """(chunk, bytes, least, most, places) of the strings in different surroundings (version, around, first)."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk = 0
         for batch in batches:
             for at in range(0, batch.num_rows, GATHERED // REACH):
                 part = batch.slice(at, GATHERED // REACH)
@@ -177,13 +206,14 @@ def strings_within(versions: DataFrame) -> DataFrame:
                 offset = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
                 strings = [around[r][o : o + LENGTH] for r, o in zip(row.tolist(), offset.tolist(), strict=True)]
                 yield gathered(
-                    strings, part.column(2).to_numpy()[row],
-                    version=part.column(0).to_numpy()[row], offset=offset.astype(np.int32),
+                    chunk, strings, part.column(2).to_numpy()[row],
+                    version=part.column(0).to_numpy()[row], start=offset.astype(np.int32),
                 )
+                chunk += 1
 
-    places = "array<struct<doc_id: long, version: long, offset: int>>"
+    places = "array<struct<doc_id: long, version: long, start: int>>"
     return versions.select("version", "around", "first").mapInArrow(
-        cut, f"bytes binary, least long, most long, places {places}"
+        cut, f"chunk long, bytes binary, least long, most long, places {places}"
     )
 
 
@@ -198,28 +228,22 @@ def crowded_stretches(docs: DataFrame, crowded: Broadcast, scratch: Scratch) ->
     held, _ = scratch.store(crowded_surroundings(docs, crowded).withColumnRenamed("bytes", "around"))
     versions = held.groupBy("around").agg(F.min("least").alias("first"), F.max("most").alias("last"))
     versions, _ = scratch.store(versions.withColumn("version", F.monotonically_increasing_id()))
-    later = held.join(versions.where("first < last"), "around").where("most > first").select(
-        F.length("around").alias("size"), F.inline(F.filter("places", lambda p: p["doc_id"] > F.col("first")))
-    )
+    later = held.join(versions.where("first < last"), "around").where("most > first")
+    later = later_stretches(later.select("chunk", F.length("around").alias("size"), "first", "places"), "doc_id")
     strings = strings_within(versions)
     holders = strings.groupBy("bytes").agg(F.min("least").alias("first"), F.max("most").alias("last"))
-    earlier = strings.join(holders.where("first < last"), "bytes").where("most > first").select(
-        F.inline(F.filter("places", lambda p: p["doc_id"] > F.col("first")))
+    earlier = strings.join(holders.where("first < last"), "bytes").where("most > first")
+    # Surroundings are shorter than two strings, so all strings in them touch and make one stretch.
+    runs = later_stretches(earlier.select("chunk", F.lit(LENGTH).alias("size"), "first", "places"), "version")
+    runs = versions.join(runs.withColumnRenamed("start", "head"), "version").select(
+        "around", F.col("first").alias("least"), "head", F.col("end").alias("tail")
     )
-    runs = earlier.groupBy("version").agg(F.array_sort(F.collect_set("offset")).alias("at"))
-    # Strings that start side by side make one stretch.
-    heads = F.filter("at", lambda x: ~F.array_contains("at", x - 1))
-    tails = F.filter("at", lambda x: ~F.array_contains("at", x + 1))
-    runs = runs.select("version", F.arrays_zip(heads.alias("head"), tails.alias("tail")).alias("runs"))
-    runs = versions.join(runs, "version").select("around", F.col("first").alias("least"), "runs")
     # The row with the smallest doc_id of all has every place of that document.
     first = held.join(runs, ["around", "least"]).select(
-        "runs", F.inline(F.filter("places", lambda p: p["doc_id"] == F.col("least")))
-    ).select("doc_id", "start", F.inline("runs"))
-    return later.select("doc_id", "start", (F.col("start") + F.col("size")).alias("end")).unionByName(
-        first.select(
-            "doc_id", (F.col("start") + F.col("head")).alias("start"), (F.col("start") + F.col("tail") + LENGTH).alias("end")
-        )
+        "head", "tail", F.inline(F.filter("places", lambda p: p["doc_id"] == F.col("least")))
+    )
+    return later.unionByName(
+        first.select("doc_id", (F.col("start") + F.col("head")).alias("start"), (F.col("start") + F.col("tail")).alias("end"))
     )
 
 
@@ -336,10 +360,10 @@ def packed_texts(docs: DataFrame) -> DataFrame:
 def surroundings(texts: DataFrame, shared: DataFrame, cells: int) -> DataFrame:
     """(cell, count, packed): the strings that have each shared anchor, by cell of the anchor.
 
-    For each anchor there are its document, place and name, the bytes that cover
-    all its strings, and how far into them the anchor starts.
+    For each anchor there are its document and place, the bytes that cover all
+    its strings, and how far into them the anchor starts.
     """
-    places = shared.groupBy("doc_id").agg(F.collect_list(F.struct("place", "anchor")).alias("shared"))
+    places = shared.groupBy("doc_id").agg(F.collect_list("place").alias("shared"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         expand, squeeze = zstandard.ZstdDecompressor().decompress, zstandard.ZstdCompressor().compress
@@ -347,24 +371,23 @@ def surroundings(texts: DataFrame, shared: DataFrame, cells: int) -> DataFrame:
             column = pa.array([expand(t.as_buffer()) for t in batch.column(1)], pa.large_binary())
             for block in blocks(column, 1 << 19, lower=False):
                 lists = batch.column(2).slice(block.first, len(block.bounds) - 1)
-                found, sizes = lists.flatten(), lists.value_lengths().to_numpy()
-                place, anchor = found.field(0), found.field(1)
-                at = place.to_numpy() + np.repeat(block.bounds[:-1], sizes)
+                place, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+                at = place + np.repeat(block.bounds[:-1], sizes)
                 _, _, least = anchors(block.data, block.bounds)
+                anchor = least[at].max(axis=1)
                 # The strings whose least hash is the anchor's own follow one another.
-                own = least[at] == least[at].max(axis=1, keepdims=True)
+                own = least[at] == anchor[:, None]
                 begin = at - (REACH - 1) + own.argmax(axis=1)
                 end = at - own[:, ::-1].argmax(axis=1) + LENGTH
                 ids = np.repeat(batch.column(0).slice(block.first, len(sizes)).to_numpy(), sizes)
-                data, anchor, places = block.data.tobytes(), anchor.to_numpy(), place.to_numpy()
-                cell = anchor % cells
+                data, cell = block.data.tobytes(), (anchor % np.uint64(cells)).astype(np.int64)
                 order = np.argsort(cell, kind="stable")
                 edges = np.searchsorted(cell[order], np.arange(cells + 1))
                 used, packed = np.flatnonzero(np.diff(edges)), []
                 for c in used:
                     one = order[edges[c] : edges[c + 1]]
                     values = (
-                        ids[one].astype("<i8"), anchor[one].astype("<i8"), places[one].astype("<i4"),
+                        ids[one].astype("<i8"), place[one].astype("<i4"),
                         (at - begin)[one].astype(np.uint8), (end - begin)[one].astype(np.uint8),
                     )
                     around = [data[a:b] for a, b in zip(begin[one].tolist(), end[one].tolist(), strict=True)]
@@ -432,11 +455,11 @@ def first_holders_by_hash(around: np.ndarray, _: np.ndarray, usable: np.ndarray,
 
 
 def unpack(rows: list[dict]) -> tuple[np.ndarray, ...]:
-    """(ids, anchors, places, before, sizes, bytes) of all packed surroundings of a cell."""
+    """(ids, places, before, sizes, bytes) of all packed surroundings of a cell."""
     expand, parts = zstandard.ZstdDecompressor().decompress, []
     for row in rows:
         data, at, columns = expand(row["packed"]), 0, []
-        for kind in ("<i8", "<i8", "<i4", "u1", "u1"):
+        for kind in ("<i8", "<i4", "u1", "u1"):
             columns.append(from_planes(data, kind, row["count"], at))
             at += columns[-1].nbytes
         parts.append((*columns, np.frombuffer(data, np.uint8, offset=at)))
@@ -451,16 +474,16 @@ def repeated_stretches(near: DataFrame, cells: int) -> DataFrame:
             yield from in_cell(rows)
 
     def in_cell(rows: list[dict]) -> Iterator[pa.RecordBatch]:
-        ids, anchor, place, before, sizes, data = unpack(rows)
+        ids, place, before, sizes, data = unpack(rows)
         before, offsets = before.astype(np.int64), np.r_[0, np.cumsum(sizes, dtype=np.int64)]
-        name = np.concatenate(
-            [
-                span_hashes(prefix_hashes(data[part[0] : part[-1]]), part[:-1] - part[0], part[1:] - part[0])
-                for at in range(0, len(ids), 1 << 14)
-                for part in [offsets[at : at + (1 << 14) + 1]]
-            ]
-        )
-        name ^= anchor.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + before.astype(np.uint64)
+        name, anchor = np.empty(len(ids), np.uint64), np.empty(len(ids), np.uint64)
+        for at in range(0, len(ids), 1 << 14):
+            part = offsets[at : at + (1 << 14) + 1]
+            sums, part = prefix_hashes(data[part[0] : part[-1]]), part - part[0]
+            start = part[:-1] + before[at : at + (1 << 14)]
+            name[at : at + (1 << 14)] = span_hashes(sums, part[:-1], part[1:])
+            anchor[at : at + (1 << 14)] = span_hashes(sums, start, start + ANCHOR)
+        name ^= anchor * np.uint64(0x9E3779B97F4A7C15) + before.astype(np.uint64)
         _, shown, version = np.unique(name, return_index=True, return_inverse=True)
         least = np.full(len(shown), np.iinfo(np.int64).max)
         np.minimum.at(least, version, ids)
@@ -541,7 +564,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     cells = 1 + total // CELL_BYTES
     crowded = docs.sparkSession.sparkContext.broadcast(crowded_anchors(known))
     shared = shared_anchors(packed_anchors(known, cells, crowded), cells)
-    stretches = repeated_stretches(surroundings(packed_texts(known), shared, 4 * cells), 4 * cells)
+    # Both joins take the texts in this same form, so that Spark moves them once.
+    texts = packed_texts(known).where("doc_id IS NOT NULL")
+    stretches = repeated_stretches(surroundings(texts, shared, 4 * cells), 4 * cells)
     if len(crowded.value):
         stretches = stretches.unionByName(crowded_stretches(known, crowded, scratch))
     # Later copies of a whole text go entirely.
@@ -552,9 +577,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     copies = named.join(firsts, "name").where("doc_id > first").select(
         "doc_id", F.lit(0).alias("start"), F.col("size").cast("int").alias("end")
     )
-    spans, _ = scratch.store(
-        stretches.unionByName(copies).groupBy("doc_id")
-        .agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    spans = stretches.unionByName(copies).groupBy("doc_id").agg(
+        F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans")
     )
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -578,6 +602,6 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                 ["doc_id", "n_bytes", "spans", "kept"],
             )
 
-    return packed_texts(rows).join(spans.hint("shuffle_hash"), "doc_id", "left").mapInArrow(
-        removed, f"doc_id long, n_bytes long, spans {SPANS}, kept binary"
-    )
+    unnamed = packed_texts(rows.where("doc_id IS NULL"))
+    found = texts.join(spans.hint("shuffle_hash"), "doc_id", "left").unionByName(unnamed, allowMissingColumns=True)
+    return found.mapInArrow(removed, f"doc_id long, n_bytes long, spans {SPANS}, kept binary")
