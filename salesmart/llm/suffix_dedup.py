@@ -29,7 +29,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.storage import Scratch
@@ -43,6 +43,8 @@ REACH = LENGTH - ANCHOR + 1
 AROUND = 2 * LENGTH - ANCHOR
 # Bytes of text whose anchors one task compares.
 CELL_BYTES = 32 << 20
+# Anchors of a cell, or surroundings of them, that are compared at a time: about so many, and whole groups.
+COMPARED = 1 << 16
 # Surroundings that one suffix sort takes.
 SORTED_ROWS = 4096
 # One document in SAMPLED shows which anchors are crowded: those it finds CROWD times or more.
@@ -51,6 +53,9 @@ CROWD = 512
 # Places of crowded surroundings, or of strings in them, that one task gathers at a time.
 GATHERED = 1 << 17
 
+# Bytes of a batch whose texts are copied at a time.
+COPIED = 1 << 22
+
 SPANS = "array<struct<start: int, end: int>>"
 
 
@@ -63,7 +68,7 @@ def from_planes(data: bytes, kind: str, count: int = -1, offset: int = 0) -> np.
     """``count`` numbers of the type ``kind`` that ``planes`` wrote; all of them by default."""
     width = np.dtype(kind).itemsize
     found = np.frombuffer(data, np.uint8, -1 if count < 0 else count * width, offset)
-    return np.ascontiguousarray(found.reshape(width, -1).T).view(kind).ravel()
+    return found.reshape(width, -1).T.copy().view(kind).ravel()
 
 
 def sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
@@ -76,6 +81,25 @@ def sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
     return values
 
 
+def small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about COPIED bytes, or one row where that is longer."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * COPIED // max(batch.nbytes, COPIED))
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
+def slices(keys: np.ndarray) -> Iterator[np.ndarray]:
+    """Positions of all ``keys``, about COMPARED at a time; equal keys come together."""
+    parts = 1 + len(keys) // COMPARED
+    part = (keys % np.uint64(parts)).astype(np.uint32)
+    order = np.argsort(part, kind="stable")
+    edges = np.searchsorted(part[order], np.arange(parts + 1))
+    for a, b in zip(edges, edges[1:], strict=False):
+        if a < b:
+            yield order[a:b]
+
+
 def anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Positions and hashes of the anchors of the texts ``data[bounds[i]:bounds[i + 1]]``.
 
@@ -230,9 +254,9 @@ def crowded_stretches(docs: DataFrame, crowded: Broadcast, scratch: Scratch) ->
     versions, _ = scratch.store(versions.withColumn("version", F.monotonically_increasing_id()))
     later = held.join(versions.where("first < last"), "around").where("most > first")
     later = later_stretches(later.select("chunk", F.length("around").alias("size"), "first", "places"), "doc_id")
-    strings = strings_within(versions)
-    holders = strings.groupBy("bytes").agg(F.min("least").alias("first"), F.max("most").alias("last"))
-    earlier = strings.join(holders.where("first < last"), "bytes").where("most > first")
+    # Each chunk has one row for a string, so a window over equal strings is short and moves them once.
+    first = F.min("least").over(Window.partitionBy("bytes"))
+    earlier = strings_within(versions).withColumn("first", first).where("most > first")
     # Surroundings are shorter than two strings, so all strings in them touch and make one stretch.
     runs = later_stretches(earlier.select("chunk", F.lit(LENGTH).alias("size"), "first", "places"), "version")
     runs = versions.join(runs.withColumnRenamed("start", "head"), "version").select(
@@ -259,7 +283,7 @@ def packed_anchors(docs: DataFrame, cells: int, crowded: Broadcast) -> DataFrame
         for batch in batches:
             names = batch.column(0).to_numpy(zero_copy_only=False)
             for block in blocks(batch.column(1), 1 << 22, lower=False):
-                at, hashes = [], []
+                at, hashes, texts = [], [], []
                 # Smaller pieces keep the intermediate arrays small.
                 cut = np.unique(np.searchsorted(block.bounds, np.arange(0, len(block.data) + (1 << 19), 1 << 19)))
                 cut = np.unique(np.clip(np.r_[0, cut, len(block.bounds) - 1], 0, len(block.bounds) - 1))
@@ -271,9 +295,11 @@ def packed_anchors(docs: DataFrame, cells: int, crowded: Broadcast) -> DataFrame
                         found, value = found[other], value[other]
                     at.append(found + low)
                     hashes.append(value)
+                    sums = prefix_hashes(block.data[low:high])
+                    texts.append(span_hashes(sums, block.bounds[a:b] - low, block.bounds[a + 1 : b + 1] - low))
+                texts = np.concatenate([*texts, np.zeros(0, np.uint64)])
                 at, hashes = np.concatenate([*at, np.zeros(0, np.int64)]), np.concatenate([*hashes, np.zeros(0, np.uint64)])
                 row = np.searchsorted(block.bounds, at, "right") - 1
-                texts = span_hashes(prefix_hashes(block.data), block.bounds[:-1], block.bounds[1:])
                 cell = ((hashes >> np.uint64(32)) % np.uint64(cells)).astype(np.int64)
                 order = np.argsort(cell, kind="stable")
                 edges = np.searchsorted(cell[order], np.arange(cells + 1))
@@ -318,13 +344,19 @@ def shared_anchors(packed: DataFrame, cells: int) -> DataFrame:
             yield from in_cell(rows)
 
     def in_cell(rows: list[dict]) -> Iterator[pa.RecordBatch]:
-        parts = []
+        parts, before = [], 0
         for row in rows:
             kinds = {"ids": "<i8", "texts": "<u8", "counts": "<u4", "places": "<u4", "hashes": "<u4"}
             ids, texts, counts, places, hashes = (from_planes(row[k], kind) for k, kind in kinds.items())
-            anchor = (np.int64(row["cell"]) << 32) | hashes.astype(np.int64)
-            parts.append((np.repeat(ids, counts), np.repeat(texts, counts), places, anchor))
-        ids, texts, places, anchor = (np.concatenate(x) for x in zip(*parts, strict=True))
+            parts.append((ids, texts, np.repeat(np.arange(before, before + len(ids), dtype=np.uint32), counts), places, hashes))
+            before += len(ids)
+        names, versions, holder, spots, hashes = (np.concatenate(x) for x in zip(*parts, strict=True))
+        del parts
+        for own in slices(hashes):
+            anchor = (np.int64(rows[0]["cell"]) << 32) | hashes[own].astype(np.int64)
+            yield from compared(names[holder[own]], versions[holder[own]], spots[own], anchor)
+
+    def compared(ids: np.ndarray, texts: np.ndarray, places: np.ndarray, anchor: np.ndarray) -> Iterator[pa.RecordBatch]:
         order = np.lexsort((ids, texts, anchor))
         ids, texts, places, anchor = ids[order], texts[order], places[order], anchor[order]
         fresh = np.r_[True, anchor[1:] != anchor[:-1]]
@@ -332,8 +364,8 @@ def shared_anchors(packed: DataFrame, cells: int) -> DataFrame:
         group, version = np.cumsum(fresh) - 1, np.cumsum(text_fresh) - 1
         several = np.bincount(group, text_fresh) > 1
         keep = several[group] & (ids == ids[np.flatnonzero(text_fresh)][version])
-        for at in range(0, int(keep.sum()), 1 << 16):
-            some = np.flatnonzero(keep)[at : at + (1 << 16)]
+        some = np.flatnonzero(keep)
+        if len(some):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids[some]), pa.array(places[some].astype(np.int32)), pa.array(anchor[some])],
                 ["doc_id", "place", "anchor"],
@@ -348,7 +380,7 @@ def packed_texts(docs: DataFrame) -> DataFrame:
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         squeeze = zstandard.ZstdCompressor().compress
-        for batch in batches:
+        for batch in small(batches):
             texts = [squeeze(t.as_buffer()) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary())], ["doc_id", "text"])
 
@@ -367,7 +399,7 @@ def surroundings(texts: DataFrame, shared: DataFrame, cells: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         expand, squeeze = zstandard.ZstdDecompressor().decompress, zstandard.ZstdCompressor().compress
-        for batch in batches:
+        for batch in small(batches):
             column = pa.array([expand(t.as_buffer()) for t in batch.column(1)], pa.large_binary())
             for block in blocks(column, 1 << 19, lower=False):
                 lists = batch.column(2).slice(block.first, len(block.bounds) - 1)
@@ -456,14 +488,16 @@ def first_holders_by_hash(around: np.ndarray, _: np.ndarray, usable: np.ndarray,
 
 def unpack(rows: list[dict]) -> tuple[np.ndarray, ...]:
     """(ids, places, before, sizes, bytes) of all packed surroundings of a cell."""
-    expand, parts = zstandard.ZstdDecompressor().decompress, []
+    expand, parts, around = zstandard.ZstdDecompressor().decompress, [], bytearray()
     for row in rows:
-        data, at, columns = expand(row["packed"]), 0, []
+        # Each row gives up its bytes, so a cell is never held twice.
+        data, at, columns = expand(row.pop("packed")), 0, []
         for kind in ("<i8", "<i4", "u1", "u1"):
             columns.append(from_planes(data, kind, row["count"], at))
             at += columns[-1].nbytes
-        parts.append((*columns, np.frombuffer(data, np.uint8, offset=at)))
-    return tuple(np.concatenate(x) for x in zip(*parts, strict=True))
+        parts.append(columns)
+        around += memoryview(data)[at:]
+    return (*(np.concatenate(x) for x in zip(*parts, strict=True)), np.frombuffer(around, np.uint8))
 
 
 def repeated_stretches(near: DataFrame, cells: int) -> DataFrame:
@@ -484,10 +518,19 @@ def repeated_stretches(near: DataFrame, cells: int) -> DataFrame:
             name[at : at + (1 << 14)] = span_hashes(sums, part[:-1], part[1:])
             anchor[at : at + (1 << 14)] = span_hashes(sums, start, start + ANCHOR)
         name ^= anchor * np.uint64(0x9E3779B97F4A7C15) + before.astype(np.uint64)
+        sizes = sizes.astype(np.int64)
+        # The cell is a remainder of the anchor's hash, so its high bits part the anchors of a cell.
+        for own in slices(anchor >> np.uint64(32)):
+            yield from in_groups(ids[own], place[own], before[own], offsets[own], sizes[own], data, name[own], anchor[own])
+
+    def in_groups(
+        ids: np.ndarray, place: np.ndarray, before: np.ndarray, offsets: np.ndarray, sizes: np.ndarray,
+        data: np.ndarray, name: np.ndarray, anchor: np.ndarray,
+    ) -> Iterator[pa.RecordBatch]:
         _, shown, version = np.unique(name, return_index=True, return_inverse=True)
         least = np.full(len(shown), np.iinfo(np.int64).max)
         np.minimum.at(least, version, ids)
-        start, left, size = np.arange(REACH), REACH - 1 - before[shown, None], np.diff(offsets)[shown, None]
+        start, left, size = np.arange(REACH), REACH - 1 - before[shown, None], sizes[shown, None]
         usable = (start >= left) & (start + LENGTH <= left + size)
         first = np.where(usable, least[:, None], np.iinfo(np.int64).max)
         _, group, many = np.unique(anchor[shown], return_inverse=True, return_counts=True)
@@ -583,7 +626,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         expand = zstandard.ZstdDecompressor().decompress
-        for batch in batches:
+        for batch in small(batches):
             sizes, runs, kept = [], [], []
             for text, found in zip(batch.column(1), batch.column(2), strict=True):
                 data, merged = expand(text.as_buffer()), []

@@ -8,10 +8,12 @@ from __future__ import annotations
 import os
 import re
 import time
+import tracemalloc
 
 import numpy as np
 import pytest
 import xxhash
+import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -246,6 +248,31 @@ def test_a_passage_of_very_many_documents_is_moved_a_few_times(spark, monkeypatc
     assert places == 900 * len(crowded.value) and rows == 5 * len(crowded.value)
 
 
+def test_surroundings_of_a_cell_are_held_once():
+    rng, rows, count = np.random.default_rng(8), [], 10_000
+    for _ in range(20):
+        sizes = np.full(count, 84, np.uint8)
+        columns = [np.arange(count), np.arange(count, dtype=np.int32), sizes // 2, sizes]
+        data = b"".join([*map(suffix_dedup.planes, columns), rng.bytes(84 * count)])
+        rows.append({"count": count, "packed": zstandard.ZstdCompressor().compress(data)})
+    tracemalloc.start()
+    try:
+        found = suffix_dedup.unpack(rows)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert [len(x) for x in found] == [20 * count] * 4 + [20 * 84 * count]
+    assert peak < 1.5 * sum(x.nbytes for x in found)
+
+
+def test_anchors_are_compared_in_slices_that_keep_equal_ones_together(monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "COMPARED", 100)
+    keys = np.random.default_rng(9).integers(0, 1000, 3000).astype(np.uint64)
+    found = list(suffix_dedup.slices(keys))
+    assert sorted(np.concatenate(found).tolist()) == list(range(3000)) and max(map(len, found)) < 200
+    assert sum(len(np.unique(keys[own])) for own in found) == len(np.unique(keys))
+
+
 def test_benchmark_items_are_found_and_nothing_else(spark, docs, empty):
     items = spark.createDataFrame([(7, TEST_ITEM), (8, None), (9, ""), (None, "x")], "item_id long, text string")
     assert [(r["doc_id"], r["item_id"]) for r in decontamination.contaminated(docs, items).collect()] == [(14, 7)]
