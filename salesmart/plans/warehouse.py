warehouse_publish_job: check rows once for all versions

Symptom: Publishing two versions checked and stored every customer, store and product twice, and looked up the customer and store of early sales twice.
Evidence: Over 4.5 million sales the job read 54.8 million rows; each version scanned the sales twice, to store them and to list the refused ones, before any mart was made.
Fix: Rows are checked once, for the latest version. The versions share the dimensions' folders, and an earlier version takes its sales and refused rows from those already checked.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1288 -> 1212 s, shuffle 1.98 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 5.91 -> 5.51 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 5756 -> 4109 s, shuffle 12.08 -> 11.49 GB, spill 0.00 -> 0.00 GB, read 35.44 -> 33.02 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1071 -> 1004 s, shuffle 1.69 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 5.74 -> 5.37 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.fit import STORED_INTEGER_DIGITS
@@ -102,6 +102,7 @@ def landed_csv_monthly_job(
 
 # --- the warehouse built afresh -------------------------------------------------
 
+DIMENSIONS = ("customer", "store", "product")
 # Mart tables, and the column of each that adds up to all sales.
 MART_AMOUNTS = {
     "customer_monthly_purchases": "total_purchases",
@@ -120,14 +121,22 @@ def warehouse_build_job(spark: SparkSession, folder: str, target: str | None = N
     """
     out = target or run_dir(spark, "warehouse")
     try:
-        return _build(spark, folder, out)
+        refused = _load(spark, folder, out)
+        refused.drop("created_date").write.mode("overwrite").parquet(f"{out}/refused_rows")
+        _fill_marts(spark, out)
+        return _totals(spark, out)
     except Exception as exc:
         raise JobFailed("the warehouse was not built") from exc
 
 
-def _build(
+def _loaded_before(moment: dt.datetime) -> Column:
+    return F.col("created_date") < F.lit(moment).cast("timestamp")
+
+
+def _load(
     spark: SparkSession, folder: str, out: str, loaded_before: dt.datetime | None = None
 ) -> DataFrame:
+    """Replace the dimensions and the sales; returns the rows left out, with reason and load time."""
     refused = []
 
     def load(table: str, marked: DataFrame) -> DataFrame:
@@ -136,7 +145,7 @@ def _build(
         )
         refused.append(
             marked.where("refused IS NOT NULL").select(
-                F.lit(table).alias("table_name"), "id", F.col("refused").alias("reason")
+                F.lit(table).alias("table_name"), "id", F.col("refused").alias("reason"), "created_date"
             )
         )
         return spark.read.parquet(f"{out}/{table}")
@@ -144,13 +153,17 @@ def _build(
     dims = dimensions(spark, folder)
     customers = load("customer", rules.customer_rows(dims.customers))
     stores = load("store", rules.store_rows(dims.stores))
-    products = load("product", rules.product_rows(dims.products))
+    load("product", rules.product_rows(dims.products))
     facts = sale_facts(spark, folder)
     if loaded_before is not None:
-        facts = facts.where(F.col("created_date") < F.lit(loaded_before).cast("timestamp"))
-    sales = load("sales", rules.sale_rows(facts, customers, stores))
-    reduce(DataFrame.unionByName, refused).write.mode("overwrite").parquet(f"{out}/refused_rows")
+        facts = facts.where(_loaded_before(loaded_before))
+    load("sales", rules.sale_rows(facts, customers, stores))
+    return reduce(DataFrame.unionByName, refused)
 
+
+def _fill_marts(spark: SparkSession, out: str) -> None:
+    """Replace the four monthly marts with those of the sales as stored."""
+    sales = spark.read.parquet(f"{out}/sales")
     sets = checkpointed(marts.spend_by_customer_and_person(sales, monthly=True))
     once = sales.withColumn("matches", F.lit(1).cast("bigint"))
     built = {
@@ -159,17 +172,20 @@ def _build(
         "store_performance": marts.store_measures(once),
         "product_performance": marts.product_measures(once),
     }
-    amounts = {"customer": customers, "store": stores, "product": products}
-    amounts = {t: df.select(F.lit(None).cast("decimal(18,2)").alias("a")) for t, df in amounts.items()}
-    amounts["sales"] = sales.select(F.col("total_cost").cast("decimal(18,2)").alias("a"))
     for table, mart in built.items():
         mart.write.mode("overwrite").parquet(f"{out}/{table}")
-        stored = spark.read.parquet(f"{out}/{table}")
-        amounts[table] = stored.select(F.col(MART_AMOUNTS[table]).alias("a"))
+
+
+def _totals(spark: SparkSession, out: str) -> DataFrame:
+    """One row per table: rows loaded and refused, and the money it adds up to."""
+    amounts = {t: F.lit(None) for t in DIMENSIONS}
+    amounts |= {"sales": F.col("total_cost")} | {t: F.col(c) for t, c in MART_AMOUNTS.items()}
     totals = [
-        df.agg(F.count(F.lit(1)).alias("loaded_rows"), sum_money(F.col("a")).alias("amount"))
+        spark.read.parquet(f"{out}/{table}")
+        .select(amount.cast("decimal(18,2)").alias("a"))
+        .agg(F.count(F.lit(1)).alias("loaded_rows"), sum_money(F.col("a")).alias("amount"))
         .withColumn("table_name", F.lit(table))
-        for table, df in amounts.items()
+        for table, amount in amounts.items()
     ]
     dropped = spark.read.parquet(f"{out}/refused_rows").groupBy("table_name").agg(
         F.count(F.lit(1)).alias("n")
@@ -200,19 +216,26 @@ def warehouse_publish_job(
     """Publish the warehouse as tables that SQL reads by name, one version per given load time.
 
     Every version is built whole under ``target`` before it comes into force, all
-    eight tables at once (``sinks.catalog``).  Returns each table's rows and money by
-    version, read by name.
+    eight tables at once (``sinks.catalog``).  Rows are checked once: the versions share
+    the dimensions' folders, and earlier ones take their sales from those of the latest.
+    Returns each table's rows and money by version, read by name.
     """
     out = target or run_dir(spark, "published-warehouse")
     name = name or f"warehouse_{uuid.uuid4().hex[:12]}"
-    tables = ("customer", "store", "product", "sales", *MART_AMOUNTS)
     parts = []
     try:
+        latest = None if None in loaded_before else max(loaded_before, key=dt.datetime.timestamp)
+        whole = f"{out}/{uuid.uuid4().hex}"
+        refused = checkpointed(_load(spark, folder, whole, latest))
+        builds = {}
         for moment in loaded_before:
-            build = f"{out}/{uuid.uuid4().hex}"
-            _build(spark, folder, build, moment)
-            version = catalog.publish_version(spark, name, {t: f"{build}/{t}" for t in tables}, f"{out}/databases")
-            for table in tables:
+            if moment not in builds:
+                builds[moment] = whole if moment == latest else f"{out}/{uuid.uuid4().hex}"
+                _fill_version(spark, whole, refused, builds[moment], moment)
+            folders = {t: f"{whole}/{t}" for t in DIMENSIONS}
+            folders |= {t: f"{builds[moment]}/{t}" for t in ("sales", *MART_AMOUNTS)}
+            version = catalog.publish_version(spark, name, folders, f"{out}/databases")
+            for table in folders:
                 amount = "total_cost" if table == "sales" else MART_AMOUNTS.get(table, "CAST(NULL AS DECIMAL(18,2))")
                 parts.append(
                     f"SELECT {version} AS version, '{table}' AS table_name, count(*) AS row_count, "
@@ -223,6 +246,18 @@ def warehouse_publish_job(
         raise JobFailed("the warehouse was not published") from exc
 
 
+def _fill_version(
+    spark: SparkSession, whole: str, refused: DataFrame, out: str, loaded_before: dt.datetime | None
+) -> None:
+    """Complete the version in ``out`` from the checked rows in ``whole``, which may be the same folder."""
+    if out != whole:
+        sales = spark.read.parquet(f"{whole}/sales").where(_loaded_before(loaded_before))
+        sales.write.mode("overwrite").parquet(f"{out}/sales")
+        refused = refused.where((F.col("table_name") != "sales") | _loaded_before(loaded_before))
+    refused.drop("created_date").write.mode("overwrite").parquet(f"{out}/refused_rows")
+    _fill_marts(spark, out)
+
+
 def bucketed_sales_job(
     spark: SparkSession, folder: str, target: str | None = None, name: str | None = None
 ) -> DataFrame:
