@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.fit import STORED_INTEGER_DIGITS
@@ -110,6 +110,8 @@ MART_AMOUNTS = {
     "store_performance": "total_sales",
     "product_performance": "total_sales",
 }
+AMOUNTS = {"sales": "total_cost", **MART_AMOUNTS}
+BUILD_REPORT = "table_name string, loaded_rows bigint, refused_rows bigint, amount decimal(18,2)"
 
 
 def warehouse_build_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -121,28 +123,53 @@ def warehouse_build_job(spark: SparkSession, folder: str, target: str | None = N
     """
     out = target or run_dir(spark, "warehouse")
     try:
-        refused = _load(spark, folder, out)
-        refused.drop("created_date").write.mode("overwrite").parquet(f"{out}/refused_rows")
-        _fill_marts(spark, out)
-        return _totals(spark, out)
+        totals: dict[str, Observation] = {}
+        refused = _load(spark, folder, out, totals=totals).drop("created_date")
+        by_table = [F.count_if(F.col("table_name") == t).alias(t) for t in totals]
+        left_out = Observation()
+        refused.observe(left_out, *by_table).write.mode("overwrite").parquet(f"{out}/refused_rows")
+        _fill_marts(spark, out, totals)
+        rows = [
+            (t, seen.get["loaded_rows"], left_out.get.get(t, 0), seen.get["amount"])
+            for t, seen in totals.items()
+        ]
+        return spark.createDataFrame(rows, BUILD_REPORT)
     except Exception as exc:
         raise JobFailed("the warehouse was not built") from exc
 
 
+def _store(rows: DataFrame, out: str, table: str, totals: dict[str, Observation] | None) -> None:
+    """Replace ``table`` with ``rows``; ``totals``, if given, gets their number and money.
+
+    They are counted while the rows are written, so that no table is read back for them.
+    """
+    if totals is not None:
+        amount = F.col(AMOUNTS[table]) if table in AMOUNTS else F.lit(None)
+        totals[table] = Observation()
+        rows = rows.observe(
+            totals[table],
+            F.count(F.lit(1)).alias("loaded_rows"),
+            sum_money(amount.cast("decimal(18,2)")).alias("amount"),
+        )
+    rows.write.mode("overwrite").parquet(f"{out}/{table}")
+
+
 def _loaded_before(moment: dt.datetime) -> Column:
     return F.col("created_date") < F.lit(moment).cast("timestamp")
 
 
 def _load(
-    spark: SparkSession, folder: str, out: str, loaded_before: dt.datetime | None = None
+    spark: SparkSession,
+    folder: str,
+    out: str,
+    loaded_before: dt.datetime | None = None,
+    totals: dict[str, Observation] | None = None,
 ) -> DataFrame:
     """Replace the dimensions and the sales; returns the rows left out, with reason and load time."""
     refused = []
 
     def load(table: str, marked: DataFrame) -> DataFrame:
-        marked.where("refused IS NULL").drop("refused").write.mode("overwrite").parquet(
-            f"{out}/{table}"
-        )
+        _store(marked.where("refused IS NULL").drop("refused"), out, table, totals)
         refused.append(
             marked.where("refused IS NOT NULL").select(
                 F.lit(table).alias("table_name"), "id", F.col("refused").alias("reason"), "created_date"
@@ -161,7 +188,9 @@ def _load(
     return reduce(DataFrame.unionByName, refused)
 
 
-def _fill_marts(spark: SparkSession, out: str) -> None:
+def _fill_marts(
+    spark: SparkSession, out: str, totals: dict[str, Observation] | None = None
+) -> None:
     """Replace the four monthly marts with those of the sales as stored."""
     sales = spark.read.parquet(f"{out}/sales")
     sets = checkpointed(marts.spend_by_customer_and_person(sales, monthly=True))
@@ -173,33 +202,7 @@ def _fill_marts(spark: SparkSession, out: str) -> None:
         "product_performance": marts.product_measures(once),
     }
     for table, mart in built.items():
-        mart.write.mode("overwrite").parquet(f"{out}/{table}")
-
-
-def _totals(spark: SparkSession, out: str) -> DataFrame:
-    """One row per table: rows loaded and refused, and the money it adds up to."""
-    amounts = {t: F.lit(None) for t in DIMENSIONS}
-    amounts |= {"sales": F.col("total_cost")} | {t: F.col(c) for t, c in MART_AMOUNTS.items()}
-    totals = [
-        spark.read.parquet(f"{out}/{table}")
-        .select(amount.cast("decimal(18,2)").alias("a"))
-        .agg(F.count(F.lit(1)).alias("loaded_rows"), sum_money(F.col("a")).alias("amount"))
-        .withColumn("table_name", F.lit(table))
-        for table, amount in amounts.items()
-    ]
-    dropped = spark.read.parquet(f"{out}/refused_rows").groupBy("table_name").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    return (
-        reduce(DataFrame.unionByName, totals)
-        .join(F.broadcast(dropped), "table_name", "left")  # one row per table
-        .select(
-            "table_name",
-            "loaded_rows",
-            F.coalesce("n", F.lit(0)).cast("bigint").alias("refused_rows"),
-            "amount",
-        )
-    )
+        _store(mart, out, table, totals)
 
 
 # The sales that the first two published versions hold: as of this load time, then all.

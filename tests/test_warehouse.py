@@ -139,3 +139,21 @@ def test_versions_published_together_check_rows_once(spark, tmp_path, monkeypatc
     assert sum(early["sales"][1].values()) == 2 and sum(whole["sales"][1].values()) == 4
     assert sum(early["refused"][1].values()) == 6 and sum(whole["refused"][1].values()) == 10
     assert {(r[0], r[2]) for r in found.collect() if r[1] == "sales"} == {(1, 2), (2, 4), (3, 2)}
+
+
+@pytest.mark.parametrize("empty", [False, True])
+def test_a_build_counts_rows_while_writing_them(spark, tmp_path, empty):
+    folder, out = odd_tables(spark, tmp_path / "tables"), str(tmp_path / "out")
+    if empty:
+        spark.createDataFrame([], SALE_FACTS_SCHEMA).write.mode("overwrite").parquet(f"{folder}/sale_facts.parquet")
+    built = q.warehouse_build_job(spark, folder, out)
+    # The stored tables are not read again for their totals.
+    assert not built.inputFiles()
+    refused = [r["table_name"] for r in spark.read.parquet(f"{out}/refused_rows").collect()]
+    want = []
+    for table in ("customer", "store", "product", "sales", *q.MART_AMOUNTS):
+        rows = spark.read.parquet(f"{out}/{table}").collect()
+        costs = [r[q.AMOUNTS[table]] for r in rows] if table in q.AMOUNTS else []
+        want.append((table, len(rows), refused.count(table), sum(costs) if costs else None))
+    assert normalise(map(tuple, built.collect())) == normalise(want)
+    assert want[3] == (("sales", 0, 0, None) if empty else ("sales", 4, 8, Decimal("12.00")))
